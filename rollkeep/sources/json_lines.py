@@ -88,7 +88,12 @@ def parse_order_lines(
     if legacy_alias:
         parse_layout = T.StructType(list(layout.fields) + [T.StructField(LEGACY_ITEMS_KEY, ITEMS_TYPE)])
     line = F.col(line_col)
-    parsed = lines.where(~is_blank(line)).select(*keep, line.alias("__line"), _parse(line, parse_layout).alias("__o"))
+    parsed = lines.where(~is_blank(line)).select(
+        *keep, line.alias("__line"), _parse(line, parse_layout, with_corrupt=True).alias("__o")
+    )
+    # The JSON parser keeps fields read before a syntax error; a line that
+    # is not one JSON object must give NULL everywhere instead.
+    parsed = parsed.select(*keep, "__line", F.when(~_malformed("__o", "__line"), F.col("__o")).alias("__o"))
     fields = [F.col(f"__o.{f.name}").alias(f.name) for f in layout.fields]
     if legacy_alias:
         fields = [
@@ -100,6 +105,16 @@ def parse_order_lines(
     return parsed.select(*keep, *fields)
 
 
+def _malformed(parsed: str, line: str) -> Column:
+    """True when the line is not one JSON object.
+
+    Only lines the parser flagged as corrupt are checked again, so the
+    second scan of the text touches few lines; a flagged line that still
+    yields its key list is a well-formed object with a mistyped field.
+    """
+    return F.col(f"{parsed}.{CORRUPT_COLUMN}").isNotNull() & F.json_object_keys(F.col(line)).isNull()
+
+
 def _legacy_used(line: Column) -> Column:
     primary = F.col("__o.line_items")
     legacy = F.col(f"__o.{LEGACY_ITEMS_KEY}")
@@ -135,14 +150,15 @@ def classify_lines(
     line = F.col(line_col)
     parsed = lines.where(~is_blank(line)).select(*keep, line.alias("raw"), _parse(line, layout, True).alias("__o"))
     corrupt = F.col(f"__o.{CORRUPT_COLUMN}").isNotNull()
+    malformed = _malformed("__o", "raw")
     reason = (
         F.when(~corrupt, F.lit(None).cast("string"))
-        .when(F.json_object_keys(F.col("raw")).isNull(), F.lit(REASON_MALFORMED))
+        .when(malformed, F.lit(REASON_MALFORMED))
         .otherwise(F.lit(REASON_TYPE_MISMATCH))
     )
     return parsed.select(
         *keep,
-        *[F.col(f"__o.{f.name}").alias(f.name) for f in layout.fields],
+        *[F.when(~malformed, F.col(f"__o.{f.name}")).alias(f.name) for f in layout.fields],
         "raw",
         reason.alias("reason"),
     )
