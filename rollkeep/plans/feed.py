@@ -141,25 +141,15 @@ def file_batches(feed: DataFrame) -> DataFrame:
 def feed_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines, blanks, unparsable lines, orders, itemless orders, line rows."""
     feed = feed_lines(spark, tables_dir)
-    line = F.col("line")
-    blank = json_lines.is_blank(line)
-    # Only non-blank lines are parsed; a NULL key list marks a line that is
-    # not one JSON object.
-    malformed = ~blank & F.json_object_keys(line).isNull()
-    items = F.from_json(line, "line_items array<struct<order_item_id:bigint>>").getField("line_items")
-    per_line = feed.select(
-        "file_name",
-        blank.alias("blank"),
-        malformed.alias("malformed"),
-        F.when(~blank & ~malformed, F.coalesce(F.size(items), F.lit(-1))).alias("n_items"),
-    )
-    per_file = per_line.groupBy("file_name").agg(
+    shaped = json_lines.with_line_shape(feed)
+    read = ~F.col("blank") & ~F.col("malformed")
+    per_file = shaped.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("blank").alias("blank_lines"),
         F.count_if("malformed").alias("malformed_lines"),
-        F.count("n_items").alias("orders_read"),
-        F.count_if(F.col("n_items") <= 0).alias("orders_without_items"),
-        F.sum(F.greatest(F.col("n_items"), F.lit(0))).alias("line_rows"),
+        F.count_if(read).alias("orders_read"),
+        F.count_if(read & (F.col("n_items") == 0)).alias("orders_without_items"),
+        F.sum("n_items").alias("line_rows"),
     )
     return file_batches(feed).join(per_file, "file_name").select(
         "file_name", "landed_at", "batch_id", "lines", "blank_lines", "malformed_lines",

@@ -162,3 +162,27 @@ def classify_lines(
         "raw",
         reason.alias("reason"),
     )
+
+
+# Just enough of the layout to count a line's items.
+_ITEM_COUNT_LAYOUT = T.StructType([
+    T.StructField("line_items", T.ArrayType(T.StructType([T.StructField("order_item_id", T.LongType())]))),
+])
+
+
+def with_line_shape(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``blank``, ``malformed`` and ``n_items`` for each raw line.
+
+    ``malformed`` marks a non-blank line that is not one JSON object;
+    ``n_items`` is the number of line items the line yields under the
+    declared layout (0 for blank and malformed lines and for NULL, empty
+    or mistyped arrays). One light parse reads only the item array.
+    """
+    line = F.col(line_col)
+    shaped = lines.withColumn("blank", is_blank(line)).withColumn(
+        "__shape", F.when(~F.col("blank"), _parse(line, _ITEM_COUNT_LAYOUT, with_corrupt=True))
+    )
+    malformed = F.coalesce(_malformed("__shape", line_col), F.lit(False))
+    items = F.col("__shape.line_items")
+    n_items = F.when(~F.col("blank") & ~F.col("malformed") & items.isNotNull(), F.size(items)).otherwise(F.lit(0))
+    return shaped.withColumn("malformed", malformed).withColumn("n_items", n_items.cast("bigint")).drop("__shape")
