@@ -1,7 +1,7 @@
 """Column expressions shared by the operators."""
 
 from rollkeep.functions.measures import (
-    DEFAULT_RSD,
+    DEFAULT_LG_K,
     amount_total,
     as_float32,
     lines_count,
@@ -11,7 +11,7 @@ from rollkeep.functions.measures import (
 )
 
 __all__ = [
-    "DEFAULT_RSD",
+    "DEFAULT_LG_K",
     "amount_total",
     "as_float32",
     "lines_count",

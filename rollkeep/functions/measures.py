@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the order-count estimate.
-DEFAULT_RSD = 0.05
+# Size of the order-count sketch: 2**10 HyperLogLog buckets, about 3% relative
+# standard error. Small sets are kept as exact lists of hashes until they outgrow
+# the buckets, so small counts are estimated almost exactly.
+DEFAULT_LG_K = 10
 
 
 def orders_exact(order_col: str = "order_id") -> Column:
@@ -22,9 +24,14 @@ def orders_exact(order_col: str = "order_id") -> Column:
     return F.count_distinct(F.col(order_col))
 
 
-def orders_estimate(order_col: str = "order_id", rsd: float = DEFAULT_RSD) -> Column:
-    """HyperLogLog++ estimate of distinct order ids in fixed space per group."""
-    return F.approx_count_distinct(F.col(order_col), rsd)
+def orders_estimate(order_col: str = "order_id", lg_k: int = DEFAULT_LG_K) -> Column:
+    """Estimate of distinct non-null order ids from a sketch of bounded size per group.
+
+    The sketch (HyperLogLog with ``2**lg_k`` buckets) never grows past its
+    bound however many orders a group has, and merges across partitions,
+    so it can live in streaming state.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(order_col), lg_k))
 
 
 def lines_count(item_col: str = "item_id") -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeep.functions.measures import (
-    DEFAULT_RSD,
+    DEFAULT_LG_K,
     amount_total,
     lines_count,
     orders_estimate,
@@ -31,12 +31,12 @@ def rollup(
     keys: Sequence[str] = ("customer_id",),
     names: Sequence[str] = CUSTOMER_MEASURES,
     order_count: str = "exact",
-    rsd: float = DEFAULT_RSD,
+    lg_k: int = DEFAULT_LG_K,
 ) -> DataFrame:
     """Group line rows by ``keys`` and compute orders, lines and amount.
 
     ``order_count`` is ``"exact"`` (distinct count), ``"estimate"``
-    (HyperLogLog++ with relative standard deviation ``rsd``, fixed space
+    (a HyperLogLog sketch with ``2**lg_k`` buckets, bounded space
     per key) or ``None`` to leave the order measure out. NULL keys form a
     group of their own.
     """
@@ -45,7 +45,7 @@ def rollup(
     if order_count == "exact":
         measures.append(orders_exact().alias(orders_name))
     elif order_count == "estimate":
-        measures.append(orders_estimate(rsd=rsd).alias(orders_name))
+        measures.append(orders_estimate(lg_k=lg_k).alias(orders_name))
     elif order_count is not None:
         raise ValueError(f"order_count must be 'exact', 'estimate' or None, not {order_count!r}")
     measures += [lines_count().alias(lines_name), amount_total().alias(amount_name)]
@@ -72,7 +72,7 @@ def single_measure(lines: DataFrame, measure: str, keys: Sequence[str] = ("custo
     return lines.groupBy(*keys).agg(exprs[measure])
 
 
-def estimate_check(lines: DataFrame, keys: Sequence[str] = ("customer_id",), rsd: float = DEFAULT_RSD) -> DataFrame:
+def estimate_check(lines: DataFrame, keys: Sequence[str] = ("customer_id",), lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Exact and estimated order counts side by side, with a bound check.
 
     ``within_bound`` holds when ``|estimate - exact| <= max(4, 0.15 * exact)``.
@@ -80,7 +80,7 @@ def estimate_check(lines: DataFrame, keys: Sequence[str] = ("customer_id",), rsd
     """
     out = lines.groupBy(*keys).agg(
         orders_exact().alias("orders_exact"),
-        orders_estimate(rsd=rsd).alias("orders_est"),
+        orders_estimate(lg_k=lg_k).alias("orders_est"),
     )
     bound = F.greatest(F.lit(4.0), F.col("orders_exact") * F.lit(0.15))
     return out.withColumn("within_bound", F.abs(F.col("orders_est") - F.col("orders_exact")) <= bound)

@@ -22,6 +22,7 @@ grouped pass.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ from pyspark.sql import types as T
 
 SEED_BATCH = -1
 
+_BATCH_DIR = re.compile(r"/batch_id=(-?\d+)/")
+
 
 class BatchTable:
     """A table at ``root`` whose rows are written per batch id."""
@@ -57,8 +60,18 @@ class BatchTable:
         """Every stored row with the batch id that wrote it."""
         return self.spark.read.schema(self._read_layout).parquet(self.root)
 
+    def batch_ids(self) -> list[int]:
+        """Ids of the batches written so far, empty ones included.
+
+        Read from the table's file listing (every write leaves at least
+        one file, even with no rows), so no data is scanned.
+        """
+        found = {int(m.group(1)) for m in map(_BATCH_DIR.search, self.history().inputFiles()) if m}
+        return sorted(found)
+
     def last_batch(self) -> int | None:
-        return self.history().agg(F.max("batch_id")).first()[0]
+        ids = self.batch_ids()
+        return ids[-1] if ids else None
 
     def latest(self) -> DataFrame:
         """The rows of the newest batch."""

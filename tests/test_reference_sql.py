@@ -1,0 +1,42 @@
+"""Every batch job equals its reference SQL, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from rollkeep.plans import feed, feed_duckdb, order_docs, order_docs_duckdb, totals, views
+from rollkeep.testing.compare import diff
+from tests.conftest import data_dir
+
+JOBS = [
+    (order_docs, order_docs_duckdb, name)
+    for name in [
+        "customer_rollup", "customer_line_count", "customer_amount_sum", "customer_order_count_exact",
+        "product_rollup", "state_city_rollup", "itemless_orders", "line_items_explode",
+        "line_items_flatten", "line_items_explode_with_fields", "line_items_lateral_view",
+        "line_subtotal_mismatch", "order_projection", "totals_table_read",
+    ]
+] + [
+    (totals, order_docs_duckdb, name)
+    for name in ["totals_merge_replace", "totals_merge_accumulate", "totals_reconciliation"]
+] + [
+    (feed, feed_duckdb, name)
+    for name in [
+        "order_batch_scan", "order_scan_struct_mismatch", "order_scan_key_alias", "order_scan_corrupt_capture",
+        "feed_customer_rollup", "feed_rollup_with_alias", "archive_and_feed_rollup", "money_precision_drift",
+        "feed_ingest_audit", "batch_emission_profile", "cross_batch_order_ids",
+    ]
+] + [(views, feed_duckdb, "sql_view_rollup")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("module,sql_module,name", JOBS, ids=[j[2] for j in JOBS])
+def test_job_equals_reference_sql(spark, scale, module, sql_module, name):
+    tables = data_dir(scale)
+    result = getattr(module, name)(spark, tables)
+    assert diff(result, getattr(sql_module, name.upper()), tables) is None
+
+
+def test_batch_deltas_equal_reference_sql(spark):
+    tables = data_dir("sf0.001")
+    assert diff(feed.batch_deltas(spark, tables), feed_duckdb.STREAM_BATCH_DELTAS, tables) is None
