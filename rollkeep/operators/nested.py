@@ -71,15 +71,25 @@ def flatten_items(
     orders: DataFrame,
     items_col: str = "line_items",
     header: Sequence[str] = LINE_HEADER,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Line rows: the header columns plus the five item fields, renamed.
+    """Line rows: the header columns plus the item fields, renamed.
 
     ``item_id, product_id, quantity, price, subtotal`` come from the
     element's fields unchanged; the subtotal is never recomputed. This is
     the relation every rollup reads.
+
+    ``fields`` names the item fields to keep (all five by default). With a
+    subset, the per-field arrays are zipped and exploded instead of the
+    whole item array, so a columnar scan reads only those nested fields.
     """
-    exploded = orders.select(*header, F.explode(F.col(items_col)).alias("__item"))
-    return exploded.select(*header, *[F.col(f"__item.{old}").alias(new) for old, new in ITEM_RENAMES])
+    wanted = [(old, new) for old, new in ITEM_RENAMES if fields is None or new in fields]
+    if fields is None or len(wanted) == len(ITEM_RENAMES):
+        exploded = orders.select(*header, F.explode(F.col(items_col)).alias("__item"))
+        return exploded.select(*header, *[F.col(f"__item.{old}").alias(new) for old, new in wanted])
+    zipped = F.arrays_zip(*[F.col(f"{items_col}.{old}").alias(new) for old, new in wanted])
+    exploded = orders.select(*header, F.explode(zipped).alias("__item"))
+    return exploded.select(*header, *[F.col(f"__item.{new}").alias(new) for _, new in wanted])
 
 
 def preview(orders: DataFrame, n: int = 10) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rollkeep.operators import nested, review
 from rollkeep.operators import rollups
-from rollkeep.plans.order_docs import order_docs
+from rollkeep.plans.order_docs import rollup_lines
 from rollkeep.sources import json_lines
 from rollkeep.sources.batch_table import BatchTable
 from rollkeep.sources.layout import ORDER_LAYOUT_ITEMS_AS_STRUCT, ROLLUP_LAYOUT
@@ -45,9 +45,12 @@ def write_orders_table(orders: DataFrame, path: str) -> DataFrame:
     return orders.sparkSession.read.parquet(path)
 
 
-def order_batch_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse every landed line under the declared layout into an orders table."""
-    return write_orders_table(parsed_feed(spark, tables_dir), new_work_dir(spark, "orders"))
+def order_batch_scan(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Parse every landed line under the declared layout into an orders table.
+
+    The table is written to ``table_path`` (a fresh folder by default).
+    """
+    return write_orders_table(parsed_feed(spark, tables_dir), table_path or new_work_dir(spark, "orders"))
 
 
 def order_scan_struct_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,16 +108,19 @@ def feed_rollup_with_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.customer_rollup(nested.flatten_items(parsed))
 
 
-def archive_and_feed_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_and_feed_rollup(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Full refresh of the customer rollup over archived documents and the feed.
 
     Both sources are flattened into one multiset of line rows; an order
-    id present in both counts once. The result table is replaced by the
-    new rollup.
+    id present in both counts once. The result table at ``root`` (a fresh
+    folder by default) is replaced by the new rollup: it is written as the
+    table's next version, so readers switch from the old rollup to the new
+    one whole.
     """
-    lines = nested.flatten_items(order_docs(spark, tables_dir)).unionByName(feed_line_rows(spark, tables_dir))
-    table = BatchTable(spark, new_work_dir(spark, "customer-rollup"), ROLLUP_LAYOUT).create()
-    table.write(rollups.customer_rollup(lines), batch_id=0)
+    docs = rollup_lines(spark, tables_dir)
+    lines = docs.unionByName(feed_line_rows(spark, tables_dir).select(*docs.columns))
+    table = BatchTable(spark, root or new_work_dir(spark, "customer-rollup"), ROLLUP_LAYOUT).create()
+    table.write(rollups.customer_rollup(lines), batch_id=table.last_batch() + 1)
     return table.latest()
 
 

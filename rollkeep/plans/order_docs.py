@@ -24,44 +24,59 @@ def doc_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nested.flatten_items(order_docs(spark, tables_dir))
 
 
+# What a rollup reads from each line: the order, the line's id and its amount.
+ROLLUP_ITEM_FIELDS = ("item_id", "subtotal")
+
+
+def rollup_lines(spark: SparkSession, tables_dir: str, keys=("customer_id",)) -> DataFrame:
+    """Line rows narrowed to what a rollup by ``keys`` reads.
+
+    Only the needed item fields are unnested, so the scan of the nested
+    documents skips the others.
+    """
+    header = tuple(dict.fromkeys(("order_id",) + tuple(k for k in keys if k in nested.LINE_HEADER)))
+    fields = tuple(k for k in keys if k not in nested.LINE_HEADER) + ROLLUP_ITEM_FIELDS
+    return nested.flatten_items(order_docs(spark, tables_dir), header=header, fields=fields)
+
+
 def customer_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: distinct orders, lines and money, in one grouped pass."""
-    return rollups.customer_rollup(doc_lines(spark, tables_dir))
+    return rollups.customer_rollup(rollup_lines(spark, tables_dir))
 
 
 def customer_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer, the order lines with an item id."""
-    return rollups.single_measure(doc_lines(spark, tables_dir), "products_purchased")
+    return rollups.single_measure(rollup_lines(spark, tables_dir), "products_purchased")
 
 
 def customer_amount_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer, the exact sum of line subtotals as double."""
-    return rollups.single_measure(doc_lines(spark, tables_dir), "amount_spent")
+    return rollups.single_measure(rollup_lines(spark, tables_dir), "amount_spent")
 
 
 def customer_order_count_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer, the exact number of distinct orders with a line."""
-    return rollups.single_measure(doc_lines(spark, tables_dir), "orders_placed")
+    return rollups.single_measure(rollup_lines(spark, tables_dir), "orders_placed")
 
 
 def customer_order_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer, a fixed-space estimate of distinct orders (about 5% error)."""
-    return rollups.single_measure(doc_lines(spark, tables_dir), "orders_estimate")
+    return rollups.single_measure(rollup_lines(spark, tables_dir), "orders_estimate")
 
 
 def approx_order_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact and estimated order counts per customer with the error bound checked."""
-    return rollups.estimate_check(doc_lines(spark, tables_dir))
+    return rollups.estimate_check(rollup_lines(spark, tables_dir))
 
 
 def product_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, lines and money per product."""
-    return rollups.rollup(doc_lines(spark, tables_dir), ("product_id",), GROUP_MEASURES)
+    return rollups.rollup(rollup_lines(spark, tables_dir, ("product_id",)), ("product_id",), GROUP_MEASURES)
 
 
 def state_city_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, lines and money per (state, city) as written on each order."""
-    return rollups.rollup(doc_lines(spark, tables_dir), ("state", "city"), GROUP_MEASURES)
+    return rollups.rollup(rollup_lines(spark, tables_dir, ("state", "city")), ("state", "city"), GROUP_MEASURES)
 
 
 def itemless_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

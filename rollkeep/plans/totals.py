@@ -41,14 +41,23 @@ def apply_merge(table: BatchTable, source: DataFrame, how: str) -> DataFrame:
     return table.latest()
 
 
-def totals_merge_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert a fresh customer rollup of the documents into the stored totals."""
-    return apply_merge(stored_totals_table(spark, tables_dir), customer_rollup(spark, tables_dir), "replace")
+def totals_merge_replace(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Upsert a fresh customer rollup of the documents into the stored totals.
+
+    ``root`` holds the totals table (a fresh copy of the stored totals by
+    default); running again with the same root changes nothing.
+    """
+    table = stored_totals_table(spark, tables_dir, root)
+    return apply_merge(table, customer_rollup(spark, tables_dir), "replace")
 
 
-def totals_merge_accumulate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Add a fresh customer rollup of the documents onto the stored totals."""
-    return apply_merge(stored_totals_table(spark, tables_dir), customer_rollup(spark, tables_dir), "accumulate")
+def totals_merge_accumulate(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Add a fresh customer rollup of the documents onto the stored totals.
+
+    Each run at the same ``root`` adds the rollup once more.
+    """
+    table = stored_totals_table(spark, tables_dir, root)
+    return apply_merge(table, customer_rollup(spark, tables_dir), "accumulate")
 
 
 def totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollkeep.operators import nested
 from rollkeep.plans.feed import parsed_feed
-from rollkeep.plans.order_docs import order_docs
+from rollkeep.plans.order_docs import rollup_lines
 
 # The customer rollup over a relation of line rows, in SQL.
 CUSTOMER_ROLLUP_SQL = """
@@ -42,7 +42,7 @@ def sql_over_views(sql: str, views: Mapping[str, DataFrame], spark: SparkSession
 
 def sql_view_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer rollup in SQL over views of archived and landed line rows."""
-    docs = nested.flatten_items(order_docs(spark, tables_dir))
-    feed = nested.flatten_items(parsed_feed(spark, tables_dir))
+    docs = rollup_lines(spark, tables_dir)
+    feed = nested.flatten_items(parsed_feed(spark, tables_dir)).select(*docs.columns)
     sql_over_views("SELECT * FROM doc_lines UNION ALL SELECT * FROM feed_lines", {"doc_lines": docs, "feed_lines": feed}).createOrReplaceTempView("order_lines")
     return spark.sql(CUSTOMER_ROLLUP_SQL)

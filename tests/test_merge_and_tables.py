@@ -95,3 +95,27 @@ def test_batch_table_counts_empty_batches(spark, scratch, source):
     table.write(source.where("customer_id > 100"), 1)
     assert table.batch_ids() == [-1, 0, 1]
     assert table.latest().count() == 0
+
+
+def test_totals_jobs_update_their_table(spark, scratch):
+    from rollkeep.plans import totals
+    from tests.conftest import data_dir
+
+    tables = data_dir("sf0.001")
+    once = rows(totals.totals_merge_replace(spark, tables, f"{scratch}/replace"))
+    assert rows(totals.totals_merge_replace(spark, tables, f"{scratch}/replace")) == once
+    first = rows(totals.totals_merge_accumulate(spark, tables, f"{scratch}/acc"))
+    second = rows(totals.totals_merge_accumulate(spark, tables, f"{scratch}/acc"))
+    source = rows(totals.customer_rollup(spark, tables))
+    key = next(k for k in source if k is not None and source[k][0])
+    assert second[key][0] == first[key][0] + source[key][0]
+    assert BatchTable(spark, f"{scratch}/acc", ROLLUP_LAYOUT).batch_ids() == [-1, 0, 1]
+
+
+def test_full_refresh_replaces_the_result_table(spark, scratch):
+    from rollkeep.plans import feed
+    from tests.conftest import data_dir
+
+    a = rows(feed.archive_and_feed_rollup(spark, data_dir("sf0.001"), f"{scratch}/r"))
+    b = rows(feed.archive_and_feed_rollup(spark, data_dir("odd"), f"{scratch}/r"))
+    assert rows(BatchTable(spark, f"{scratch}/r", ROLLUP_LAYOUT).latest()) == b != a

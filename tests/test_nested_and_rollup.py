@@ -117,3 +117,10 @@ def test_hot_customer_is_reduced_in_two_levels(spark, capsys):
     # each level combining map-side before its shuffle.
     assert plan.count("HashAggregate") >= 4
     assert "hashpartitioning(customer_id" in plan
+
+
+def test_rollup_scan_reads_only_the_needed_item_fields(spark, capsys):
+    order_docs.customer_rollup(spark, data_dir("sf0.001")).explain("formatted")
+    scan = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")][0]
+    assert "order_item_subtotal" in scan and "order_item_id" in scan
+    assert "order_item_product_price" not in scan and "customer_fname" not in scan
