@@ -17,7 +17,8 @@ The current table is derived from the folders at read time:
 
 Each batch writes only its own rows, so a batch costs what its input
 costs, however large the table has grown; reads fold the folders in one
-grouped pass.
+grouped pass. :meth:`BatchTable.compact` stores such a fold, so later
+reads start from it and skip the batches it covers.
 """
 
 from __future__ import annotations
@@ -25,13 +26,18 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SEED_BATCH = -1
 
+# The three ways to read the table, which are also the kinds of fold.
+LATEST, UPSERTED, ACCUMULATED = "latest", "upserted", "accumulated"
+
 _BATCH_DIR = re.compile(r"/batch_id=(-?\d+)/")
+_DONE_DIR = re.compile(r"/done=(-?\d+)/")
 
 
 class BatchTable:
@@ -57,7 +63,7 @@ class BatchTable:
         self._aligned(rows).write.mode("overwrite").parquet(self.path(batch_id))
 
     def history(self) -> DataFrame:
-        """Every stored row with the batch id that wrote it."""
+        """Every stored batch row with the batch id that wrote it."""
         return self.spark.read.schema(self._read_layout).parquet(self.root)
 
     def batch_ids(self) -> list[int]:
@@ -66,34 +72,87 @@ class BatchTable:
         Read from the table's file listing (every write leaves at least
         one file, even with no rows), so no data is scanned.
         """
-        found = {int(m.group(1)) for m in map(_BATCH_DIR.search, self.history().inputFiles()) if m}
-        return sorted(found)
+        return _ids(_BATCH_DIR, self.history().inputFiles())
 
     def last_batch(self) -> int | None:
         ids = self.batch_ids()
         return ids[-1] if ids else None
 
+    # ------------------------------------------------------------ reading
+
     def latest(self) -> DataFrame:
         """The rows of the newest batch."""
-        last = self.last_batch()
-        return self.history().where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+        return self._read(LATEST, None)
 
     def upserted(self, key: str | Sequence[str]) -> DataFrame:
         """Per key, the values written by the highest batch id."""
-        keys = [key] if isinstance(key, str) else list(key)
-        values = [f.name for f in self.layout.fields if f.name not in keys]
-        picked = (
-            self.history()
-            .groupBy(*keys)
-            .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
-        )
-        return picked.select(*keys, *[F.col(f"__row.{v}").alias(v) for v in values])
+        return self._read(UPSERTED, _keys(key))
 
     def accumulated(self, key: str | Sequence[str]) -> DataFrame:
         """Per key, each value summed over all batches (NULL only if all are NULL)."""
-        keys = [key] if isinstance(key, str) else list(key)
+        return self._read(ACCUMULATED, _keys(key))
+
+    def compact(self, kind: str, key: str | Sequence[str] | None = None) -> int | None:
+        """Store the current ``kind`` read as a fold through the last batch.
+
+        Later reads of that kind start from the fold and read only newer
+        batches. Folding again after a rerun of the same batch gives the
+        same fold. Returns the batch id the fold runs through.
+        """
+        last = self.last_batch()
+        if last is None:
+            return None
+        rows = self._read(kind, _keys(key) if key is not None else None, before=last)
+        rows.write.mode("overwrite").parquet(f"{self._folds(kind)}/through={last}")
+        # The marker is written after the fold is complete; readers trust
+        # only folds that have one.
+        self.spark.createDataFrame([(last,)], "through bigint").write.mode("overwrite").parquet(
+            f"{self._folds(kind)}/_done/done={last}"
+        )
+        return last
+
+    def _read(self, kind: str, keys: list[str] | None, before: int | None = None) -> DataFrame:
+        fold = self._last_fold(kind, before)
+        history = self.history()
+        if fold is not None:
+            history = history.where(F.col("batch_id") > F.lit(fold))
+        if kind == LATEST:
+            newer = [b for b in self.batch_ids() if fold is None or b > fold]
+            if not newer:
+                return self._fold_rows(kind, fold)
+            return history.where(F.col("batch_id") == F.lit(newer[-1])).drop("batch_id")
+        if fold is not None:
+            history = self._fold_rows(kind, fold).withColumn("batch_id", F.lit(fold).cast("bigint")).unionByName(history)
         values = [f.name for f in self.layout.fields if f.name not in keys]
-        return self.history().groupBy(*keys).agg(*[F.sum(v).cast(self.layout[v].dataType).alias(v) for v in values])
+        if kind == UPSERTED:
+            picked = history.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
+            return picked.select(*keys, *[F.col(f"__row.{v}").alias(v) for v in values])
+        if kind == ACCUMULATED:
+            return history.groupBy(*keys).agg(*[F.sum(v).cast(self.layout[v].dataType).alias(v) for v in values])
+        raise ValueError(f"unknown kind {kind!r}")
+
+    def _folds(self, kind: str) -> str:
+        # Folders starting with "_" are skipped when the table root is read.
+        return f"{self.root}/_folds/kind={kind}"
+
+    def _last_fold(self, kind: str, before: int | None) -> int | None:
+        try:
+            done = self.spark.read.parquet(f"{self._folds(kind)}/_done").inputFiles()
+        except AnalysisException:
+            return None
+        ids = [i for i in _ids(_DONE_DIR, done) if before is None or i < before]
+        return ids[-1] if ids else None
+
+    def _fold_rows(self, kind: str, through: int) -> DataFrame:
+        return self.spark.read.schema(self.layout).parquet(f"{self._folds(kind)}/through={through}")
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.layout.fields])
+
+
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _ids(pattern: re.Pattern, paths: Sequence[str]) -> list[int]:
+    return sorted({int(m.group(1)) for m in map(pattern.search, paths) if m})

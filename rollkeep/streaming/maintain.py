@@ -17,7 +17,8 @@ that runs again under the same id after a failure is applied once:
 Every job keeps its checkpoint and table under one root folder, creates
 the table before the stream starts, and by default processes what has
 landed and stops (``availableNow``); pass ``trigger=None`` with
-``wait=False`` to keep it running.
+``wait=False`` to keep it running. The stateful jobs start with the
+RocksDB state store (``state_confs``) unless given other settings.
 """
 
 from __future__ import annotations
@@ -32,13 +33,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollkeep.operators.rollups import customer_rollup
 from rollkeep.sources import json_lines
-from rollkeep.sources.batch_table import BatchTable
+from rollkeep.sources.batch_table import ACCUMULATED, UPSERTED, BatchTable
 from rollkeep.sources.layout import ROLLUP_LAYOUT
 from rollkeep.streaming import sources
 from rollkeep.streaming.running import running_rollup
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# State store settings for the stateful jobs: RocksDB keeps state on local
+# disk instead of the JVM heap, and changelog checkpointing uploads only
+# each batch's changes. Exact order counts keep every (customer, order)
+# pair in state, which outgrows executor memory on large inputs.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 BatchHook = Callable[[int], None]
 
 
@@ -61,15 +72,39 @@ class StreamRoot:
         return f"{self.root.rstrip('/')}/output"
 
 
-def _run(writer, trigger: dict | None, wait: bool, path: str | None = None) -> StreamingQuery:
+def _run(
+    writer, trigger: dict | None, wait: bool, path: str | None = None, confs: dict | None = None, spark=None
+) -> StreamingQuery:
     if trigger:
         writer = writer.trigger(**trigger)
-    query = writer.start(path) if path else writer.start()
+    query = _start_with(spark, writer, path, confs or {})
     if wait:
         query.awaitTermination()
     return query
 
 
+def _start_with(spark, writer, path: str | None, confs: dict) -> StreamingQuery:
+    """Start the query with ``confs`` set, restoring the session's own values after.
+
+    A query takes its settings when it starts (and a restarted query takes
+    its state store settings from its checkpoint), so the session is left
+    as the caller had it.
+    """
+    if not confs or spark is None:
+        return writer.start(path) if path else writer.start()
+    saved = {k: spark.conf.get(k, None) for k in confs}
+    for k, v in confs.items():
+        spark.conf.set(k, v)
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def for_each_batch(
     stream: DataFrame,
     root: str,
@@ -77,24 +112,33 @@ def for_each_batch(
     output_mode: str = "append",
     trigger: dict | None = AVAILABLE_NOW,
     wait: bool = True,
+    confs: dict | None = None,
 ) -> StreamingQuery:
     """Run ``action(batch_df, batch_id)`` once per micro-batch.
 
     The action sees an ordinary DataFrame, so any batch operation is
     allowed inside it. A batch that fails is run again under the same id
     after a restart; actions should key their writes by that id.
+    ``confs`` are session settings the query starts with.
     """
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", StreamRoot(root).checkpoint)
         .foreachBatch(action)
     )
-    return _run(writer, trigger, wait)
+    return _run(writer, trigger, wait, confs=confs, spark=stream.sparkSession)
 
 
-def _table_writer(table: BatchTable, transform=None, after_write: BatchHook | None = None):
+def _table_writer(
+    table: BatchTable,
+    transform=None,
+    after_write: BatchHook | None = None,
+    compact: tuple[str, int] | None = None,
+):
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write(transform(batch) if transform else batch, batch_id)
+        if compact is not None and (batch_id + 1) % compact[1] == 0:
+            table.compact(compact[0], "customer_id")
         if after_write is not None:
             after_write(batch_id)
 
@@ -112,6 +156,7 @@ def maintain_snapshot(
     order_count: str = "estimate",
     trigger: dict | None = AVAILABLE_NOW,
     wait: bool = True,
+    state_confs: dict | None = ROCKSDB_STATE,
 ) -> BatchTable:
     """Rewrite the whole rollup after every batch; read it with ``latest()``.
 
@@ -119,7 +164,8 @@ def maintain_snapshot(
     mode re-emits every customer on every batch anyway.
     """
     table = rollup_table(lines.sparkSession, root)
-    for_each_batch(running_rollup(lines, order_count), root, _table_writer(table), "complete", trigger, wait)
+    query = running_rollup(lines, order_count)
+    for_each_batch(query, root, _table_writer(table), "complete", trigger, wait, state_confs)
     return table
 
 
@@ -129,13 +175,19 @@ def maintain_upsert(
     order_count: str = "exact",
     trigger: dict | None = AVAILABLE_NOW,
     wait: bool = True,
+    state_confs: dict | None = ROCKSDB_STATE,
+    compact_every: int | None = None,
 ) -> BatchTable:
     """Write the touched customers' totals after every batch; read with ``upserted()``.
 
     A replayed batch writes the same totals again, which changes nothing.
+    ``compact_every`` folds the table every that many batches, so reads
+    stay cheap however long the stream runs.
     """
     table = rollup_table(lines.sparkSession, root)
-    for_each_batch(running_rollup(lines, order_count), root, _table_writer(table), "update", trigger, wait)
+    query = running_rollup(lines, order_count)
+    writer = _table_writer(table, compact=(UPSERTED, compact_every) if compact_every else None)
+    for_each_batch(query, root, writer, "update", trigger, wait, state_confs)
     return table
 
 
@@ -146,6 +198,7 @@ def maintain_accumulate(
     after_write: BatchHook | None = None,
     trigger: dict | None = AVAILABLE_NOW,
     wait: bool = True,
+    compact_every: int | None = None,
 ) -> BatchTable:
     """Add each batch's own rollup to the table; read with ``accumulated()``.
 
@@ -153,10 +206,12 @@ def maintain_accumulate(
     each batch is rolled up as an ordinary DataFrame, where an exact
     distinct count is allowed. ``seed`` gives the table's starting totals.
     ``after_write`` runs after a batch's delta is stored and before the
-    batch is committed.
+    batch is committed. ``compact_every`` folds the deltas every that many
+    batches.
     """
     table = rollup_table(lines.sparkSession, root, seed)
-    for_each_batch(lines, root, _table_writer(table, customer_rollup, after_write), "append", trigger, wait)
+    compact = (ACCUMULATED, compact_every) if compact_every else None
+    for_each_batch(lines, root, _table_writer(table, customer_rollup, after_write, compact), "append", trigger, wait)
     return table
 
 

@@ -119,3 +119,34 @@ def test_full_refresh_replaces_the_result_table(spark, scratch):
     a = rows(feed.archive_and_feed_rollup(spark, data_dir("sf0.001"), f"{scratch}/r"))
     b = rows(feed.archive_and_feed_rollup(spark, data_dir("odd"), f"{scratch}/r"))
     assert rows(BatchTable(spark, f"{scratch}/r", ROLLUP_LAYOUT).latest()) == b != a
+
+
+@pytest.mark.parametrize("kind", ["latest", "upserted", "accumulated"])
+def test_compaction_keeps_every_read_the_same(spark, scratch, source, kind):
+    from pyspark.sql import functions as F
+
+    table = BatchTable(spark, f"{scratch}/t", ROLLUP_LAYOUT).create(source.where("customer_id = 1"))
+
+    def read():
+        df = table.latest() if kind == "latest" else getattr(table, kind)("customer_id")
+        return sorted(map(tuple, df.collect()), key=str)
+
+    for b in range(4):
+        table.write(source.withColumn("orders_placed", F.col("orders_placed") + b), b)
+        if b == 1:
+            before = read()
+            assert table.compact(kind, None if kind == "latest" else "customer_id") == 1
+            assert read() == before
+            assert table.compact(kind, None if kind == "latest" else "customer_id") == 1
+            assert read() == before
+    expected = read()
+    table.compact(kind, None if kind == "latest" else "customer_id")
+    assert read() == expected
+    table.write(source.where("customer_id = 3"), 4)
+    after = read()
+    fresh = BatchTable(spark, f"{scratch}/u", ROLLUP_LAYOUT).create(source.where("customer_id = 1"))
+    for b in range(4):
+        fresh.write(source.withColumn("orders_placed", F.col("orders_placed") + b), b)
+    fresh.write(source.where("customer_id = 3"), 4)
+    plain = fresh.latest() if kind == "latest" else getattr(fresh, kind)("customer_id")
+    assert after == sorted(map(tuple, plain.collect()), key=str)

@@ -170,3 +170,22 @@ def test_any_grouping_of_whole_orders_into_files_gives_the_batch_rollup(spark, s
     land(folder, files)
     table = maintain.maintain_upsert(line_stream(spark, folder), f"{scratch}/job")
     assert {r.customer_id: tuple(r)[1:] for r in table.upserted("customer_id").collect()} == batch_rollup(spark, files)
+
+
+def test_compacting_streams_read_the_same(spark, scratch, landing):
+    plain = maintain.maintain_accumulate(line_stream(spark, landing), f"{scratch}/a").accumulated("customer_id")
+    folded = maintain.maintain_accumulate(line_stream(spark, landing), f"{scratch}/b", compact_every=2)
+    assert sorted(map(tuple, folded.accumulated("customer_id").collect()), key=str) == sorted(
+        map(tuple, plain.collect()), key=str)
+    upserts = maintain.maintain_upsert(line_stream(spark, landing), f"{scratch}/c", compact_every=2)
+    assert {r.customer_id: tuple(r)[1:] for r in upserts.upserted("customer_id").collect()} == batch_rollup(spark, FILES)
+
+
+def test_stateful_jobs_use_rocksdb_state_and_leave_the_session_alone(spark, scratch, landing):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    maintain.maintain_upsert(line_stream(spark, landing), f"{scratch}/job")
+    assert spark.conf.get(key) == before
+    import glob
+
+    assert glob.glob(f"{scratch}/job/checkpoint/state/0/0/*.changelog")
