@@ -229,3 +229,15 @@ def cross_batch_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def files_ids(feed: DataFrame) -> DataFrame:
     return file_batches(feed).select("file_name", "batch_id")
+
+
+def feed_quarantine_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file and reason, the number of quarantined lines.
+
+    Tracks producer quality over time: malformed lines and lines with a
+    mistyped field, counted per file with the file's batch id.
+    """
+    feed = feed_lines(spark, tables_dir)
+    bad = json_lines.classify_lines(feed, keep=("file_name",)).where(F.col("reason").isNotNull())
+    counts = bad.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("bad_lines"))
+    return counts.join(files_ids(feed), "file_name").select("batch_id", "file_name", "reason", "bad_lines")

@@ -313,3 +313,12 @@ SELECT customer_id, sum(orders_placed)::BIGINT AS orders_placed,
        sum(products_purchased)::BIGINT AS products_purchased, sum(amount_spent) AS amount_spent
 FROM terms GROUP BY customer_id
 """
+
+FEED_QUARANTINE_ROLLUP = f"""
+WITH {FEED_FILES}
+SELECT ff.batch_id, q.file_name, q.reason, count(*) AS bad_lines
+FROM ({ORDER_SCAN_CORRUPT_CAPTURE}) q JOIN feed_files ff USING (file_name)
+GROUP BY ff.batch_id, q.file_name, q.reason
+"""
+
+BATCH_DELTAS = STREAM_BATCH_DELTAS

@@ -8,6 +8,7 @@ DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollkeep.operators import nested, review
 from rollkeep.operators import rollups
@@ -122,3 +123,22 @@ def order_preview_ten(spark: SparkSession, tables_dir: str) -> DataFrame:
 def totals_table_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored per-customer totals as they are."""
     return read_table(spark, tables_dir, "customer_totals")
+
+
+def customer_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose orders carry more than one address, for address cleanup.
+
+    An address is the (city, state, pincode) written on an order, compared
+    exactly as stored, NULL parts included. ``addresses`` counts a
+    customer's distinct addresses and ``orders`` their distinct non-null
+    order ids; only customers with two or more addresses are listed.
+    """
+    docs = order_docs(spark, tables_dir)
+    return (
+        docs.groupBy("customer_id")
+        .agg(
+            F.count_distinct(F.struct("city", "state", "pincode")).alias("addresses"),
+            F.count_distinct("order_id").alias("orders"),
+        )
+        .where(F.col("addresses") >= 2)
+    )

@@ -162,3 +162,11 @@ FROM (SELECT *, true AS present FROM s) s
 FULL OUTER JOIN (SELECT *, true AS present FROM c) c
   ON s.customer_id IS NOT DISTINCT FROM c.customer_id
 """
+
+CUSTOMER_MOVES = """
+SELECT customer_id,
+       count(DISTINCT {'city': city, 'state': state, 'pincode': pincode}) AS addresses,
+       count(DISTINCT order_id) AS orders
+FROM order_docs GROUP BY customer_id
+HAVING count(DISTINCT {'city': city, 'state': state, 'pincode': pincode}) >= 2
+"""

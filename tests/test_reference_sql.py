@@ -14,7 +14,7 @@ JOBS = [
         "customer_rollup", "customer_line_count", "customer_amount_sum", "customer_order_count_exact",
         "product_rollup", "state_city_rollup", "itemless_orders", "line_items_explode",
         "line_items_flatten", "line_items_explode_with_fields", "line_items_lateral_view",
-        "line_subtotal_mismatch", "order_projection", "totals_table_read",
+        "line_subtotal_mismatch", "order_projection", "totals_table_read", "customer_moves",
     ]
 ] + [
     (totals, order_docs_duckdb, name)
@@ -24,7 +24,8 @@ JOBS = [
     for name in [
         "order_batch_scan", "order_scan_struct_mismatch", "order_scan_key_alias", "order_scan_corrupt_capture",
         "feed_customer_rollup", "feed_rollup_with_alias", "archive_and_feed_rollup", "money_precision_drift",
-        "feed_ingest_audit", "batch_emission_profile", "cross_batch_order_ids",
+        "feed_ingest_audit", "batch_emission_profile", "cross_batch_order_ids", "feed_quarantine_rollup",
+        "batch_deltas",
     ]
 ] + [(views, feed_duckdb, "sql_view_rollup")]
 
@@ -36,7 +37,3 @@ def test_job_equals_reference_sql(spark, scale, module, sql_module, name):
     result = getattr(module, name)(spark, tables)
     assert diff(result, getattr(sql_module, name.upper()), tables) is None
 
-
-def test_batch_deltas_equal_reference_sql(spark):
-    tables = data_dir("sf0.001")
-    assert diff(feed.batch_deltas(spark, tables), feed_duckdb.STREAM_BATCH_DELTAS, tables) is None

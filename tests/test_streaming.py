@@ -189,3 +189,37 @@ def test_stateful_jobs_use_rocksdb_state_and_leave_the_session_alone(spark, scra
     import glob
 
     assert glob.glob(f"{scratch}/job/checkpoint/state/0/0/*.changelog")
+
+
+def test_json_lines_files_stream_under_the_declared_layout(spark, scratch):
+    folder = f"{scratch}/json"
+    os.makedirs(folder)
+    for k, lines in enumerate(FILES):
+        path = os.path.join(folder, f"orders-{k}.json")
+        with open(path, "w") as out:
+            out.write("\n".join(lines) + "\n")
+        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+    orders = sources.landed_json_orders(spark, folder)
+    assert orders.isStreaming
+    lines = nested.flatten_items(orders)
+    table = maintain.maintain_upsert(lines, f"{scratch}/job")
+    assert {r.customer_id: tuple(r)[1:] for r in table.upserted("customer_id").collect()} == batch_rollup(spark, FILES)
+    assert table.batch_ids() == [-1, 0, 1, 2]
+
+
+def test_caller_sql_over_a_streaming_view(spark, scratch, landing):
+    from rollkeep.plans.views import CUSTOMER_ROLLUP_SQL, sql_over_views
+
+    stream_lines = line_stream(spark, landing)
+    seen = []
+
+    def per_batch(batch, batch_id):
+        # Inside the callback the batch has its own session; SQL runs there.
+        out = sql_over_views(CUSTOMER_ROLLUP_SQL, {"order_lines": batch})
+        seen.append((batch_id, sorted(map(tuple, out.collect()), key=str)))
+
+    maintain.for_each_batch(stream_lines, f"{scratch}/job", per_batch)
+    assert [b for b, _ in seen] == [0, 1, 2]
+    assert seen[1][1] == [(7, 2, 2, 9.0)]
+    streaming_sql = sql_over_views("SELECT customer_id, item_id FROM feed_stream", {"feed_stream": stream_lines})
+    assert streaming_sql.isStreaming
