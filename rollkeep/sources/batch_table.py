@@ -2,13 +2,16 @@
 
 Parquet has no transactions and no ``MERGE``, and a micro-batch may run
 again under the same id after a failure. Keying every write by its batch
-id makes that safe: batch ``N`` always writes ``<root>/batch_id=N``, a
-rerun replaces exactly what the failed attempt wrote, and nothing else
-is touched. Batch ``-1`` holds the starting contents.
+id makes that safe. Batch ``N`` writes its rows to
+``<root>/batch_id=N/attempt=A`` under a new attempt token ``A`` and then
+records ``(N, A)`` as committed. Readers take, for every batch, its
+newest committed attempt, so a rerun of a batch replaces the earlier
+attempt without deleting anything, and a write that died halfway is
+never read. Batch ``-1`` holds the starting contents.
 
 The current table is derived from the folders at read time:
 
-* :meth:`BatchTable.latest` - the newest folder, for tables rewritten
+* :meth:`BatchTable.latest` - the newest batch, for tables rewritten
   whole on every batch;
 * :meth:`BatchTable.upserted` - per key, the row of the highest batch, for
   tables that receive the changed keys' new values;
@@ -16,14 +19,16 @@ The current table is derived from the folders at read time:
   tables that receive per-batch deltas.
 
 Each batch writes only its own rows, so a batch costs what its input
-costs, however large the table has grown; reads fold the folders in one
+costs, however large the table has grown; reads fold the batches in one
 grouped pass. :meth:`BatchTable.compact` stores such a fold, so later
-reads start from it and skip the batches it covers.
+reads start from it and read only newer batches.
 """
 
 from __future__ import annotations
 
 import re
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -36,8 +41,12 @@ SEED_BATCH = -1
 # The three ways to read the table, which are also the kinds of fold.
 LATEST, UPSERTED, ACCUMULATED = "latest", "upserted", "accumulated"
 
-_BATCH_DIR = re.compile(r"/batch_id=(-?\d+)/")
-_DONE_DIR = re.compile(r"/done=(-?\d+)/")
+_COMMIT = re.compile(r"/(?:batch_id|through)=(-?\d+)/attempt=([0-9a-f-]+)/")
+
+
+def _new_attempt() -> str:
+    """A token that sorts after every token made before it."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 class BatchTable:
@@ -47,39 +56,65 @@ class BatchTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
-        self._read_layout = T.StructType(list(layout.fields) + [T.StructField("batch_id", T.LongType(), True)])
+        self._read_layout = T.StructType(
+            list(layout.fields)
+            + [T.StructField("batch_id", T.LongType(), True), T.StructField("attempt", T.StringType(), True)]
+        )
 
-    def path(self, batch_id: int) -> str:
-        return f"{self.root}/batch_id={batch_id}"
+    # ------------------------------------------------------------ writing
 
     def create(self, seed: DataFrame | None = None) -> BatchTable:
         """Create the table with ``seed`` rows (or empty) unless it exists."""
-        rows = seed if seed is not None else self.spark.createDataFrame([], self.layout)
-        self._aligned(rows).write.mode("ignore").parquet(self.path(SEED_BATCH))
+        if SEED_BATCH not in self._committed(self._commits()):
+            rows = seed if seed is not None else self.spark.createDataFrame([], self.layout)
+            self._put(self.root, "batch_id", SEED_BATCH, self._aligned(rows))
         return self
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the rows of ``batch_id``, replacing an earlier attempt of it."""
-        self._aligned(rows).write.mode("overwrite").parquet(self.path(batch_id))
+        """Write the rows of ``batch_id``; a later write of the same id supersedes this one."""
+        self._put(self.root, "batch_id", batch_id, self._aligned(rows))
+
+    def compact(self, kind: str, key: str | Sequence[str] | None = None) -> int | None:
+        """Store the current ``kind`` read as a fold through the last batch.
+
+        Later reads of that kind start from the fold and read only newer
+        batches. Folding again after a rerun of the same batch gives the
+        same fold. Returns the batch id the fold runs through.
+        """
+        last = self.last_batch()
+        if last is None:
+            return None
+        rows = self._read(kind, _keys(key) if key is not None else None, before=last)
+        self._put(self._folds(kind), "through", last, rows)
+        return last
+
+    def _put(self, base: str, level: str, batch_id: int, rows: DataFrame) -> None:
+        attempt = _new_attempt()
+        rows.write.mode("errorifexists").parquet(f"{base}/{level}={batch_id}/attempt={attempt}")
+        # The commit record is written only once the rows are complete;
+        # readers trust nothing else.
+        self.spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("errorifexists").parquet(
+            f"{base}/_commits/{level}={batch_id}/attempt={attempt}"
+        )
+
+    # ------------------------------------------------------------ reading
 
     def history(self) -> DataFrame:
-        """Every stored batch row with the batch id that wrote it."""
-        return self.spark.read.schema(self._read_layout).parquet(self.root)
+        """Every committed batch row with the batch id that wrote it."""
+        chosen = self._committed(self._commits())
+        return self._rows_of(chosen)
 
     def batch_ids(self) -> list[int]:
-        """Ids of the batches written so far, empty ones included.
+        """Ids of the batches committed so far, empty ones included.
 
-        Read from the table's file listing (every write leaves at least
-        one file, even with no rows), so no data is scanned.
+        Read from the commit records' file listing, so no data is scanned.
         """
-        return _ids(_BATCH_DIR, self.history().inputFiles())
+        return sorted(self._committed(self._commits()))
 
     def last_batch(self) -> int | None:
         ids = self.batch_ids()
         return ids[-1] if ids else None
 
-    # ------------------------------------------------------------ reading
-
     def latest(self) -> DataFrame:
         """The rows of the newest batch."""
         return self._read(LATEST, None)
@@ -92,37 +127,20 @@ class BatchTable:
         """Per key, each value summed over all batches (NULL only if all are NULL)."""
         return self._read(ACCUMULATED, _keys(key))
 
-    def compact(self, kind: str, key: str | Sequence[str] | None = None) -> int | None:
-        """Store the current ``kind`` read as a fold through the last batch.
-
-        Later reads of that kind start from the fold and read only newer
-        batches. Folding again after a rerun of the same batch gives the
-        same fold. Returns the batch id the fold runs through.
-        """
-        last = self.last_batch()
-        if last is None:
-            return None
-        rows = self._read(kind, _keys(key) if key is not None else None, before=last)
-        rows.write.mode("overwrite").parquet(f"{self._folds(kind)}/through={last}")
-        # The marker is written after the fold is complete; readers trust
-        # only folds that have one.
-        self.spark.createDataFrame([(last,)], "through bigint").write.mode("overwrite").parquet(
-            f"{self._folds(kind)}/_done/done={last}"
-        )
-        return last
-
     def _read(self, kind: str, keys: list[str] | None, before: int | None = None) -> DataFrame:
-        fold = self._last_fold(kind, before)
-        history = self.history()
-        if fold is not None:
-            history = history.where(F.col("batch_id") > F.lit(fold))
+        folds = self._committed(self._commits(self._folds(kind)))
+        usable = [n for n in folds if before is None or n < before]
+        fold = max(usable) if usable else None
+        chosen = {n: a for n, a in self._committed(self._commits()).items() if fold is None or n > fold}
         if kind == LATEST:
-            newer = [b for b in self.batch_ids() if fold is None or b > fold]
-            if not newer:
-                return self._fold_rows(kind, fold)
-            return history.where(F.col("batch_id") == F.lit(newer[-1])).drop("batch_id")
+            if not chosen:
+                return self._fold_rows(kind, fold, folds[fold])
+            newest = max(chosen)
+            return self._rows_of({newest: chosen[newest]}).drop("batch_id")
+        history = self._rows_of(chosen)
         if fold is not None:
-            history = self._fold_rows(kind, fold).withColumn("batch_id", F.lit(fold).cast("bigint")).unionByName(history)
+            fold_rows = self._fold_rows(kind, fold, folds[fold]).withColumn("batch_id", F.lit(fold).cast("bigint"))
+            history = fold_rows.unionByName(history)
         values = [f.name for f in self.layout.fields if f.name not in keys]
         if kind == UPSERTED:
             picked = history.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
@@ -131,20 +149,33 @@ class BatchTable:
             return history.groupBy(*keys).agg(*[F.sum(v).cast(self.layout[v].dataType).alias(v) for v in values])
         raise ValueError(f"unknown kind {kind!r}")
 
-    def _folds(self, kind: str) -> str:
-        # Folders starting with "_" are skipped when the table root is read.
-        return f"{self.root}/_folds/kind={kind}"
+    def _rows_of(self, chosen: dict[int, str]) -> DataFrame:
+        """Rows of the chosen attempts; the attempt filter prunes the folders read."""
+        rows = self.spark.read.schema(self._read_layout).parquet(self.root)
+        return rows.where(F.col("attempt").isin(list(chosen.values()))).drop("attempt")
 
-    def _last_fold(self, kind: str, before: int | None) -> int | None:
+    def _commits(self, base: str | None = None) -> list[str]:
         try:
-            done = self.spark.read.parquet(f"{self._folds(kind)}/_done").inputFiles()
+            return self.spark.read.schema("batch bigint").parquet(f"{base or self.root}/_commits").inputFiles()
         except AnalysisException:
-            return None
-        ids = [i for i in _ids(_DONE_DIR, done) if before is None or i < before]
-        return ids[-1] if ids else None
+            return []
+
+    @staticmethod
+    def _committed(paths: Sequence[str]) -> dict[int, str]:
+        """Batch id -> its newest committed attempt."""
+        newest: dict[int, str] = {}
+        for m in filter(None, map(_COMMIT.search, paths)):
+            batch, attempt = int(m.group(1)), m.group(2)
+            if attempt > newest.get(batch, ""):
+                newest[batch] = attempt
+        return newest
 
-    def _fold_rows(self, kind: str, through: int) -> DataFrame:
-        return self.spark.read.schema(self.layout).parquet(f"{self._folds(kind)}/through={through}")
+    def _folds(self, kind: str) -> str:
+        # Folders starting with "_" are skipped when the table root is read.
+        return f"{self.root}/_folds/kind={kind}"
+
+    def _fold_rows(self, kind: str, through: int, attempt: str) -> DataFrame:
+        return self.spark.read.schema(self.layout).parquet(f"{self._folds(kind)}/through={through}/attempt={attempt}")
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.layout.fields])
@@ -152,7 +183,3 @@ class BatchTable:
 
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
-
-
-def _ids(pattern: re.Pattern, paths: Sequence[str]) -> list[int]:
-    return sorted({int(m.group(1)) for m in map(pattern.search, paths) if m})

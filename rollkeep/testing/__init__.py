@@ -1 +1 @@
-"""Helpers for checking jobs against reference SQL run in DuckDB."""
+"""Helpers for checking jobs against SQL that states their results, run in DuckDB."""

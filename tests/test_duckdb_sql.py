@@ -1,4 +1,4 @@
-"""Every batch job equals its reference SQL, run by DuckDB over the same tables."""
+"""Every batch job equals the DuckDB SQL stating its result, run over the same tables."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ JOBS = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,sql_module,name", JOBS, ids=[j[2] for j in JOBS])
-def test_job_equals_reference_sql(spark, scale, module, sql_module, name):
+def test_job_equals_its_duckdb_sql(spark, scale, module, sql_module, name):
     tables = data_dir(scale)
     result = getattr(module, name)(spark, tables)
     assert diff(result, getattr(sql_module, name.upper()), tables) is None

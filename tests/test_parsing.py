@@ -87,8 +87,12 @@ def brute_reason(line: str):
     def bad(value, ok):
         return value is not None and not ok(value)
 
-    is_long = lambda v: _long(v) is not None
-    is_money = lambda v: _money(v) is not None
+    def is_long(v):
+        return _long(v) is not None
+
+    def is_money(v):
+        return _money(v) is not None
+
     if any(bad(o.get(k), is_long) for k in LONGS + ("pincode",)):
         return "type_mismatch"
     if any(bad(o.get(k), lambda v: isinstance(v, str)) for k in TEXTS):
