@@ -163,17 +163,22 @@ def feed_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def batch_line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Line rows of the feed tagged with the batch id of their file."""
-    feed = feed_lines(spark, tables_dir)
-    parsed = json_lines.parse_order_lines(feed, keep=("file_name", "line_no"))
-    lines = nested.flatten_items(parsed, header=("file_name",) + nested.LINE_HEADER)
-    return lines.join(file_batches(feed).select("file_name", "batch_id"), "file_name")
+def file_line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line rows of the feed with the name of the file each came from."""
+    parsed = json_lines.parse_order_lines(feed_lines(spark, tables_dir), keep=("file_name", "line_no"))
+    return nested.flatten_items(parsed, header=("file_name",) + nested.LINE_HEADER)
 
 
 def batch_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each file's own customer rollup, keyed by batch id (the per-batch deltas)."""
-    return rollups.rollup(batch_line_rows(spark, tables_dir), ("batch_id", "customer_id"))
+    """Each file's own customer rollup, keyed by batch id (the per-batch deltas).
+
+    Rolled up per file first, so only one row per (file, customer) meets
+    the file numbering.
+    """
+    per_file = rollups.rollup(file_line_rows(spark, tables_dir), ("file_name", "customer_id"))
+    return per_file.join(files_ids(feed_lines(spark, tables_dir)), "file_name").select(
+        "batch_id", "customer_id", "orders_placed", "products_purchased", "amount_spent"
+    )
 
 
 def batch_emission_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,24 +190,26 @@ def batch_emission_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     feed = feed_lines(spark, tables_dir)
     files = file_batches(feed)
-    rows = batch_line_rows(spark, tables_dir)
-    touched = rows.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("line_rows"),
-        F.count_distinct(F.col("customer_id")).alias("__non_null_touched"),
-        F.max(F.col("customer_id").isNull().cast("int")).alias("__null_touched"),
+    touched = (
+        file_line_rows(spark, tables_dir)
+        .groupBy("file_name", "customer_id")
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .join(files.select("file_name", "batch_id"), "file_name")
+    )
+    per_batch = touched.groupBy("batch_id").agg(
+        F.sum("lines").alias("line_rows"), F.count(F.lit(1)).alias("update_rows")
     )
     first_seen = (
-        rows.groupBy("customer_id").agg(F.min("batch_id").alias("batch_id"))
+        touched.groupBy("customer_id").agg(F.min("batch_id").alias("batch_id"))
         .groupBy("batch_id").agg(F.count(F.lit(1)).alias("__new"))
     )
-    per_batch = files.join(touched, "batch_id", "left").join(first_seen, "batch_id", "left")
     running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_batch.select(
+    return files.join(per_batch, "batch_id", "left").join(first_seen, "batch_id", "left").select(
         "batch_id",
         "file_name",
         "landed_at",
         F.coalesce("line_rows", F.lit(0)).cast("bigint").alias("line_rows"),
-        (F.coalesce("__non_null_touched", F.lit(0)) + F.coalesce("__null_touched", F.lit(0))).cast("bigint").alias("update_rows"),
+        F.coalesce("update_rows", F.lit(0)).cast("bigint").alias("update_rows"),
         F.sum(F.coalesce("__new", F.lit(0))).over(running).cast("bigint").alias("complete_rows"),
     )
 
@@ -213,13 +220,14 @@ def cross_batch_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     Such ids are counted once per file by per-batch accumulation.
     """
     feed = feed_lines(spark, tables_dir)
-    parsed = json_lines.parse_order_lines(feed, keep=("file_name",)).select("file_name", "order_id")
-    tagged = parsed.where(F.col("order_id").isNotNull()).join(files_ids(feed), "file_name")
+    parsed = json_lines.parse_order_lines(feed, keep=("file_name",)).where(F.col("order_id").isNotNull())
+    per_file = parsed.groupBy("order_id", "file_name").agg(F.count(F.lit(1)).alias("n"))
     return (
-        tagged.groupBy("order_id")
+        per_file.join(files_ids(feed), "file_name")
+        .groupBy("order_id")
         .agg(
-            F.count_distinct("file_name").alias("files"),
-            F.count(F.lit(1)).alias("occurrences"),
+            F.count(F.lit(1)).alias("files"),
+            F.sum("n").alias("occurrences"),
             F.min("batch_id").alias("first_batch"),
             F.max("batch_id").alias("last_batch"),
         )

@@ -26,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,8 +147,23 @@ def _table_writer(
 
 
 def rollup_table(spark, root: str, seed: DataFrame | None = None, layout: T.StructType = ROLLUP_LAYOUT) -> BatchTable:
-    """The batch-keyed result table of a job rooted at ``root``, created if absent."""
-    return BatchTable(spark, StreamRoot(root).table_path, layout).create(seed)
+    """The batch-keyed result table of a job rooted at ``root``, created if absent.
+
+    Refuses a table that already holds batches when the job's checkpoint is
+    gone: the stream would number its batches from 0 again and mix them up
+    with the stored ones.
+    """
+    table = BatchTable(spark, StreamRoot(root).table_path, layout).create(seed)
+    if any(b >= 0 for b in table.batch_ids()) and not _has_commits(spark, StreamRoot(root).checkpoint):
+        raise RuntimeError(f"{table.root} holds batches but {StreamRoot(root).checkpoint} has no commits")
+    return table
+
+
+def _has_commits(spark, checkpoint: str) -> bool:
+    try:
+        return bool(spark.read.text(f"{checkpoint}/commits").inputFiles())
+    except AnalysisException:
+        return False
 
 
 def maintain_snapshot(
@@ -283,7 +299,7 @@ def record_line_counts(
     The count is written under the batch id, so a batch that runs again
     leaves one row, not two.
     """
-    table = BatchTable(raw_lines.sparkSession, StreamRoot(root).table_path, LINE_COUNT_LAYOUT).create()
+    table = rollup_table(raw_lines.sparkSession, root, layout=LINE_COUNT_LAYOUT)
 
     def count(batch: DataFrame) -> DataFrame:
         return json_lines.with_line_shape(batch).agg(

@@ -223,3 +223,14 @@ def test_caller_sql_over_a_streaming_view(spark, scratch, landing):
     assert seen[1][1] == [(7, 2, 2, 9.0)]
     streaming_sql = sql_over_views("SELECT customer_id, item_id FROM feed_stream", {"feed_stream": stream_lines})
     assert streaming_sql.isStreaming
+
+
+def test_refuses_a_table_whose_checkpoint_is_gone(spark, scratch, landing):
+    import shutil
+
+    root = f"{scratch}/job"
+    maintain.maintain_upsert(line_stream(spark, landing), root)
+    # The test removes the checkpoint it made, to stand for a lost one.
+    shutil.rmtree(f"{root}/checkpoint")
+    with pytest.raises(RuntimeError, match="has no commits"):
+        maintain.maintain_upsert(line_stream(spark, landing), root)
