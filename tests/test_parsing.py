@@ -14,6 +14,8 @@ import re
 
 import duckdb
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rollkeep.sources import json_lines
@@ -201,3 +203,43 @@ def test_read_json_orders_binds_by_name(spark, scratch):
     assert rows[1].line_items[0].order_item_product_price == decimal.Decimal("125.00")
     assert rows[2].pincode is None and rows[2].line_items == []
     assert rows[4].line_items is None and rows[4].customer_id == 8
+
+
+# Random made-up order lines: every field may be absent, null, of the
+# wrong JSON type, or written with odd spacing, key order and extra keys;
+# some lines are cut short or left blank.
+_values = {
+    "long": st.one_of(st.integers(-10**12, 10**12), st.none(), st.text(max_size=3), st.floats(allow_nan=False, allow_infinity=False)),
+    "text": st.one_of(st.text(max_size=6), st.none()),
+    "money": st.one_of(
+        st.decimals(min_value=-10**6, max_value=10**6, places=2, allow_nan=False, allow_infinity=False),
+        st.integers(-1000, 1000), st.none()),
+}
+_item_st = st.fixed_dictionaries(
+    {}, optional={k: _values["long"] for k in ITEM_LONGS} | {k: _values["money"] for k in ITEM_MONEY})
+_order_st = st.fixed_dictionaries(
+    {},
+    optional={k: _values["long"] for k in LONGS + ("pincode",)}
+    | {k: _values["text"] for k in TEXTS}
+    | {"line_items": st.one_of(st.lists(_item_st, max_size=3), _item_st, st.none()),
+       "line_iems": st.lists(_item_st, max_size=2), "channel": st.text(max_size=3)},
+)
+
+
+def _dump(order: dict, cut: int | None, spaced: bool) -> str:
+    def default(v):
+        if isinstance(v, decimal.Decimal):
+            return float(v)
+        raise TypeError
+
+    text = json.dumps(order, default=default, separators=(", ", ": ") if spaced else (",", ":"))
+    return text[:cut] if cut is not None else text
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(_order_st, st.one_of(st.none(), st.integers(1, 40)), st.booleans()), min_size=20, max_size=60),
+       st.booleans())
+def test_random_lines_match_brute_force(spark, rows, alias):
+    lines = [_dump(o, cut, spaced) for o, cut, spaced in rows] + ["", "  "]
+    parsed = json_lines.parse_order_lines(_lines_df(spark, lines), legacy_alias=alias)
+    assert _spark_rows(parsed) == _brute_rows(lines, alias=alias)
