@@ -61,12 +61,15 @@ def order_scan_struct_mismatch(spark: SparkSession, tables_dir: str) -> DataFram
     return json_lines.parse_order_lines(feed_lines(spark, tables_dir), layout=ORDER_LAYOUT_ITEMS_AS_STRUCT)
 
 
-def order_scan_key_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_scan_key_alias(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Parse the feed accepting the legacy ``line_iems`` key for the items.
 
-    Writes the orders table and reports, through an observation of the
-    same write, how many rows have NULL items with and without the alias.
+    Writes the orders table to ``<root>/orders`` and reports, through an
+    observation of that same write (no second pass), how many rows have
+    NULL items with and without the alias; the report is logged and
+    stored in ``<root>/report``.
     """
+    root = root or new_work_dir(spark, "orders-alias")
     parsed = json_lines.parse_order_lines(feed_lines(spark, tables_dir), legacy_alias=True, legacy_flag="__legacy")
     report = Observation("items_alias_report")
     observed = parsed.observe(
@@ -74,8 +77,13 @@ def order_scan_key_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("line_items").isNull()).alias("null_items_with_alias"),
         F.count_if(F.col("line_items").isNull() | F.col("__legacy")).alias("null_items_without_alias"),
     ).drop("__legacy")
-    table = write_orders_table(observed, new_work_dir(spark, "orders-alias"))
-    log.info("line_items NULL counts: %s", report.get)
+    table = write_orders_table(observed, f"{root}/orders")
+    counts = report.get
+    log.info("line_items NULL counts: %s", counts)
+    spark.createDataFrame(
+        [(counts["null_items_without_alias"], counts["null_items_with_alias"])],
+        "null_items_without_alias bigint, null_items_with_alias bigint",
+    ).write.parquet(f"{root}/report")
     return table
 
 

@@ -3,11 +3,14 @@
 Parquet has no transactions and no ``MERGE``, and a micro-batch may run
 again under the same id after a failure. Keying every write by its batch
 id makes that safe. Batch ``N`` writes its rows to
-``<root>/batch_id=N/attempt=A`` under a new attempt token ``A`` and then
-records ``(N, A)`` as committed. Readers take, for every batch, its
-newest committed attempt, so a rerun of a batch replaces the earlier
-attempt without deleting anything, and a write that died halfway is
-never read. Batch ``-1`` holds the starting contents.
+``<root>/batch_id=N/attempt=A`` under a new attempt token ``A``, and the
+batch counts once it is committed: for a table fed by a stream, when the
+stream's checkpoint has committed batch ``N`` (``commit_log``); otherwise
+when a commit record for ``(N, A)`` has been written after the rows.
+Readers take, for every committed batch, its newest attempt, so a rerun
+of a batch supersedes the earlier attempt without deleting anything, and
+a write that died halfway is never read. Batch ``-1`` holds the starting
+contents.
 
 The current table is derived from the folders at read time:
 
@@ -52,10 +55,11 @@ def _new_attempt() -> str:
 class BatchTable:
     """A table at ``root`` whose rows are written per batch id."""
 
-    def __init__(self, spark: SparkSession, root: str, layout: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, layout: T.StructType, commit_log: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
+        self.commit_log = commit_log.rstrip("/") if commit_log else None
         self._read_layout = T.StructType(
             list(layout.fields)
             + [T.StructField("batch_id", T.LongType(), True), T.StructField("attempt", T.StringType(), True)]
@@ -71,8 +75,12 @@ class BatchTable:
         return self
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the rows of ``batch_id``; a later write of the same id supersedes this one."""
-        self._put(self.root, "batch_id", batch_id, self._aligned(rows))
+        """Write the rows of ``batch_id``; a later write of the same id supersedes this one.
+
+        With a ``commit_log`` the stream's own commit of the batch makes it
+        count, so no commit record is written.
+        """
+        self._put(self.root, "batch_id", batch_id, self._aligned(rows), record=self.commit_log is None)
 
     def compact(self, kind: str, key: str | Sequence[str] | None = None) -> int | None:
         """Store the current ``kind`` read as a fold through the last batch.
@@ -88,28 +96,51 @@ class BatchTable:
         self._put(self._folds(kind), "through", last, rows)
         return last
 
-    def _put(self, base: str, level: str, batch_id: int, rows: DataFrame) -> None:
+    def _put(self, base: str, level: str, batch_id: int, rows: DataFrame, record: bool = True) -> None:
         attempt = _new_attempt()
         rows.write.mode("errorifexists").parquet(f"{base}/{level}={batch_id}/attempt={attempt}")
-        # The commit record is written only once the rows are complete;
-        # readers trust nothing else.
-        self.spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("errorifexists").parquet(
-            f"{base}/_commits/{level}={batch_id}/attempt={attempt}"
-        )
+        if record:
+            # The commit record is written only once the rows are complete;
+            # readers trust nothing else.
+            self.spark.range(1).select(F.lit(batch_id).alias("batch")).write.mode("errorifexists").parquet(
+                f"{base}/_commits/{level}={batch_id}/attempt={attempt}"
+            )
 
     # ------------------------------------------------------------ reading
 
     def history(self) -> DataFrame:
         """Every committed batch row with the batch id that wrote it."""
-        chosen = self._committed(self._commits())
-        return self._rows_of(chosen)
+        return self._rows_of(self._batches())
 
     def batch_ids(self) -> list[int]:
         """Ids of the batches committed so far, empty ones included.
 
-        Read from the commit records' file listing, so no data is scanned.
+        Read from file listings, so no data is scanned.
         """
-        return sorted(self._committed(self._commits()))
+        return sorted(self._batches())
+
+    def written_batch_ids(self) -> list[int]:
+        """Ids of every batch with rows written, committed or not."""
+        return sorted(self._committed(self._data_files()))
+
+    def _data_files(self) -> list[str]:
+        return self.spark.read.schema(self._read_layout).parquet(self.root).inputFiles()
+
+    def _batches(self) -> dict[int, str]:
+        """Committed batch id -> the attempt to read."""
+        chosen = self._committed(self._commits())
+        if self.commit_log is not None:
+            done = set(self._log_ids())
+            written = self._committed(self._data_files())
+            chosen.update({n: a for n, a in written.items() if n in done})
+        return chosen
+
+    def _log_ids(self) -> list[int]:
+        try:
+            files = self.spark.read.text(self.commit_log).inputFiles()
+        except AnalysisException:
+            return []
+        return [int(name) for name in (f.rsplit("/", 1)[-1] for f in files) if name.isdigit()]
 
     def last_batch(self) -> int | None:
         ids = self.batch_ids()
@@ -131,7 +162,7 @@ class BatchTable:
         folds = self._committed(self._commits(self._folds(kind)))
         usable = [n for n in folds if before is None or n < before]
         fold = max(usable) if usable else None
-        chosen = {n: a for n, a in self._committed(self._commits()).items() if fold is None or n > fold}
+        chosen = {n: a for n, a in self._batches().items() if fold is None or n > fold}
         if kind == LATEST:
             if not chosen:
                 return self._fold_rows(kind, fold, folds[fold])

@@ -153,9 +153,10 @@ def rollup_table(spark, root: str, seed: DataFrame | None = None, layout: T.Stru
     gone: the stream would number its batches from 0 again and mix them up
     with the stored ones.
     """
-    table = BatchTable(spark, StreamRoot(root).table_path, layout).create(seed)
-    if any(b >= 0 for b in table.batch_ids()) and not _has_commits(spark, StreamRoot(root).checkpoint):
-        raise RuntimeError(f"{table.root} holds batches but {StreamRoot(root).checkpoint} has no commits")
+    paths = StreamRoot(root)
+    table = BatchTable(spark, paths.table_path, layout, commit_log=f"{paths.checkpoint}/commits").create(seed)
+    if any(b >= 0 for b in table.written_batch_ids()) and not _has_commits(spark, paths.checkpoint):
+        raise RuntimeError(f"{table.root} holds batches but {paths.checkpoint} has no commits")
     return table
 
 

@@ -243,3 +243,15 @@ def test_random_lines_match_brute_force(spark, rows, alias):
     lines = [_dump(o, cut, spaced) for o, cut, spaced in rows] + ["", "  "]
     parsed = json_lines.parse_order_lines(_lines_df(spark, lines), legacy_alias=alias)
     assert _spark_rows(parsed) == _brute_rows(lines, alias=alias)
+
+
+def test_key_alias_scan_reports_null_items(spark, scratch):
+    from rollkeep.plans import feed
+
+    tables = data_dir("sf0.001")
+    feed.order_scan_key_alias(spark, tables, f"{scratch}/scan")
+    report = spark.read.parquet(f"{scratch}/scan/report").first()
+    plain = feed.parsed_feed(spark, tables).where(F.col("line_items").isNull()).count()
+    alias = spark.read.parquet(f"{scratch}/scan/orders").where(F.col("line_items").isNull()).count()
+    assert (report.null_items_without_alias, report.null_items_with_alias) == (plain, alias)
+    assert alias < plain

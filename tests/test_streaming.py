@@ -120,6 +120,9 @@ def test_failed_batch_after_write_is_applied_once(spark, scratch, landing):
     root = f"{scratch}/job"
     with pytest.raises(StreamingQueryException):
         maintain.maintain_accumulate(line_stream(spark, landing), root, after_write=fail_batch_one_once)
+    # Until the rerun, readers see only the batches the stream committed.
+    crashed = maintain.rollup_table(spark, root)
+    assert crashed.batch_ids() == [-1, 0] and crashed.written_batch_ids() == [-1, 0, 1]
     table = maintain.maintain_accumulate(line_stream(spark, landing), root, after_write=fail_batch_one_once)
     assert calls == [0, 1, 1, 2]
     assert sorted(map(tuple, table.accumulated("customer_id").collect()), key=str) == sorted(
