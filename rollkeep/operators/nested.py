@@ -72,6 +72,7 @@ def flatten_items(
     items_col: str = "line_items",
     header: Sequence[str] = LINE_HEADER,
     fields: Sequence[str] | None = None,
+    position: str | None = None,
 ) -> DataFrame:
     """Line rows: the header columns plus the item fields, renamed.
 
@@ -82,8 +83,13 @@ def flatten_items(
     ``fields`` names the item fields to keep (all five by default). With a
     subset, the per-field arrays are zipped and exploded instead of the
     whole item array, so a columnar scan reads only those nested fields.
+    ``position`` names an extra column with the item's 0-based place in its
+    order's array.
     """
     wanted = [(old, new) for old, new in ITEM_RENAMES if fields is None or new in fields]
+    if position is not None and (fields is None or len(wanted) == len(ITEM_RENAMES)):
+        exploded = orders.select(*header, F.posexplode(F.col(items_col)).alias(position, "__item"))
+        return exploded.select(*header, *[F.col(f"__item.{old}").alias(new) for old, new in wanted], position)
     if fields is None or len(wanted) == len(ITEM_RENAMES):
         exploded = orders.select(*header, F.explode(F.col(items_col)).alias("__item"))
         return exploded.select(*header, *[F.col(f"__item.{old}").alias(new) for old, new in wanted])

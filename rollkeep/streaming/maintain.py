@@ -274,6 +274,7 @@ def append_line_rows(
     out = StreamRoot(root)
     writer = (
         sources.line_rows(raw_lines)
+        .drop(sources.LINE_POSITION)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", out.checkpoint)

@@ -42,6 +42,16 @@ def parsed_orders(lines: DataFrame, legacy_alias: bool = False) -> DataFrame:
     return json_lines.parse_order_lines(lines, keep=PROVENANCE, legacy_alias=legacy_alias)
 
 
+# Column with each line's 0-based place among its order's items.
+LINE_POSITION = "line_pos"
+
+
 def line_rows(lines: DataFrame, legacy_alias: bool = False) -> DataFrame:
-    """Line rows of raw lines, with the source line's provenance first."""
-    return nested.flatten_items(parsed_orders(lines, legacy_alias), header=PROVENANCE + nested.LINE_HEADER)
+    """Line rows of raw lines, with the source line's provenance first.
+
+    ``line_pos`` gives each line's place in its order, so the first line of
+    every order can stand for the order where only orders matter.
+    """
+    return nested.flatten_items(
+        parsed_orders(lines, legacy_alias), header=PROVENANCE + nested.LINE_HEADER, position=LINE_POSITION
+    )
