@@ -257,3 +257,23 @@ def feed_quarantine_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = json_lines.classify_lines(feed, keep=("file_name",)).where(F.col("reason").isNotNull())
     counts = bad.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("bad_lines"))
     return counts.join(files_ids(feed), "file_name").select("batch_id", "file_name", "reason", "bad_lines")
+
+
+def feed_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files that arrived after a file whose name sorts after theirs.
+
+    Producers name files in sequence, so such a file landed out of order; a
+    stream that takes files as they land sees it after its successors.
+    ``late_by_seconds`` is the time from the first landing of any
+    later-named file to this file's own landing. One ordered pass over the
+    files (one row each) finds, for every file, the earliest landing among
+    the files named after it.
+    """
+    files = file_batches(feed_lines(spark, tables_dir))
+    after = Window.orderBy("file_name").rowsBetween(1, Window.unboundedFollowing)
+    first_after = files.withColumn("__first_after", F.min("landed_at").over(after))
+    late_by = F.col("landed_at").cast("long") - F.col("__first_after").cast("long")
+    return (
+        first_after.where(F.col("__first_after") < F.col("landed_at"))
+        .select("file_name", "landed_at", "batch_id", late_by.alias("late_by_seconds"))
+    )

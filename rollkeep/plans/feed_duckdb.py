@@ -322,3 +322,15 @@ GROUP BY ff.batch_id, q.file_name, q.reason
 """
 
 BATCH_DELTAS = STREAM_BATCH_DELTAS
+
+FEED_LATE_FILES = f"""
+WITH {FEED_FILES},
+ordered AS (
+  SELECT file_name, landed_at, batch_id,
+         min(landed_at) OVER (ORDER BY file_name ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS first_after
+  FROM feed_files
+)
+SELECT file_name, landed_at, batch_id,
+       CAST(epoch(landed_at) - epoch(first_after) AS BIGINT) AS late_by_seconds
+FROM ordered WHERE first_after < landed_at
+"""

@@ -25,7 +25,7 @@ JOBS = [
         "order_batch_scan", "order_scan_struct_mismatch", "order_scan_key_alias", "order_scan_corrupt_capture",
         "feed_customer_rollup", "feed_rollup_with_alias", "archive_and_feed_rollup", "money_precision_drift",
         "feed_ingest_audit", "batch_emission_profile", "cross_batch_order_ids", "feed_quarantine_rollup",
-        "batch_deltas",
+        "batch_deltas", "feed_late_files",
     ]
 ] + [(views, feed_duckdb, "sql_view_rollup")]
 
