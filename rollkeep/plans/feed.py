@@ -143,13 +143,25 @@ def money_precision_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_batches(feed: DataFrame) -> DataFrame:
     """One row per landed file with its batch id in ``(landed_at, file_name)`` order.
 
-    The files are few next to their lines (one row each), so numbering them
-    in one ordered window is cheap; it needs only ``file_name`` and
-    ``landed_at``.
+    Files are numbered in two levels so no task has to sort them all:
+    within each landing hour by a window partitioned on the hour, and
+    across hours by a running sum over the per-hour file counts, which has
+    one row per hour of the feed's time span, however many files land.
     """
     files = feed.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    order = Window.orderBy(F.col("landed_at").asc_nulls_last(), F.col("file_name"))
-    return files.withColumn("batch_id", (F.row_number().over(order) - 1).cast("bigint"))
+    hour = F.coalesce(F.date_trunc("hour", F.col("landed_at")), F.lit("9999-12-31").cast("timestamp"))
+    files = files.withColumn("__hour", hour)
+    in_hour = Window.partitionBy("__hour").orderBy(F.col("landed_at").asc_nulls_last(), F.col("file_name"))
+    ranked = files.withColumn("__rank", F.row_number().over(in_hour))
+    earlier_hours = Window.orderBy("__hour").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        files.groupBy("__hour").agg(F.count(F.lit(1)).alias("__n"))
+        .withColumn("__offset", F.coalesce(F.sum("__n").over(earlier_hours), F.lit(0)))
+        .select("__hour", "__offset")
+    )
+    return ranked.join(offsets, "__hour").select(
+        "file_name", "landed_at", (F.col("__offset") + F.col("__rank") - 1).cast("bigint").alias("batch_id")
+    )
 
 
 def feed_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
