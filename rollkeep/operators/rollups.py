@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollkeep.functions.measures import (
@@ -84,3 +84,27 @@ def estimate_check(lines: DataFrame, keys: Sequence[str] = ("customer_id",), lg_
     )
     bound = F.greatest(F.lit(4.0), F.col("orders_exact") * F.lit(0.15))
     return out.withColumn("within_bound", F.abs(F.col("orders_est") - F.col("orders_exact")) <= bound)
+
+
+def running_total(df: DataFrame, order_col: str, value_col: str, out_col: str, block: int = 1024) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over rows up to this one in ``order_col`` order.
+
+    Computed in two levels so no task sees every row: a running sum
+    within blocks of ``block`` consecutive order values (a window
+    partitioned by block), plus the total of all earlier blocks (a running
+    sum over one row per block). ``order_col`` must be an integer.
+    """
+    with_block = df.withColumn("__block", F.floor(F.col(order_col) / F.lit(block)))
+    within = Window.partitionBy("__block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        with_block.groupBy("__block").agg(F.sum(value_col).alias("__sum"))
+        .withColumn("__offset", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)))
+        .select("__block", "__offset")
+    )
+    return (
+        with_block.withColumn("__within", F.sum(value_col).over(within))
+        .join(offsets, "__block")
+        .withColumn(out_col, F.col("__offset") + F.col("__within"))
+        .drop("__block", "__within", "__offset")
+    )

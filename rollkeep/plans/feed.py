@@ -223,14 +223,16 @@ def batch_emission_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         touched.groupBy("customer_id").agg(F.min("batch_id").alias("batch_id"))
         .groupBy("batch_id").agg(F.count(F.lit(1)).alias("__new"))
     )
-    running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return files.join(per_batch, "batch_id", "left").join(first_seen, "batch_id", "left").select(
+    per_file = files.join(per_batch, "batch_id", "left").join(first_seen, "batch_id", "left").withColumn(
+        "__new", F.coalesce("__new", F.lit(0))
+    )
+    return rollups.running_total(per_file, "batch_id", "__new", "complete_rows").select(
         "batch_id",
         "file_name",
         "landed_at",
         F.coalesce("line_rows", F.lit(0)).cast("bigint").alias("line_rows"),
         F.coalesce("update_rows", F.lit(0)).cast("bigint").alias("update_rows"),
-        F.sum(F.coalesce("__new", F.lit(0))).over(running).cast("bigint").alias("complete_rows"),
+        F.col("complete_rows").cast("bigint"),
     )
 
 

@@ -21,3 +21,16 @@ def test_files_are_numbered_by_landing_then_name(spark):
     got = {r.file_name: r.batch_id for r in file_batches(spark.createDataFrame(rows, FEED_LAYOUT)).collect()}
     expected = {name: i for i, (name, _) in enumerate(sorted(files, key=lambda f: (f[1], f[0])))}
     assert got == expected
+
+
+def test_running_total_in_blocks(spark):
+    from rollkeep.operators.rollups import running_total
+
+    values = [(i, (i * 7) % 5) for i in range(0, 2600, 3)]
+    df = spark.createDataFrame(values, "k bigint, v bigint")
+    got = {r.k: r.total for r in running_total(df, "k", "v", "total", block=100).collect()}
+    acc, expected = 0, {}
+    for k, v in values:
+        acc += v
+        expected[k] = acc
+    assert got == expected
