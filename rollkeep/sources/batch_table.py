@@ -130,9 +130,13 @@ class BatchTable:
         """Committed batch id -> the attempt to read."""
         chosen = self._committed(self._commits())
         if self.commit_log is not None:
-            done = set(self._log_ids())
+            # A stream commits its batches strictly in order and keeps only
+            # its most recent commit files, so every batch up to the newest
+            # commit counts as committed.
+            done = self._log_ids()
+            newest = max(done) if done else None
             written = self._committed(self._data_files())
-            chosen.update({n: a for n, a in written.items() if n in done})
+            chosen.update({n: a for n, a in written.items() if newest is not None and n <= newest})
         return chosen
 
     def _log_ids(self) -> list[int]:
@@ -181,9 +185,12 @@ class BatchTable:
         raise ValueError(f"unknown kind {kind!r}")
 
     def _rows_of(self, chosen: dict[int, str]) -> DataFrame:
-        """Rows of the chosen attempts; the attempt filter prunes the folders read."""
-        rows = self.spark.read.schema(self._read_layout).parquet(self.root)
-        return rows.where(F.col("attempt").isin(list(chosen.values()))).drop("attempt")
+        """Rows of the chosen attempts, reading only their folders."""
+        if not chosen:
+            return self.spark.createDataFrame([], self._read_layout).drop("attempt")
+        paths = [f"{self.root}/batch_id={n}/attempt={a}" for n, a in sorted(chosen.items())]
+        rows = self.spark.read.schema(self._read_layout).option("basePath", self.root).parquet(*paths)
+        return rows.drop("attempt")
 
     def _commits(self, base: str | None = None) -> list[str]:
         try:

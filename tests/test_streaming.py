@@ -237,3 +237,20 @@ def test_refuses_a_table_whose_checkpoint_is_gone(spark, scratch, landing):
     shutil.rmtree(f"{root}/checkpoint")
     with pytest.raises(RuntimeError, match="has no commits"):
         maintain.maintain_upsert(line_stream(spark, landing), root)
+
+
+def test_batches_stay_committed_after_the_checkpoint_drops_old_commits(spark, scratch):
+    # Made-up files, one per batch; the checkpoint keeps only the last two.
+    files = [[order(100 + k, k % 3, (1000 + k, 1.5))] for k in range(6)]
+    folder, root = f"{scratch}/landing", f"{scratch}/job"
+    land(folder, files)
+    key = "spark.sql.streaming.minBatchesToRetain"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        table = maintain.maintain_accumulate(line_stream(spark, folder), root)
+    finally:
+        spark.conf.set(key, before)
+    assert len(os.listdir(f"{root}/checkpoint/commits")) < 6 * 2
+    assert table.batch_ids() == [-1, 0, 1, 2, 3, 4, 5]
+    assert {r.customer_id: tuple(r)[1:] for r in table.accumulated("customer_id").collect()} == batch_rollup(spark, files)
