@@ -87,16 +87,17 @@ def order_scan_key_alias(spark: SparkSession, tables_dir: str, root: str | None
     return table
 
 
-def order_scan_corrupt_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_scan_corrupt_capture(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Split the feed into clean orders and quarantined bad lines.
 
-    Clean lines go to the orders table; malformed lines and lines with a
-    field of the wrong JSON type go, with their raw text and the reason,
-    to a quarantine table, which is returned.
+    Clean lines go to the orders table ``<root>/orders``; malformed lines
+    and lines with a field of the wrong JSON type go, with their raw text
+    and the reason, to a quarantine table, which is returned. The feed is
+    parsed once; both tables come from one classified write.
     """
     lines = feed_lines(spark, tables_dir)
     classified = json_lines.classify_lines(lines, keep=("file_name", "line_no", "landed_at"))
-    root = new_work_dir(spark, "scan")
+    root = root or new_work_dir(spark, "scan")
     classified.write.partitionBy("reason").parquet(f"{root}/classified")
     stored = spark.read.parquet(f"{root}/classified")
     clean = stored.where(F.col("reason").isNull()).drop("raw", "reason", "landed_at")

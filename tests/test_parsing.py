@@ -255,3 +255,28 @@ def test_key_alias_scan_reports_null_items(spark, scratch):
     alias = spark.read.parquet(f"{scratch}/scan/orders").where(F.col("line_items").isNull()).count()
     assert (report.null_items_without_alias, report.null_items_with_alias) == (plain, alias)
     assert alias < plain
+
+
+def test_quarantine_keeps_bad_lines_apart_and_clean_rows_go_on(spark, scratch):
+    from rollkeep.plans import feed
+
+    tables = data_dir("odd")
+    quarantine = feed.order_scan_corrupt_capture(spark, tables, f"{scratch}/scan")
+    clean = spark.read.parquet(f"{scratch}/scan/orders")
+    parsed = feed.parsed_feed(spark, tables)
+    bad_keys = {(r.file_name, r.line_no) for r in quarantine.collect()}
+    want = sorted(map(str, (r for r in parsed.collect() if (r.file_name, r.line_no) not in bad_keys)))
+    assert sorted(map(str, clean.select(*parsed.columns).collect())) == want
+    assert parsed.count() == clean.count() + len(bad_keys)
+
+
+def test_preview_of_the_documents_is_ten_whole_rows(spark):
+    import collections
+
+    from rollkeep.plans import order_docs
+
+    tables = data_dir("odd")
+    rows = collections.Counter(map(str, order_docs.order_preview_ten(spark, tables).collect()))
+    source = collections.Counter(map(str, order_docs.order_docs(spark, tables).collect()))
+    assert sum(rows.values()) == 10
+    assert all(source[r] >= n for r, n in rows.items())
