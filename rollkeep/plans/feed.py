@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed: one row per line of each landed file."""
     return read_table(spark, tables_dir, "order_feed")
 
 
@@ -259,6 +260,7 @@ def cross_batch_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def files_ids(feed: DataFrame) -> DataFrame:
+    """File name to batch id."""
     return file_batches(feed).select("file_name", "batch_id")
 
 

@@ -17,11 +17,12 @@ from rollkeep.sources.tables import read_table
 
 
 def order_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order documents under their declared layout."""
     return read_table(spark, tables_dir, "order_docs")
 
 
 def doc_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Line rows of the order documents: the input of every rollup."""
+    """Line rows of the order documents with all ten columns."""
     return nested.flatten_items(order_docs(spark, tables_dir))
 
 
