@@ -143,3 +143,29 @@ def customer_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where(F.col("addresses") >= 2)
     )
+
+
+def repeated_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids sent more than once, with what the copies add to the rollups.
+
+    Documents arrive unduplicated: a re-sent order repeats whole or with a
+    line fewer, and each copy adds its lines and money to the rollups again.
+    Per non-null order id with two or more rows: ``copies``; ``versions``,
+    the distinct (customer, items) contents among them; ``lines_total``,
+    the lines over all copies; ``lines_largest``, the lines of the largest
+    copy; so ``lines_total - lines_largest`` is what the repeats add. All
+    measures combine map-side, so a much-repeated id is reduced in parts.
+    """
+    docs = order_docs(spark, tables_dir).where(F.col("order_id").isNotNull())
+    items = F.col("line_items")
+    n_lines = F.when(items.isNotNull(), F.size(items)).otherwise(F.lit(0))
+    return (
+        docs.groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.count_distinct(F.struct("customer_id", "line_items")).alias("versions"),
+            F.sum(n_lines).cast("bigint").alias("lines_total"),
+            F.max(n_lines).cast("bigint").alias("lines_largest"),
+        )
+        .where(F.col("copies") >= 2)
+    )

@@ -170,3 +170,12 @@ SELECT customer_id,
 FROM order_docs GROUP BY customer_id
 HAVING count(DISTINCT {'city': city, 'state': state, 'pincode': pincode}) >= 2
 """
+
+REPEATED_ORDERS = """
+SELECT order_id, count(*) AS copies,
+       count(DISTINCT {'customer_id': customer_id, 'line_items': line_items}) AS versions,
+       CAST(sum(coalesce(len(line_items), 0)) AS BIGINT) AS lines_total,
+       CAST(max(coalesce(len(line_items), 0)) AS BIGINT) AS lines_largest
+FROM order_docs WHERE order_id IS NOT NULL
+GROUP BY order_id HAVING count(*) >= 2
+"""
