@@ -254,3 +254,19 @@ def test_batches_stay_committed_after_the_checkpoint_drops_old_commits(spark, sc
     assert len(os.listdir(f"{root}/checkpoint/commits")) < 6 * 2
     assert table.batch_ids() == [-1, 0, 1, 2, 3, 4, 5]
     assert {r.customer_id: tuple(r)[1:] for r in table.accumulated("customer_id").collect()} == batch_rollup(spark, files)
+
+
+def test_running_stream_picks_up_files_as_they_land(spark, scratch):
+    folder, root = f"{scratch}/landing", f"{scratch}/job"
+    land(folder, FILES[:1])
+    table = maintain.maintain_upsert(line_stream(spark, folder), root, trigger={"processingTime": "1 second"}, wait=False)
+    [query] = spark.streams.active
+    try:
+        query.processAllAvailable()
+        assert table.batch_ids() == [-1, 0]
+        land(folder, FILES[1:], start=1)
+        query.processAllAvailable()
+        assert table.batch_ids() == [-1, 0, 1, 2]
+    finally:
+        query.stop()
+    assert {r.customer_id: tuple(r)[1:] for r in table.upserted("customer_id").collect()} == batch_rollup(spark, FILES)
