@@ -145,7 +145,7 @@ def classify_lines(
     one JSON object, ``type_mismatch`` for a well-formed object in which
     some declared field, item fields included, holds a value of the wrong
     JSON type. Absent keys, undeclared keys and JSON null are not bad.
-    One parse serves both the values and the verdict.
+    One parse serves both the values and the label.
     """
     line = F.col(line_col)
     parsed = lines.where(~is_blank(line)).select(*keep, line.alias("raw"), _parse(line, layout, True).alias("__o"))
