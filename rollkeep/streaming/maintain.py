@@ -114,19 +114,23 @@ def for_each_batch(
     trigger: dict | None = AVAILABLE_NOW,
     wait: bool = True,
     confs: dict | None = None,
+    query_name: str | None = None,
 ) -> StreamingQuery:
     """Run ``action(batch_df, batch_id)`` once per micro-batch.
 
     The action sees an ordinary DataFrame, so any batch operation is
     allowed inside it. A batch that fails is run again under the same id
     after a restart; actions should key their writes by that id.
-    ``confs`` are session settings the query starts with.
+    ``confs`` are session settings the query starts with; ``query_name``
+    names the query, so a running one can be found in ``spark.streams``.
     """
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", StreamRoot(root).checkpoint)
         .foreachBatch(action)
     )
+    if query_name:
+        writer = writer.queryName(query_name)
     return _run(writer, trigger, wait, confs=confs, spark=stream.sparkSession)
 
 
@@ -174,6 +178,7 @@ def maintain_snapshot(
     trigger: dict | None = AVAILABLE_NOW,
     wait: bool = True,
     state_confs: dict | None = ROCKSDB_STATE,
+    query_name: str | None = None,
 ) -> BatchTable:
     """Rewrite the whole rollup after every batch; read it with ``latest()``.
 
@@ -182,7 +187,7 @@ def maintain_snapshot(
     """
     table = rollup_table(lines.sparkSession, root)
     query = running_rollup(lines, order_count)
-    for_each_batch(query, root, _table_writer(table), "complete", trigger, wait, state_confs)
+    for_each_batch(query, root, _table_writer(table), "complete", trigger, wait, state_confs, query_name)
     return table
 
 
@@ -194,6 +199,7 @@ def maintain_upsert(
     wait: bool = True,
     state_confs: dict | None = ROCKSDB_STATE,
     compact_every: int | None = None,
+    query_name: str | None = None,
 ) -> BatchTable:
     """Write the touched customers' totals after every batch; read with ``upserted()``.
 
@@ -204,7 +210,7 @@ def maintain_upsert(
     table = rollup_table(lines.sparkSession, root)
     query = running_rollup(lines, order_count)
     writer = _table_writer(table, compact=(UPSERTED, compact_every) if compact_every else None)
-    for_each_batch(query, root, writer, "update", trigger, wait, state_confs)
+    for_each_batch(query, root, writer, "update", trigger, wait, state_confs, query_name)
     return table
 
 
@@ -216,6 +222,7 @@ def maintain_accumulate(
     trigger: dict | None = AVAILABLE_NOW,
     wait: bool = True,
     compact_every: int | None = None,
+    query_name: str | None = None,
 ) -> BatchTable:
     """Add each batch's own rollup to the table; read with ``accumulated()``.
 
@@ -228,7 +235,8 @@ def maintain_accumulate(
     """
     table = rollup_table(lines.sparkSession, root, seed)
     compact = (ACCUMULATED, compact_every) if compact_every else None
-    for_each_batch(lines, root, _table_writer(table, customer_rollup, after_write, compact), "append", trigger, wait)
+    writer = _table_writer(table, customer_rollup, after_write, compact)
+    for_each_batch(lines, root, writer, "append", trigger, wait, query_name=query_name)
     return table
 
 

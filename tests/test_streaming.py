@@ -259,8 +259,10 @@ def test_batches_stay_committed_after_the_checkpoint_drops_old_commits(spark, sc
 def test_running_stream_picks_up_files_as_they_land(spark, scratch):
     folder, root = f"{scratch}/landing", f"{scratch}/job"
     land(folder, FILES[:1])
-    table = maintain.maintain_upsert(line_stream(spark, folder), root, trigger={"processingTime": "1 second"}, wait=False)
-    [query] = spark.streams.active
+    table = maintain.maintain_upsert(
+        line_stream(spark, folder), root, trigger={"processingTime": "1 second"}, wait=False, query_name="customer_upserts"
+    )
+    [query] = [q for q in spark.streams.active if q.name == "customer_upserts"]
     try:
         query.processAllAvailable()
         assert table.batch_ids() == [-1, 0]
