@@ -150,3 +150,14 @@ def test_compaction_keeps_every_read_the_same(spark, scratch, source, kind):
     fresh.write(source.where("customer_id = 3"), 4)
     plain = fresh.latest() if kind == "latest" else getattr(fresh, kind)("customer_id")
     assert after == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_tables_are_read_under_their_declared_layout(spark, scratch):
+    from rollkeep.sources.tables import read_table
+
+    # A totals file written with columns reordered and one extra column.
+    spark.createDataFrame([(1.5, 3, 7, 2, "x")], "amount_spent float, products_purchased bigint, customer_id bigint, "
+                          "orders_placed bigint, note string").write.parquet(f"{scratch}/customer_totals.parquet")
+    df = read_table(spark, scratch, "customer_totals")
+    assert df.columns == ["customer_id", "orders_placed", "products_purchased", "amount_spent"]
+    assert tuple(df.first()) == (7, 2, 3, 1.5)
