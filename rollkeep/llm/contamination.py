@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollkeep.llm.batches import struct_array, text_slices
+from rollkeep.llm.stored import stored
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
@@ -131,9 +132,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_share: float
     of its words. Null texts have no words and items without words match
     nothing; with an empty benchmark nothing is hit.
     """
-    items = (
+    items = stored(
         benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.arrow_udf(item_shingles, ITEM)("text").alias("s"))
-        .select("item_id", "s.*").where(F.size("words") > 0).checkpoint())
+        .select("item_id", "s.*").where(F.size("words") > 0), "benchmark")
     # At most one cell per bit of the table reaches the driver, whatever the benchmark's size.
     table = np.zeros(1 << TABLE_BITS, dtype=bool)
     for batch in items.select(F.explode("cells").alias("cell")).distinct().toArrow().to_batches():
@@ -142,9 +143,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_share: float
     shortest = {r[0]: r[1] for r in items.groupBy(F.least(F.size("words"), F.lit(SHINGLE_WORDS)))
                 .agg(F.min(length)).collect()}
 
-    scanned = docs.select(
+    scanned = stored(docs.select(
         "doc_id", benchmark_runs(F.col("text"), np.packbits(table).tobytes(), shortest).alias("f"),
-    ).select(F.monotonically_increasing_id().alias("row"), "doc_id", "f.*").checkpoint()
+    ).select(F.monotonically_increasing_id().alias("row"), "doc_id", "f.*"), "benchmark-runs")
     runs = scanned.select("row", F.explode("runs").alias("run")).select("row", "run.*")
     # A run may also hold items shorter than a full shingle; those are indexed by their own width.
     widths = sorted(shortest)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeep.llm.batches import struct_array, text_slices
+from rollkeep.llm.stored import stored
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
@@ -111,15 +112,14 @@ def judge_by_host(docs: DataFrame, host: str = "source", most_failed: float = 0.
     """
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     # Measured once: both the host rates and the result read these narrow rows.
-    judged = (
+    judged = stored(
         docs.select("doc_id", F.col(host).alias("host"), F.arrow_udf(text_measures, MEASURES)("text").alias("m"))
         .select("doc_id", "host", "m.*")
         .withColumn("base_failed", (words < 20) | (100 * repeats > 30 * words))
         .withColumn("failed", F.col("base_failed") | (F.col("n_symbols") > most_symbols * words)
                     | (F.col("n_dup_lines") > most_dup_lines * F.col("n_lines")))
-        .withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(HOST_PARTS)).cast("int"))
-        .checkpoint()
-    )
+        .withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(HOST_PARTS)).cast("int")),
+        "quality")
     rates = host_rates(judged).select(
         F.col("host").alias("rated_host"), F.col("rate").alias("host_rate"),
         F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("rated_part"))

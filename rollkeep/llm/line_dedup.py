@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollkeep.llm.batches import struct_array, text_slices
+from rollkeep.llm.stored import stored
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 SLOT_BYTES = 16
@@ -246,7 +247,7 @@ def drop_shared_lines(docs: DataFrame, least_docs: int = 3, least_chars: int = 2
     The index is sent to every executor if it takes at most
     ``most_index_bytes``; beyond that the lines are joined by hash.
     """
-    found = shared_lines(docs, least_docs, least_chars).checkpoint()
+    found = stored(shared_lines(docs, least_docs, least_chars), "shared-lines")
     n_found = found.count()
     if n_found * SLOT_BYTES > most_index_bytes:
         out = sift_by_join(docs, found, least_chars)

@@ -12,7 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollkeep.llm import byte_bpe, contamination, host_quality, line_dedup, token_counts
+from rollkeep.llm import (
+    byte_bpe,
+    contamination,
+    host_quality,
+    language_id,
+    line_dedup,
+    main_text,
+    near_dedup,
+    token_counts,
+)
 from rollkeep.sources.tables import read_table
 
 
@@ -54,3 +63,20 @@ def line_dedup_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = line_dedup.drop_shared_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select(
         "doc_id", "lines.n_lines", "lines.n_dropped", F.sha2(F.col("lines.kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def languages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document, and whether training could have seen it."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = language_id.identify_languages(docs.select("doc_id", "text"), language_id.train_on(docs))
+    return found.select("doc_id", language_id.held_out().alias("held_out"), "language.lang_pred", "language.score")
+
+
+def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their word pairs."""
+    return near_dedup.group_near_duplicates(read_table(spark, tables_dir, "documents"), width=2, percent=80)
