@@ -28,18 +28,20 @@ def _step(links: DataFrame, large: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node is either a centre or linked to one smaller centre."""
+    seen = links.groupBy("a").agg(F.count("*").alias("n"), F.min("b").alias("b"))
+    centres = links.select(F.col("b").alias("a")).distinct()
+    return seen.where("n > 1 OR b > a").isEmpty() and seen.join(centres, "a", "left_semi").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable from each node of ``links`` (a, b).
 
     Nodes appear only if a link names them. Links with a null end are ignored.
     """
     links = stored(links.select("a", "b").where("a != b").distinct(), "components")
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    while not _only_stars(links):
         links = stored(_step(_step(links, large=True), large=False), "components")
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -4,9 +4,11 @@
    node, so exact copies cost nothing further.
 2. The minima of many hash functions over the set make a signature. Nodes that
    agree on all minima of a band share a bucket.
-3. Every node of a bucket is compared with the bucket's smallest node, first by
-   signature, then exactly on the full sets. This finds nearly all links
-   with one comparison a node, also in a bucket of millions.
+3. Every node of a bucket is compared by signature with a few pivots of the
+   bucket, and exactly, on the full sets, with the most similar one. This finds
+   nearly all links with a fixed number of comparisons a node, also in a
+   bucket of millions. The groups so found are tied together by the most
+   similar pair between each two of them.
 4. Nodes that are not yet in the main component of their bucket are compared
    with the bucket's nodes of other components, so that no link between
    different components is lost.
@@ -31,6 +33,10 @@ from rollkeep.llm.stored import stored
 # and so misses all 40 bands once in 190,000 times. Pairs below 0.2 hardly ever share one.
 BANDS, BAND_ROWS = 40, 6
 HASHES = BANDS * BAND_ROWS
+PIVOTS = 6
+# 240 minima estimate a similarity of 0.8 with a standard error of 0.026, and so do their
+# lowest bits with one of 0.04. Pairs pass either test up to four standard errors below.
+BYTE_MARGIN, BIT_MARGIN = 0.105, 0.16
 
 
 def hash_functions() -> tuple[np.ndarray, np.ndarray]:
@@ -146,27 +152,67 @@ def common_shingles(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in sets], pa.int64())
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose shingle sets are at least ``percent`` similar."""
-    # 240 minima estimate a similarity of 0.8 with a standard error of 0.026; this leaves six of them.
-    floor = percent / 100 - 0.16
+def likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The (a, b, estimate) of ``pairs`` whose signatures agree about enough."""
     signed = nodes.select("node", "signature")
-    likely = (
+    estimate = F.arrow_udf(agreement, "double").asNondeterministic()("signature_a", "signature_b")
+    return (
         pairs.join(signed.toDF("a", "signature_a"), "a").join(signed.toDF("b", "signature_b"), "b")
-        .where(F.arrow_udf(agreement, "double").asNondeterministic()("signature_a", "signature_b") >= floor)
-        .select("a", "b"))
-    likely = stored(likely, "near-pairs")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = texts.join(needed, "node").select("node", shingle_set(F.col("text"), width).alias("shingles"))
-    sets = stored(sets, "near-sets")
+        .select("a", "b", estimate.alias("estimate")).where(F.col("estimate") >= percent / 100 - BYTE_MARGIN))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) of ``pairs`` whose shingle sets are at least ``percent`` similar."""
     both = F.arrow_udf(common_shingles, "bigint").asNondeterministic()("set_a", "set_b")
     size = (F.octet_length("set_a") + F.octet_length("set_b")) / 8
     return (
-        likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+        pairs.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         .select("a", "b", both.alias("common"), size.alias("size"))
         .where(100 * F.col("common") >= percent * (F.col("size") - F.col("common"))).select("a", "b"))
 
 
+def closest_between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each two components, the pair (a, b) with the highest estimate between them."""
+    sides = pairs.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
+    x, y = F.coalesce("group_a", "a"), F.coalesce("group_b", "b")
+    return (
+        sides.where(x != y).groupBy(F.least(x, y), F.greatest(x, y))
+        .agg(F.max(F.struct("estimate", "a", "b")).alias("best")).select("best.a", "best.b"))
+
+
+def low_bits(signature: pa.Array) -> pa.Array:
+    """The lowest bit of each minimum, as four 64-bit integers."""
+    rows = np.frombuffer(b"".join(signature.to_pylist()), np.uint8).reshape(len(signature), HASHES) & 1
+    packed = np.packbits(np.pad(rows, ((0, 0), (0, 256 - HASHES))), axis=1)
+    return pa.array(list(packed.view(np.int64)), pa.list_(pa.int64()))
+
+
+def left_apart(banded: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a bucket's nodes in different components that may be similar.
+
+    One side of each pair is outside the bucket's main component, so a bucket
+    that is all one component costs nothing. Sizes and signature bits are
+    compared within the join, which gives only pairs that may be links.
+    """
+    placed = banded.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("band").agg(
+        F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("n_parts")).where("n_parts > 1")
+    bits = nodes.select("node", "n_shingles", F.arrow_udf(low_bits, "array<bigint>")("signature").alias("bits"))
+    split = stored(
+        placed.join(main.select("band", F.col("main.component").alias("main")), "band").join(bits, "node"), "near-bands")
+    others = split.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles", "bits")))
+    differing = sum((F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other_bits")[k])) for k in range(4)), F.lit(0))
+    # Unequal minima still share their lowest bit half the time.
+    most = HASHES * (1 - percent / 100 + BIT_MARGIN) / 2
+    near = (
+        (F.col("component") != F.col("other_component")) & (differing <= most)
+        & (100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles")))
+    return (
+        split.where("component != main").join(others, "band").where(near)
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
+
+
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id and kept.
 
@@ -180,29 +226,31 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     # One node for each distinct set, named by its smallest doc_id.
     nodes = stored(
         sketches.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id")
-        .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("signature").alias("signature")),
-        "near-nodes")
+        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
+             F.first("signature").alias("signature")), "near-nodes")
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    banded = stored(banded.join(buckets.select("band", "pivot"), "band"), "near-bands")
-    # Texts of the nodes, found again by doc_id and shingle set.
+    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("draw"), "node")).getField("node") for k in range(PIVOTS)]
+    buckets = banded.groupBy("band").agg(F.array_distinct(F.array(*drawn)).alias("pivots"), F.count("*").alias("n"))
+    banded = stored(banded.join(buckets.where("n > 1").select("band", "pivots"), "band"), "near-bands")
+    pairs = banded.select(F.explode("pivots").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
+    pairs = stored(likely(pairs, nodes, percent), "near-pairs")
+
+    # Texts of the nodes in likely pairs, found again by doc_id.
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     named = docs.select(F.col("doc_id").alias("node"), "text")
-    first = stored(confirmed(
-        banded.select(F.col("pivot").alias("a"), F.col("node").alias("b")).where("a != b").distinct(),
-        nodes, named, width, percent), "near-links")
-    groups = connected_components(first)
 
-    # What the comparison with the smallest node left apart, bucket by bucket.
-    placed = banded.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("band").agg(
-        F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("n_parts")).where("n_parts > 1")
-    split = stored(placed.join(main.select("band", F.col("main.component").alias("main")), "band"), "near-bands")
-    others = split.select("band", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    apart = (
-        split.where("component != main").join(others, "band").where("component != other_component")
-        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    second = confirmed(apart, nodes, named, width, percent)
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        return stored(named.join(wanted, "node").select("node", shingle_set(F.col("text"), width).alias("shingles")), "near-sets")
+
+    sets = sets_of(needed)
+    closest = pairs.groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
+    first = stored(confirmed(closest, sets, percent), "near-links")
+    first = stored(first.unionByName(confirmed(
+        closest_between(pairs, connected_components(first)), sets, percent)), "near-links")
+    groups = stored(connected_components(first), "near-groups")
+    apart = stored(likely(left_apart(banded.select("band", "node"), nodes, groups, percent), nodes, percent), "near-pairs")
+    more = apart.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(needed, "node", "left_anti")
+    second = confirmed(apart, sets.unionByName(sets_of(more)), percent)
     groups = connected_components(first.unionByName(second))
 
     named_sets = nodes.join(groups, "node", "left").select(

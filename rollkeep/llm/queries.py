@@ -17,6 +17,7 @@ from rollkeep.llm import (
     contamination,
     host_quality,
     language_id,
+    language_model,
     line_dedup,
     main_text,
     near_dedup,
@@ -80,3 +81,12 @@ def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     return near_dedup.group_near_duplicates(read_table(spark, tables_dir, "documents"), width=2, percent=80)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log probability under a model of nine tenths of the documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = language_model.train(docs.where(~language_model.held_out()))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", language_model.held_out().alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
