@@ -21,6 +21,7 @@ from rollkeep.llm import (
     line_dedup,
     main_text,
     near_dedup,
+    repeated_text,
     token_counts,
 )
 from rollkeep.sources.tables import read_table
@@ -90,3 +91,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score_texts(docs, model).select(
         "doc_id", language_model.held_out().alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def repeated_text_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses when strings of 200 bytes that occur again are removed."""
+    cut = repeated_text.remove_repeated_text(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
