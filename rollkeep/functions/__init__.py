@@ -3,9 +3,7 @@
 from rollkeep.functions.measures import (
     DEFAULT_LG_K,
     amount_total,
-    as_float32,
     lines_count,
-    null_safe_add,
     orders_estimate,
     orders_exact,
 )
@@ -13,9 +11,7 @@ from rollkeep.functions.measures import (
 __all__ = [
     "DEFAULT_LG_K",
     "amount_total",
-    "as_float32",
     "lines_count",
-    "null_safe_add",
     "orders_estimate",
     "orders_exact",
 ]

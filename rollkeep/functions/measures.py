@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Size of the order-count sketch: 2**10 HyperLogLog buckets, about 3% relative
+# Size of the order-count sketch: 2**11 HyperLogLog buckets, about 2% relative
 # standard error. Small sets are kept as exact lists of hashes until they outgrow
 # the buckets, so small counts are estimated almost exactly.
-DEFAULT_LG_K = 10
+DEFAULT_LG_K = 11
 
 
 def orders_exact(order_col: str = "order_id") -> Column:
@@ -42,13 +42,3 @@ def lines_count(item_col: str = "item_id") -> Column:
 def amount_total(subtotal_col: str = "subtotal") -> Column:
     """Exact decimal sum of non-null subtotals, cast to double last."""
     return F.sum(F.col(subtotal_col)).cast("double")
-
-
-def null_safe_add(left: Column, right: Column) -> Column:
-    """``left + right`` with NULL taken as 0, NULL only when both are NULL."""
-    return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(left + right)
-
-
-def as_float32(value: Column) -> Column:
-    """Round a number to the nearest 32-bit float, returned as double."""
-    return value.cast("double").cast("float").cast("double")

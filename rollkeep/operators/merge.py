@@ -38,12 +38,8 @@ def merge_replace(
     """
     t = _aligned(target, key, measures, _TYPES).withColumn("__from_source", F.lit(0))
     s = _aligned(source, key, measures, _TYPES).withColumn("__from_source", F.lit(1))
-    picked = (
-        t.unionByName(s)
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*measures), F.col("__from_source")).alias("__row"))
-    )
-    return picked.select(key, *[F.col(f"__row.{m}").alias(m) for m in measures])
+    # One max_by a measure keeps the aggregation hashed; a struct of them would need a sort.
+    return t.unionByName(s).groupBy(key).agg(*[F.max_by(m, "__from_source").alias(m) for m in measures])
 
 
 def merge_accumulate(

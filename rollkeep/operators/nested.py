@@ -73,6 +73,7 @@ def flatten_items(
     header: Sequence[str] = LINE_HEADER,
     fields: Sequence[str] | None = None,
     position: str | None = None,
+    from_text: bool = False,
 ) -> DataFrame:
     """Line rows: the header columns plus the item fields, renamed.
 
@@ -84,14 +85,19 @@ def flatten_items(
     subset, the per-field arrays are zipped and exploded instead of the
     whole item array, so a columnar scan reads only those nested fields.
     ``position`` names an extra column with the item's 0-based place in its
-    order's array.
+    order's array. ``from_text`` says that the orders are parsed from text in
+    the same query: exploding a bare column makes the optimizer add a filter on
+    it below the parse, which then parses every line once more.
     """
+    items = F.col(items_col)
+    if from_text:
+        items = F.coalesce(items, F.array())
     wanted = [(old, new) for old, new in ITEM_RENAMES if fields is None or new in fields]
     if position is not None and (fields is None or len(wanted) == len(ITEM_RENAMES)):
-        exploded = orders.select(*header, F.posexplode(F.col(items_col)).alias(position, "__item"))
+        exploded = orders.select(*header, F.posexplode(items).alias(position, "__item"))
         return exploded.select(*header, *[F.col(f"__item.{old}").alias(new) for old, new in wanted], position)
     if fields is None or len(wanted) == len(ITEM_RENAMES):
-        exploded = orders.select(*header, F.explode(F.col(items_col)).alias("__item"))
+        exploded = orders.select(*header, F.explode(items).alias("__item"))
         return exploded.select(*header, *[F.col(f"__item.{old}").alias(new) for old, new in wanted])
     zipped = F.arrays_zip(*[F.col(f"{items_col}.{old}").alias(new) for old, new in wanted])
     exploded = orders.select(*header, F.explode(zipped).alias("__item"))

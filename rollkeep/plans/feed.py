@@ -37,7 +37,7 @@ def parsed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nested.flatten_items(parsed_feed(spark, tables_dir))
+    return nested.flatten_items(parsed_feed(spark, tables_dir), from_text=True)
 
 
 def write_orders_table(orders: DataFrame, path: str) -> DataFrame:
@@ -91,20 +91,19 @@ def order_scan_key_alias(spark: SparkSession, tables_dir: str, root: str | None
 def order_scan_corrupt_capture(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Split the feed into clean orders and quarantined bad lines.
 
-    Clean lines go to the orders table ``<root>/orders``; malformed lines
-    and lines with a field of the wrong JSON type go, with their raw text
-    and the reason, to a quarantine table, which is returned. The feed is
-    parsed once; both tables come from one classified write.
+    One write puts every line under ``<root>/lines``, in a folder for each
+    ``reason``. Clean orders have the reason ``clean`` and no raw text;
+    malformed lines and lines with a field of the wrong JSON type keep their
+    raw text and are returned.
     """
     lines = feed_lines(spark, tables_dir)
     classified = json_lines.classify_lines(lines, keep=("file_name", "line_no", "landed_at"))
     root = root or new_work_dir(spark, "scan")
-    classified.write.partitionBy("reason").parquet(f"{root}/classified")
-    stored = spark.read.parquet(f"{root}/classified")
-    clean = stored.where(F.col("reason").isNull()).drop("raw", "reason", "landed_at")
-    clean.write.parquet(f"{root}/orders")
-    quarantine = stored.where(F.col("reason").isNotNull()).select("file_name", "line_no", "landed_at", "raw", "reason")
-    return quarantine
+    classified.withColumns({
+        "raw": F.when(F.col("reason").isNotNull(), F.col("raw")), "reason": F.coalesce("reason", F.lit("clean")),
+    }).write.partitionBy("reason").parquet(f"{root}/lines")
+    return spark.read.schema(classified.schema).parquet(f"{root}/lines").where("reason != 'clean'").select(
+        "file_name", "line_no", "landed_at", "raw", "reason")
 
 
 def feed_customer_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +114,7 @@ def feed_customer_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_rollup_with_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer rollup over the feed with legacy-key files recovered."""
     parsed = json_lines.parse_order_lines(feed_lines(spark, tables_dir), legacy_alias=True)
-    return rollups.customer_rollup(nested.flatten_items(parsed))
+    return rollups.customer_rollup(nested.flatten_items(parsed, from_text=True))
 
 
 def archive_and_feed_rollup(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -189,7 +188,7 @@ def feed_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_line_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line rows of the feed with the name of the file each came from."""
     parsed = json_lines.parse_order_lines(feed_lines(spark, tables_dir), keep=("file_name", "line_no"))
-    return nested.flatten_items(parsed, header=("file_name",) + nested.LINE_HEADER)
+    return nested.flatten_items(parsed, header=("file_name",) + nested.LINE_HEADER, from_text=True)
 
 
 def batch_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,6 +43,6 @@ def sql_over_views(sql: str, views: Mapping[str, DataFrame], spark: SparkSession
 def sql_view_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer rollup in SQL over views of archived and landed line rows."""
     docs = rollup_lines(spark, tables_dir)
-    feed = nested.flatten_items(parsed_feed(spark, tables_dir)).select(*docs.columns)
+    feed = nested.flatten_items(parsed_feed(spark, tables_dir), from_text=True).select(*docs.columns)
     sql_over_views("SELECT * FROM doc_lines UNION ALL SELECT * FROM feed_lines", {"doc_lines": docs, "feed_lines": feed}).createOrReplaceTempView("order_lines")
     return spark.sql(CUSTOMER_ROLLUP_SQL)

@@ -178,8 +178,7 @@ class BatchTable:
             history = fold_rows.unionByName(history)
         values = [f.name for f in self.layout.fields if f.name not in keys]
         if kind == UPSERTED:
-            picked = history.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
-            return picked.select(*keys, *[F.col(f"__row.{v}").alias(v) for v in values])
+            return history.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
         if kind == ACCUMULATED:
             return history.groupBy(*keys).agg(*[F.sum(v).cast(self.layout[v].dataType).alias(v) for v in values])
         raise ValueError(f"unknown kind {kind!r}")

@@ -32,6 +32,9 @@ REASON_TYPE_MISMATCH = "type_mismatch"
 
 PROVENANCE = ("file_name", "line_no")
 
+# A file stream skips files much older than the newest one it has seen; late files must count too.
+ANY_AGE = "36500d"
+
 
 def read_json_orders(
     spark: SparkSession,
@@ -49,6 +52,8 @@ def read_json_orders(
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.schema(layout).option("mode", "PERMISSIVE")
+    if streaming:
+        reader = reader.option("maxFileAge", ANY_AGE)
     if streaming and files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.json(path)
@@ -59,11 +64,36 @@ def is_blank(line: Column) -> Column:
     return F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
 
 
-def _parse(line: Column, layout: T.StructType, with_corrupt: bool = False) -> Column:
-    if with_corrupt:
-        layout = T.StructType(list(layout.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-        return F.from_json(line, layout, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    return F.from_json(line, layout, {"mode": "PERMISSIVE"})
+# JSON readers turn a number into text and quoted digits into money. The layout
+# takes neither, so such a key is renamed in the text and its field stays NULL.
+_WRONG_TYPE = (
+    r'"(?:customer_fname|customer_lname|city|state)"(?=\s*:\s*(?!null\b)[^"\s])'
+    r'|"(?:order_item_product_price|order_item_subtotal)"(?=\s*:\s*")'
+)
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+           "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _typed(line: Column) -> Column:
+    return F.regexp_replace(line, F.lit(_WRONG_TYPE), F.lit('"-"'))
+
+
+def _parse(line: Column, layout: T.StructType) -> Column:
+    """Parse a line inside a frame that only one whole JSON object fits.
+
+    A reader stops at the end of the first object and keeps what it read
+    before an error. In the frame, text after the object or a cut-off object
+    breaks the array or hides the mark behind it.
+    """
+    frame = T.StructType([
+        T.StructField("o", T.ArrayType(layout)), T.StructField("end", T.BooleanType()),
+        T.StructField(CORRUPT_COLUMN, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"o":['), line, F.lit('],"end":true}')), frame, _STRICT)
+
+
+def _order(parsed: str) -> Column:
+    """The parsed order, or NULL if the line is not one JSON object."""
+    return F.when(F.col(f"{parsed}.end") & (F.size(f"{parsed}.o") == 1), F.get(f"{parsed}.o", 0))
 
 
 def parse_order_lines(
@@ -89,11 +119,8 @@ def parse_order_lines(
         parse_layout = T.StructType(list(layout.fields) + [T.StructField(LEGACY_ITEMS_KEY, ITEMS_TYPE)])
     line = F.col(line_col)
     parsed = lines.where(~is_blank(line)).select(
-        *keep, line.alias("__line"), _parse(line, parse_layout, with_corrupt=True).alias("__o")
-    )
-    # The JSON parser keeps fields read before a syntax error; a line that
-    # is not one JSON object must give NULL everywhere instead.
-    parsed = parsed.select(*keep, "__line", F.when(~_malformed("__o", "__line"), F.col("__o")).alias("__o"))
+        *keep, line.alias("__line"), _parse(_typed(line), parse_layout).alias("__p")
+    ).select(*keep, "__line", _order("__p").alias("__o"))
     fields = [F.col(f"__o.{f.name}").alias(f.name) for f in layout.fields]
     if legacy_alias:
         fields = [
@@ -105,16 +132,6 @@ def parse_order_lines(
     return parsed.select(*keep, *fields)
 
 
-def _malformed(parsed: str, line: str) -> Column:
-    """True when the line is not one JSON object.
-
-    Only lines the parser flagged as corrupt are checked again, so the
-    second scan of the text touches few lines; a flagged line that still
-    yields its key list is a well-formed object with a mistyped field.
-    """
-    return F.col(f"{parsed}.{CORRUPT_COLUMN}").isNotNull() & F.json_object_keys(F.col(line)).isNull()
-
-
 def _legacy_used(line: Column) -> Column:
     primary = F.col("__o.line_items")
     legacy = F.col(f"__o.{LEGACY_ITEMS_KEY}")
@@ -148,20 +165,13 @@ def classify_lines(
     One parse serves both the values and the label.
     """
     line = F.col(line_col)
-    parsed = lines.where(~is_blank(line)).select(*keep, line.alias("raw"), _parse(line, layout, True).alias("__o"))
-    corrupt = F.col(f"__o.{CORRUPT_COLUMN}").isNotNull()
-    malformed = _malformed("__o", "raw")
-    reason = (
-        F.when(~corrupt, F.lit(None).cast("string"))
-        .when(malformed, F.lit(REASON_MALFORMED))
-        .otherwise(F.lit(REASON_TYPE_MISMATCH))
-    )
-    return parsed.select(
-        *keep,
-        *[F.when(~malformed, F.col(f"__o.{f.name}")).alias(f.name) for f in layout.fields],
-        "raw",
-        reason.alias("reason"),
-    )
+    parsed = (
+        lines.where(~is_blank(line)).select(*keep, line.alias("raw"), _typed(line).alias("__typed"))
+        .select(*keep, "raw", "__typed", _parse(F.col("__typed"), layout).alias("__p"))
+        .select(*keep, "raw", _order("__p").alias("__o"),
+                (F.col(f"__p.{CORRUPT_COLUMN}").isNotNull() | (F.col("__typed") != F.col("raw"))).alias("__mistyped")))
+    reason = F.when(F.col("__o").isNull(), REASON_MALFORMED).when(F.col("__mistyped"), REASON_TYPE_MISMATCH)
+    return parsed.select(*keep, *[F.col(f"__o.{f.name}").alias(f.name) for f in layout.fields], "raw", reason.alias("reason"))
 
 
 # Just enough of the layout to count a line's items.
@@ -180,9 +190,9 @@ def with_line_shape(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     shaped = lines.withColumn("blank", is_blank(line)).withColumn(
-        "__shape", F.when(~F.col("blank"), _parse(line, _ITEM_COUNT_LAYOUT, with_corrupt=True))
-    )
-    malformed = F.coalesce(_malformed("__shape", line_col), F.lit(False))
+        "__parsed", F.when(~F.col("blank"), _parse(line, _ITEM_COUNT_LAYOUT))
+    ).withColumn("__shape", _order("__parsed"))
+    malformed = ~F.col("blank") & F.col("__shape").isNull()
     items = F.col("__shape.line_items")
     n_items = F.when(~F.col("blank") & ~F.col("malformed") & items.isNotNull(), F.size(items)).otherwise(F.lit(0))
-    return shaped.withColumn("malformed", malformed).withColumn("n_items", n_items.cast("bigint")).drop("__shape")
+    return shaped.withColumn("malformed", malformed).withColumn("n_items", n_items.cast("bigint")).drop("__parsed", "__shape")

@@ -26,7 +26,7 @@ PROVENANCE = ("file_name", "line_no")
 
 def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Stream the raw lines of files as they land in ``landing_dir``."""
-    reader = spark.readStream.schema(FEED_LAYOUT)
+    reader = spark.readStream.schema(FEED_LAYOUT).option("maxFileAge", json_lines.ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)
@@ -53,5 +53,6 @@ def line_rows(lines: DataFrame, legacy_alias: bool = False) -> DataFrame:
     every order can stand for the order where only orders matter.
     """
     return nested.flatten_items(
-        parsed_orders(lines, legacy_alias), header=PROVENANCE + nested.LINE_HEADER, position=LINE_POSITION
+        parsed_orders(lines, legacy_alias), header=PROVENANCE + nested.LINE_HEADER, position=LINE_POSITION,
+        from_text=True,
     )

@@ -129,6 +129,14 @@ EDGE_LINES = [
     '{"order_id":11,"customer_id":null,"line_items":[{"order_item_id":null,"order_item_subtotal":null},'
     '{"order_item_id":"16","order_item_subtotal":2}]}',
     '[1,2,3]',
+    '{"order_id":13,"city":123,"state":true,"customer_fname":{"a":1},"customer_lname":["x"]}',
+    '{"order_id":14,"line_items":[{"order_item_id":1,"order_item_subtotal":"1.50"},{"order_item_product_price": "2"}]}',
+    '{"order_id":15} trailing',
+    '{"order_id":16}{"order_id":17}',
+    '{"order_id":18},{"order_id":19}',
+    '{"order_id":20}, "x":1',
+    "{'order_id':21}",
+    'null',
     '{"order_id": 12 , "customer_id" :10, "customer_lname": "  Ma\\u0301ria  "}',
 ]
 
@@ -176,8 +184,8 @@ def test_malformed_lines_are_all_null(spark):
 def test_line_shape_counts(spark):
     shaped = json_lines.with_line_shape(_lines_df(spark, EDGE_LINES)).orderBy("line_no").collect()
     assert [r.blank for r in shaped][6:8] == [True, True]
-    assert [r.line_no for r in shaped if r.malformed] == [5, 6, 14]
-    assert {r.line_no: r.n_items for r in shaped if r.n_items} == {1: 1, 13: 2}
+    assert [r.line_no for r in shaped if r.malformed] == [5, 6, 14, 17, 18, 19, 20, 21, 22]
+    assert {r.line_no: r.n_items for r in shaped if r.n_items} == {1: 1, 13: 2, 16: 2}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -210,10 +218,10 @@ def test_read_json_orders_binds_by_name(spark, scratch):
 # some lines are cut short or left blank.
 _values = {
     "long": st.one_of(st.integers(-10**12, 10**12), st.none(), st.text(max_size=3), st.floats(allow_nan=False, allow_infinity=False)),
-    "text": st.one_of(st.text(max_size=6), st.none()),
+    "text": st.one_of(st.text(max_size=6), st.none(), st.integers(0, 99), st.booleans(), st.lists(st.integers(), max_size=2)),
     "money": st.one_of(
         st.decimals(min_value=-10**6, max_value=10**6, places=2, allow_nan=False, allow_infinity=False),
-        st.integers(-1000, 1000), st.none()),
+        st.integers(-1000, 1000), st.none(), st.sampled_from(["1.50", "7"])),
 }
 _item_st = st.fixed_dictionaries(
     {}, optional={k: _values["long"] for k in ITEM_LONGS} | {k: _values["money"] for k in ITEM_MONEY})
@@ -262,7 +270,7 @@ def test_quarantine_keeps_bad_lines_apart_and_clean_rows_go_on(spark, scratch):
 
     tables = data_dir("odd")
     quarantine = feed.order_scan_corrupt_capture(spark, tables, f"{scratch}/scan")
-    clean = spark.read.parquet(f"{scratch}/scan/orders")
+    clean = spark.read.parquet(f"{scratch}/scan/lines").where("reason = 'clean'")
     parsed = feed.parsed_feed(spark, tables)
     bad_keys = {(r.file_name, r.line_no) for r in quarantine.collect()}
     want = sorted(map(str, (r for r in parsed.collect() if (r.file_name, r.line_no) not in bad_keys)))
@@ -280,3 +288,10 @@ def test_preview_of_the_documents_is_ten_whole_rows(spark):
     source = collections.Counter(map(str, order_docs.order_docs(spark, tables).collect()))
     assert sum(rows.values()) == 10
     assert all(source[r] >= n for r, n in rows.items())
+
+
+def test_feed_rollup_parses_each_line_once(spark):
+    from rollkeep.plans import feed
+
+    plan = feed.feed_customer_rollup(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
