@@ -24,7 +24,7 @@ from rollkeep.llm.batches import struct_array, text_slices
 from rollkeep.llm.stored import stored
 
 WINDOW = 200
-ANCHOR = 40
+ANCHOR = 100
 _NO_ID = -(1 << 63)
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
