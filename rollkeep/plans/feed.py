@@ -244,8 +244,9 @@ def cross_batch_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     Such ids are counted once per file by per-batch accumulation.
     """
     feed = feed_lines(spark, tables_dir)
-    parsed = json_lines.parse_order_lines(feed, keep=("file_name",)).where(F.col("order_id").isNotNull())
-    per_file = parsed.groupBy("order_id", "file_name").agg(F.count(F.lit(1)).alias("n"))
+    parsed = json_lines.parse_order_lines(feed, keep=("file_name",))
+    # Counting the ids drops NULL ones after the grouping; a filter on the parsed id would parse every line again.
+    per_file = parsed.groupBy("order_id", "file_name").agg(F.count("order_id").alias("n")).where("n > 0")
     return (
         per_file.join(files_ids(feed), "file_name")
         .groupBy("order_id")
@@ -271,8 +272,9 @@ def feed_quarantine_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     mistyped field, counted per file with the file's batch id.
     """
     feed = feed_lines(spark, tables_dir)
-    bad = json_lines.classify_lines(feed, keep=("file_name",)).where(F.col("reason").isNotNull())
-    counts = bad.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("bad_lines"))
+    # Good lines drop out by their count after the grouping, so that no filter parses the lines again.
+    counts = json_lines.classify_lines(feed, keep=("file_name",)).groupBy("file_name", "reason").agg(
+        F.count("reason").alias("bad_lines")).where("bad_lines > 0")
     return counts.join(files_ids(feed), "file_name").select("batch_id", "file_name", "reason", "bad_lines")
 
 
