@@ -45,39 +45,51 @@ class BytePairCodec:
         letters = byte_letters()
         vocab = {bytes(letters[c] for c in piece): i for piece, i in spec["model"]["vocab"].items()}
         self.byte_ids = [vocab[bytes([b])] for b in range(256)]
-        self.merges = {}
+        # Rank by pair of ids, packed into one number, and the merged id by rank.
+        self.ranks, self.merged = {}, []
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = (bytes(letters[c] for c in s) for s in (pair.split(" ") if isinstance(pair, str) else pair))
-            self.merges[vocab[left], vocab[right]] = (rank, vocab[left + right])
+            self.ranks[vocab[left] << 32 | vocab[right]] = rank
+            self.merged.append(vocab[left + right])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = regex.compile(
             "(" + "|".join(regex.escape(s) for s in sorted(self.special, key=len, reverse=True)) + ")")
         self.strings = [b""] * (1 + max([*vocab.values(), *self.special.values()]))
         for piece, i in [*vocab.items(), *((s.encode(), i) for s, i in self.special.items())]:
             self.strings[i] = piece
+        # Ids of pre-tokens met lately, and of those met before them. Common ones move
+        # on to the newer table, so a full table never costs them a second encoding.
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def merge(self, pre_token: bytes) -> list[int]:
         """Ids of one pre-token."""
         ids = [self.byte_ids[b] for b in pre_token]
-        end = len(ids)
+        end, ranks, merged = len(ids), self.ranks, self.merged
         before, after = list(range(-1, end - 1)), list(range(1, end + 1))
-        merges = self.merges
-        queue = [(*merges[p], i, p) for i, p in enumerate(zip(ids, ids[1:])) if p in merges]
+        # The present rank of the pair that starts at each symbol, or -1.
+        rank_at = [ranks.get(a << 32 | b, -1) for a, b in zip(ids, ids[1:])] + [-1]
+        queue = [rank << 32 | i for i, rank in enumerate(rank_at) if rank >= 0]
         heapq.heapify(queue)
         while queue:
-            _, merged, left, pair = heapq.heappop(queue)
-            right = after[left]
-            if right == end or (ids[left], ids[right]) != pair:
+            entry = heapq.heappop(queue)
+            left, rank = entry & 0xFFFFFFFF, entry >> 32
+            if rank_at[left] != rank:
                 continue  # stale: one side has merged since
-            ids[left], ids[right] = merged, -1
+            right = after[left]
+            symbol = ids[left] = merged[rank]
+            ids[right] = rank_at[right] = rank_at[left] = -1
             after[left] = following = after[right]
             if following < end:
                 before[following] = left
-                if (p := (merged, ids[following])) in merges:
-                    heapq.heappush(queue, (*merges[p], left, p))
-            if (previous := before[left]) >= 0 and (p := (ids[previous], merged)) in merges:
-                heapq.heappush(queue, (*merges[p], previous, p))
+                rank_at[left] = new = ranks.get(symbol << 32 | ids[following], -1)
+                if new >= 0:
+                    heapq.heappush(queue, new << 32 | left)
+            previous = before[left]
+            if previous >= 0:
+                rank_at[previous] = new = ranks.get(ids[previous] << 32 | symbol, -1)
+                if new >= 0:
+                    heapq.heappush(queue, new << 32 | previous)
         return [i for i in ids if i >= 0]
 
     def encode(self, text: str) -> bytes:
@@ -93,12 +105,12 @@ class BytePairCodec:
             for pre_token in PRE_TOKEN.findall(part):
                 ids = known.get(pre_token)
                 if ids is None:
-                    ids = b"".join(i.to_bytes(4, "little") for i in self.merge(pre_token.encode()))
+                    ids = self.earlier.get(pre_token) or array("I", self.merge(pre_token.encode())).tobytes()
                     if len(pre_token) <= 64:
                         known[pre_token] = ids
                 parts.append(ids)
         if len(known) > KNOWN_PRE_TOKENS:
-            known.clear()
+            self.known, self.earlier = {}, known
         return b"".join(parts)
 
     def decode(self, ids: bytes) -> str:
