@@ -53,7 +53,7 @@ class Weights:
         return max(-3.0, min((self.words[m] for m in marks if m in self.words), default=1.0))
 
     def tag(self, name: str) -> float:
-        return -0.05 + max(-2.0, min(0.0, self.tags.get(name, 0.0)))
+        return -0.05 + max(-0.3, min(0.0, self.tags.get(name, 0.0)))
 
 
 def element_marks(name: str, attributes: str) -> frozenset[str]:
