@@ -76,10 +76,11 @@ def estimate_check(lines: DataFrame, keys: Sequence[str] = ("customer_id",), lg_
     """Exact and estimated order counts side by side, with a bound check.
 
     ``within_bound`` holds when ``|estimate - exact| <= max(4, 0.15 * exact)``.
-    Both counts come from the same grouped pass.
+    Repeated orders are dropped first, so one sketch is built per key and
+    not one per order.
     """
-    out = lines.groupBy(*keys).agg(
-        orders_exact().alias("orders_exact"),
+    out = lines.select(*keys, "order_id").distinct().groupBy(*keys).agg(
+        F.count("order_id").alias("orders_exact"),
         orders_estimate(lg_k=lg_k).alias("orders_est"),
     )
     bound = F.greatest(F.lit(4.0), F.col("orders_exact") * F.lit(0.15))

@@ -284,13 +284,21 @@ def feed_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     Producers name files in sequence, so such a file landed out of order; a
     stream that takes files as they land sees it after its successors.
     ``late_by_seconds`` is the time from the first landing of any
-    later-named file to this file's own landing. One ordered pass over the
-    files (one row each) finds, for every file, the earliest landing among
-    the files named after it.
+    later-named file to this file's own landing. Files are split into ranges
+    of names: the earliest later landing comes from the file's own range or
+    from the ranges after it, which have one row each.
     """
-    files = file_batches(feed_lines(spark, tables_dir))
-    after = Window.orderBy("file_name").rowsBetween(1, Window.unboundedFollowing)
-    first_after = files.withColumn("__first_after", F.min("landed_at").over(after))
+    # Stored, so that every file keeps its range if a task runs again.
+    ranges = f"{new_work_dir(spark, 'file-ranges')}/files"
+    (file_batches(feed_lines(spark, tables_dir)).repartitionByRange("file_name")
+        .withColumn("__range", F.spark_partition_id()).write.parquet(ranges))
+    files = spark.read.parquet(ranges)
+    in_range = Window.partitionBy("__range").orderBy("file_name").rowsBetween(1, Window.unboundedFollowing)
+    later_ranges = Window.orderBy("__range").rowsBetween(1, Window.unboundedFollowing)
+    beyond = files.groupBy("__range").agg(F.min("landed_at").alias("__first")).select(
+        "__range", F.min("__first").over(later_ranges).alias("__beyond"))
+    first_after = files.withColumn("__within", F.min("landed_at").over(in_range)).join(beyond, "__range").withColumn(
+        "__first_after", F.least("__within", "__beyond"))
     late_by = F.col("landed_at").cast("long") - F.col("__first_after").cast("long")
     return (
         first_after.where(F.col("__first_after") < F.col("landed_at"))

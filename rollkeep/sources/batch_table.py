@@ -2,15 +2,17 @@
 
 Parquet has no transactions and no ``MERGE``, and a micro-batch may run
 again under the same id after a failure. Keying every write by its batch
-id makes that safe. Batch ``N`` writes its rows to
-``<root>/batch_id=N/attempt=A`` under a new attempt token ``A``, and the
-batch counts once it is committed: for a table fed by a stream, when the
-stream's checkpoint has committed batch ``N`` (``commit_log``); otherwise
-when a commit record for ``(N, A)`` has been written after the rows.
-Readers take, for every committed batch, its newest attempt, so a rerun
-of a batch supersedes the earlier attempt without deleting anything, and
-a write that died halfway is never read. Batch ``-1`` holds the starting
-contents.
+id makes that safe:
+
+    <root>/after=F/batch_id=N/attempt=A   the rows of batch N
+    <root>/after=F/fold=KIND/attempt=A    all batches up to F, folded
+
+An attempt counts once Spark has marked it complete, and for a table fed by
+a stream only once the stream's checkpoint has committed the batch
+(``commit_log``). Of several complete attempts readers take the one with
+the highest number. Attempts are numbered from what is stored, not by a
+clock, so a rerun always supersedes what came before it. Nothing is ever
+deleted. Batch ``-1`` holds the starting contents.
 
 The current table is derived from the folders at read time:
 
@@ -21,202 +23,208 @@ The current table is derived from the folders at read time:
 * :meth:`BatchTable.accumulated` - per key, the sum over all batches, for
   tables that receive per-batch deltas.
 
-Each batch writes only its own rows, so a batch costs what its input
-costs, however large the table has grown; reads fold the batches in one
-grouped pass. :meth:`BatchTable.compact` stores such a fold, so later
-reads start from it and read only newer batches.
+:meth:`BatchTable.compact` stores such a read as a fold and starts a new
+``after=F`` folder. Later batches go there, and readers open only the newest
+such folder, so what they list and read stays as small as the batches since
+the last fold, however long the table has been kept. One job at a time may
+write to a table.
 """
 
 from __future__ import annotations
 
 import re
-import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 SEED_BATCH = -1
+# Stands for the end of the last fold while there is none.
+UNFOLDED = SEED_BATCH - 1
 
 # The three ways to read the table, which are also the kinds of fold.
 LATEST, UPSERTED, ACCUMULATED = "latest", "upserted", "accumulated"
 
-_COMMIT = re.compile(r"/(?:batch_id|through)=(-?\d+)/attempt=([0-9a-f-]+)/")
+# Spark leaves this file in a folder once all of its rows are written.
+COMPLETE = "_SUCCESS"
 
 
-def _new_attempt() -> str:
-    """A token that sorts after every token made before it."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def paths_like(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that fit a pattern with ``*``, in any store that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    store = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [found.getPath().toString() for found in store.globStatus(path) or ()]
 
 
-class BatchTable:
-    """A table at ``root`` whose rows are written per batch id."""
+def committed_batches(spark: SparkSession, commit_log: str) -> list[int]:
+    """Ids of the batches whose commits a stream's checkpoint still keeps."""
+    names = (path.rsplit("/", 1)[1] for path in paths_like(spark, f"{commit_log}/*"))
+    return [int(name) for name in names if name.isdigit()]
+
+
+def _level(path: str, name: str) -> str:
+    return re.findall(f"/{name}=([^/]+)", path)[-1]
+
+
+def _attempt(path: str) -> int:
+    return int(_level(path, "attempt").split("-")[0])
 
-    def __init__(self, spark: SparkSession, root: str, layout: T.StructType, commit_log: str | None = None):
+
+class BatchTable:
+    """A table at ``root`` whose rows are written per batch id.
+
+    ``stored_layout`` keeps columns in another type than readers get, such as
+    exact decimals for money that is added up over batches and read as double.
+    ``stream`` is the streaming query that feeds the table, if one does.
+    """
+
+    stream: StreamingQuery | None = None
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        layout: T.StructType,
+        commit_log: str | None = None,
+        stored_layout: T.StructType | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
+        self.stored_layout = stored_layout or layout
         self.commit_log = commit_log.rstrip("/") if commit_log else None
-        self._read_layout = T.StructType(
-            list(layout.fields)
-            + [T.StructField("batch_id", T.LongType(), True), T.StructField("attempt", T.StringType(), True)]
-        )
 
     # ------------------------------------------------------------ writing
 
     def create(self, seed: DataFrame | None = None) -> BatchTable:
         """Create the table with ``seed`` rows (or empty) unless it exists."""
-        if SEED_BATCH not in self._committed(self._commits()):
-            rows = seed if seed is not None else self.spark.createDataFrame([], self.layout)
-            self._put(self.root, "batch_id", SEED_BATCH, self._aligned(rows))
+        if not self.written_batch_ids():
+            self.write(seed if seed is not None else self.spark.createDataFrame([], self.layout), SEED_BATCH)
         return self
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Write the rows of ``batch_id``; a later write of the same id supersedes this one.
 
-        With a ``commit_log`` the stream's own commit of the batch makes it
-        count, so no commit record is written.
+        A batch that a fold already covers stays as it was folded.
         """
-        self._put(self.root, "batch_id", batch_id, self._aligned(rows), record=self.commit_log is None)
+        through, _ = self._newest_fold()
+        self._put(f"{self.root}/after={through}/batch_id={batch_id}", _as(rows, self.stored_layout))
 
     def compact(self, kind: str, key: str | Sequence[str] | None = None) -> int | None:
-        """Store the current ``kind`` read as a fold through the last batch.
+        """Fold all batches so far into one stored ``kind`` read; returns the last batch id it covers.
 
-        Later reads of that kind start from the fold and read only newer
-        batches. Folding again after a rerun of the same batch gives the
-        same fold. Returns the batch id the fold runs through.
+        From then on the table is read as that kind only. Folding again
+        without new batches changes nothing.
         """
         last = self.last_batch()
-        if last is None:
-            return None
-        rows = self._read(kind, _keys(key) if key is not None else None, before=last)
-        self._put(self._folds(kind), "through", last, rows)
+        if last is not None and last > self._newest_fold()[0]:
+            self._put(f"{self.root}/after={last}/fold={kind}", self._read(kind, key))
         return last
 
-    def _put(self, base: str, level: str, batch_id: int, rows: DataFrame, record: bool = True) -> None:
-        attempt = _new_attempt()
-        rows.write.mode("errorifexists").parquet(f"{base}/{level}={batch_id}/attempt={attempt}")
-        if record:
-            # The commit record is written only once the rows are complete;
-            # readers trust nothing else.
-            self.spark.range(1).select(F.lit(batch_id).alias("batch")).write.mode("errorifexists").parquet(
-                f"{base}/_commits/{level}={batch_id}/attempt={attempt}"
-            )
+    def _put(self, folder: str, rows: DataFrame) -> None:
+        number = 1 + max(map(_attempt, paths_like(self.spark, f"{folder}/attempt=*")), default=0)
+        writer = rows.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{folder}/attempt={number}-{uuid.uuid4().hex[:8]}")
 
     # ------------------------------------------------------------ reading
 
     def history(self) -> DataFrame:
-        """Every committed batch row with the batch id that wrote it."""
-        return self._rows_of(self._batches())
+        """Every committed batch row since the last fold, with the batch id that wrote it."""
+        through, _ = self._newest_fold()
+        return _as(self._rows_of(self._batches(through)), self.layout, "batch_id")
 
     def batch_ids(self) -> list[int]:
-        """Ids of the batches committed so far, empty ones included.
-
-        Read from file listings, so no data is scanned.
-        """
-        return sorted(self._batches())
+        """Ids of the batches committed since the last fold, empty ones included."""
+        return sorted(self._batches(self._newest_fold()[0]))
 
     def written_batch_ids(self) -> list[int]:
-        """Ids of every batch with rows written, committed or not."""
-        return sorted(self._committed(self._data_files()))
-
-    def _data_files(self) -> list[str]:
-        return self.spark.read.schema(self._read_layout).parquet(self.root).inputFiles()
-
-    def _batches(self) -> dict[int, str]:
-        """Committed batch id -> the attempt to read."""
-        chosen = self._committed(self._commits())
-        if self.commit_log is not None:
-            # A stream commits its batches strictly in order and keeps only
-            # its most recent commit files, so every batch up to the newest
-            # commit counts as committed.
-            done = self._log_ids()
-            newest = max(done) if done else None
-            written = self._committed(self._data_files())
-            chosen.update({n: a for n, a in written.items() if newest is not None and n <= newest})
-        return chosen
-
-    def _log_ids(self) -> list[int]:
-        try:
-            files = self.spark.read.text(self.commit_log).inputFiles()
-        except AnalysisException:
-            return []
-        return [int(name) for name in (f.rsplit("/", 1)[-1] for f in files) if name.isdigit()]
+        """The last folded batch and every batch written since, committed or not."""
+        through, fold = self._newest_fold()
+        return sorted(({through} if fold else set()) | set(self._complete(through)))
 
     def last_batch(self) -> int | None:
-        ids = self.batch_ids()
-        return ids[-1] if ids else None
+        """The highest committed batch id, folded or not."""
+        through, fold = self._newest_fold()
+        return max(self._batches(through), default=through if fold else None)
 
     def latest(self) -> DataFrame:
         """The rows of the newest batch."""
-        return self._read(LATEST, None)
+        return _as(self._read(LATEST), self.layout)
 
     def upserted(self, key: str | Sequence[str]) -> DataFrame:
         """Per key, the values written by the highest batch id."""
-        return self._read(UPSERTED, _keys(key))
+        return _as(self._read(UPSERTED, key), self.layout)
 
     def accumulated(self, key: str | Sequence[str]) -> DataFrame:
         """Per key, each value summed over all batches (NULL only if all are NULL)."""
-        return self._read(ACCUMULATED, _keys(key))
+        return _as(self._read(ACCUMULATED, key), self.layout)
+
+    def publish(self, name: str, kind: str, key: str | Sequence[str] | None = None) -> None:
+        """Make the table as it now stands readable in SQL under ``name``, as a temporary view.
 
-    def _read(self, kind: str, keys: list[str] | None, before: int | None = None) -> DataFrame:
-        folds = self._committed(self._commits(self._folds(kind)))
-        usable = [n for n in folds if before is None or n < before]
-        fold = max(usable) if usable else None
-        chosen = {n: a for n, a in self._batches().items() if fold is None or n > fold}
+        The view shows whole batches only; publish again to show newer ones.
+        """
+        _as(self._read(kind, key), self.layout).createOrReplaceTempView(name)
+
+    def _read(self, kind: str, key: str | Sequence[str] | None = None) -> DataFrame:
+        through, fold = self._newest_fold()
+        if fold and _level(fold, "fold") != kind:
+            raise ValueError(f"{self.root} was folded as {_level(fold, 'fold')}, so it can't be read as {kind}")
+        batches = self._batches(through)
+        if kind == LATEST and batches:
+            newest = max(batches)
+            return self._rows_of({newest: batches[newest]}).drop("batch_id")
+        rows = self._rows_of(batches)
+        if fold:
+            folded = self.spark.read.schema(self.stored_layout).parquet(fold)
+            rows = rows.unionByName(folded.withColumn("batch_id", F.lit(through).cast("bigint")))
         if kind == LATEST:
-            if not chosen:
-                return self._fold_rows(kind, fold, folds[fold])
-            newest = max(chosen)
-            return self._rows_of({newest: chosen[newest]}).drop("batch_id")
-        history = self._rows_of(chosen)
-        if fold is not None:
-            fold_rows = self._fold_rows(kind, fold, folds[fold]).withColumn("batch_id", F.lit(fold).cast("bigint"))
-            history = fold_rows.unionByName(history)
-        values = [f.name for f in self.layout.fields if f.name not in keys]
+            return rows.drop("batch_id")
+        keys = [key] if isinstance(key, str) else list(key)
+        values = [f for f in self.stored_layout.fields if f.name not in keys]
         if kind == UPSERTED:
-            return history.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
+            return rows.groupBy(*keys).agg(*[F.max_by(f.name, "batch_id").alias(f.name) for f in values])
         if kind == ACCUMULATED:
-            return history.groupBy(*keys).agg(*[F.sum(v).cast(self.layout[v].dataType).alias(v) for v in values])
+            return rows.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in values])
         raise ValueError(f"unknown kind {kind!r}")
 
-    def _rows_of(self, chosen: dict[int, str]) -> DataFrame:
-        """Rows of the chosen attempts, reading only their folders."""
-        if not chosen:
-            return self.spark.createDataFrame([], self._read_layout).drop("attempt")
-        paths = [f"{self.root}/batch_id={n}/attempt={a}" for n, a in sorted(chosen.items())]
-        rows = self.spark.read.schema(self._read_layout).option("basePath", self.root).parquet(*paths)
-        return rows.drop("attempt")
-
-    def _commits(self, base: str | None = None) -> list[str]:
-        try:
-            return self.spark.read.schema("batch bigint").parquet(f"{base or self.root}/_commits").inputFiles()
-        except AnalysisException:
-            return []
-
-    @staticmethod
-    def _committed(paths: Sequence[str]) -> dict[int, str]:
-        """Batch id -> its newest committed attempt."""
-        newest: dict[int, str] = {}
-        for m in filter(None, map(_COMMIT.search, paths)):
-            batch, attempt = int(m.group(1)), m.group(2)
-            if attempt > newest.get(batch, ""):
-                newest[batch] = attempt
-        return newest
-
-    def _folds(self, kind: str) -> str:
-        # Folders starting with "_" are skipped when the table root is read.
-        return f"{self.root}/_folds/kind={kind}"
-
-    def _fold_rows(self, kind: str, through: int, attempt: str) -> DataFrame:
-        return self.spark.read.schema(self.layout).parquet(f"{self._folds(kind)}/through={through}/attempt={attempt}")
-
-    def _aligned(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.layout.fields])
-
-
-def _keys(key: str | Sequence[str]) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
+    def _newest_fold(self) -> tuple[int, str | None]:
+        """The last batch id that a complete fold covers, and the fold's folder."""
+        folds = paths_like(self.spark, f"{self.root}/after=*/fold=*/attempt=*/{COMPLETE}")
+        if not folds:
+            return UNFOLDED, None
+        newest = max(folds, key=lambda path: (int(_level(path, "after")), _attempt(path)))
+        return int(_level(newest, "after")), newest.rsplit("/", 1)[0]
+
+    def _complete(self, through: int) -> dict[int, str]:
+        """Batch id -> folder of its newest complete attempt, for the batches after ``through``."""
+        found = paths_like(self.spark, f"{self.root}/after={through}/batch_id=*/attempt=*/{COMPLETE}")
+        newest = {int(_level(path, "batch_id")): path.rsplit("/", 1)[0] for path in sorted(found, key=_attempt)}
+        return {batch: folder for batch, folder in newest.items() if batch > through}
+
+    def _batches(self, through: int) -> dict[int, str]:
+        """The complete batches after ``through`` that also count as committed."""
+        complete = self._complete(through)
+        if self.commit_log is None:
+            return complete
+        # A stream commits its batches in order and keeps only its most recent
+        # commit files, so every batch up to the newest commit is committed.
+        last = max(committed_batches(self.spark, self.commit_log), default=SEED_BATCH)
+        return {batch: folder for batch, folder in complete.items() if batch <= last}
+
+    def _rows_of(self, batches: dict[int, str]) -> DataFrame:
+        """Rows of the given folders, each with its batch id."""
+        layout = T.StructType([*self.stored_layout.fields, T.StructField("batch_id", T.LongType())])
+        if not batches:
+            return self.spark.createDataFrame([], layout)
+        base = next(iter(batches.values())).rsplit("/", 2)[0]
+        layout = T.StructType([*layout.fields, T.StructField("attempt", T.StringType())])
+        return self.spark.read.schema(layout).option("basePath", base).parquet(*batches.values()).drop("attempt")
+
+
+def _as(rows: DataFrame, layout: T.StructType, *others: str) -> DataFrame:
+    """The columns of ``layout`` in their declared types, after any ``others``."""
+    return rows.select(*others, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in layout.fields])

@@ -80,6 +80,13 @@ ROLLUP_LAYOUT = T.StructType([
     T.StructField("amount_spent", T.DoubleType(), True),
 ])
 
+# The same with money as an exact decimal, for amounts that are added up over
+# batches. The digits beyond cents hold starting totals that were stored as
+# floats; such totals must be finite.
+EXACT_ROLLUP_LAYOUT = T.StructType(
+    ROLLUP_LAYOUT.fields[:-1] + [T.StructField("amount_spent", T.DecimalType(38, 20), True)]
+)
+
 
 def order_layout_ddl(money: str = "decimal(18,2)") -> str:
     """The orders layout as a DDL string, with a chosen money type.

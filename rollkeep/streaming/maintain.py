@@ -17,7 +17,8 @@ that runs again under the same id after a failure is applied once:
 Every job keeps its checkpoint and table under one root folder, creates
 the table before the stream starts, and by default processes what has
 landed and stops (``availableNow``); pass ``trigger=None`` with
-``wait=False`` to keep it running. The stateful jobs start with the
+``wait=False`` to keep it running. The returned table's ``stream`` is the
+running query; it shows failures and stops the job. The stateful jobs start with the
 RocksDB state store (``state_confs``) unless given other settings.
 """
 
@@ -26,21 +27,23 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rollkeep.operators.rollups import customer_rollup
+from rollkeep.functions.measures import lines_count, orders_exact
 from rollkeep.sources import json_lines
-from rollkeep.sources.batch_table import ACCUMULATED, UPSERTED, BatchTable
-from rollkeep.sources.layout import ROLLUP_LAYOUT
+from rollkeep.sources.batch_table import ACCUMULATED, UPSERTED, BatchTable, committed_batches
+from rollkeep.sources.layout import EXACT_ROLLUP_LAYOUT, ROLLUP_LAYOUT
 from rollkeep.streaming import sources
 from rollkeep.streaming.running import running_rollup
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# Batches between two folds of a table, which bounds what its readers list.
+COMPACT_EVERY = 100
+
 # State store settings for the stateful jobs: RocksDB keeps state on local
 # disk instead of the JVM heap, and changelog checkpointing uploads only
 # each batch's changes. Exact order counts keep every (customer, order)
@@ -141,16 +144,23 @@ def _table_writer(
     compact: tuple[str, int] | None = None,
 ):
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(transform(batch) if transform else batch, batch_id)
-        if compact is not None and (batch_id + 1) % compact[1] == 0:
+        if compact is not None and batch_id > 0 and batch_id % compact[1] == 0:
+            # Before the write: the fold covers the committed batches, and this one follows it.
             table.compact(compact[0], "customer_id")
+        table.write(transform(batch) if transform else batch, batch_id)
         if after_write is not None:
             after_write(batch_id)
 
     return write
 
 
-def rollup_table(spark, root: str, seed: DataFrame | None = None, layout: T.StructType = ROLLUP_LAYOUT) -> BatchTable:
+def rollup_table(
+    spark,
+    root: str,
+    seed: DataFrame | None = None,
+    layout: T.StructType = ROLLUP_LAYOUT,
+    stored_layout: T.StructType | None = None,
+) -> BatchTable:
     """The batch-keyed result table of a job rooted at ``root``, created if absent.
 
     Refuses a table that already holds batches when the job's checkpoint is
@@ -158,19 +168,13 @@ def rollup_table(spark, root: str, seed: DataFrame | None = None, layout: T.Stru
     with the stored ones.
     """
     paths = StreamRoot(root)
-    table = BatchTable(spark, paths.table_path, layout, commit_log=f"{paths.checkpoint}/commits").create(seed)
-    if any(b >= 0 for b in table.written_batch_ids()) and not _has_commits(spark, paths.checkpoint):
+    commit_log = f"{paths.checkpoint}/commits"
+    table = BatchTable(spark, paths.table_path, layout, commit_log, stored_layout).create(seed)
+    if max(table.written_batch_ids()) >= 0 and not committed_batches(spark, commit_log):
         raise RuntimeError(f"{table.root} holds batches but {paths.checkpoint} has no commits")
     return table
 
 
-def _has_commits(spark, checkpoint: str) -> bool:
-    try:
-        return bool(spark.read.text(f"{checkpoint}/commits").inputFiles())
-    except AnalysisException:
-        return False
-
-
 def maintain_snapshot(
     lines: DataFrame,
     root: str,
@@ -187,7 +191,7 @@ def maintain_snapshot(
     """
     table = rollup_table(lines.sparkSession, root)
     query = running_rollup(lines, order_count)
-    for_each_batch(query, root, _table_writer(table), "complete", trigger, wait, state_confs, query_name)
+    table.stream = for_each_batch(query, root, _table_writer(table), "complete", trigger, wait, state_confs, query_name)
     return table
 
 
@@ -198,22 +202,32 @@ def maintain_upsert(
     trigger: dict | None = AVAILABLE_NOW,
     wait: bool = True,
     state_confs: dict | None = ROCKSDB_STATE,
-    compact_every: int | None = None,
+    compact_every: int | None = COMPACT_EVERY,
     query_name: str | None = None,
 ) -> BatchTable:
     """Write the touched customers' totals after every batch; read with ``upserted()``.
 
     A replayed batch writes the same totals again, which changes nothing.
     ``compact_every`` folds the table every that many batches, so reads
-    stay cheap however long the stream runs.
+    stay cheap however long the stream runs; ``None`` keeps every batch's
+    rows readable through ``history()``.
     """
     table = rollup_table(lines.sparkSession, root)
     query = running_rollup(lines, order_count)
     writer = _table_writer(table, compact=(UPSERTED, compact_every) if compact_every else None)
-    for_each_batch(query, root, writer, "update", trigger, wait, state_confs, query_name)
+    table.stream = for_each_batch(query, root, writer, "update", trigger, wait, state_confs, query_name)
     return table
 
 
+def batch_delta(lines: DataFrame) -> DataFrame:
+    """A batch's own customer rollup, with money left as an exact decimal to be added up."""
+    return lines.groupBy("customer_id").agg(
+        orders_exact().alias("orders_placed"),
+        lines_count().alias("products_purchased"),
+        F.sum("subtotal").alias("amount_spent"),
+    )
+
+
 def maintain_accumulate(
     lines: DataFrame,
     root: str,
@@ -221,7 +235,7 @@ def maintain_accumulate(
     after_write: BatchHook | None = None,
     trigger: dict | None = AVAILABLE_NOW,
     wait: bool = True,
-    compact_every: int | None = None,
+    compact_every: int | None = COMPACT_EVERY,
     query_name: str | None = None,
 ) -> BatchTable:
     """Add each batch's own rollup to the table; read with ``accumulated()``.
@@ -231,15 +245,43 @@ def maintain_accumulate(
     distinct count is allowed. ``seed`` gives the table's starting totals.
     ``after_write`` runs after a batch's delta is stored and before the
     batch is committed. ``compact_every`` folds the deltas every that many
-    batches.
+    batches; ``None`` keeps each batch's delta readable. Money is added up
+    exactly and turned into a double last.
     """
-    table = rollup_table(lines.sparkSession, root, seed)
+    table = rollup_table(lines.sparkSession, root, seed, stored_layout=EXACT_ROLLUP_LAYOUT)
     compact = (ACCUMULATED, compact_every) if compact_every else None
-    writer = _table_writer(table, customer_rollup, after_write, compact)
-    for_each_batch(lines, root, writer, "append", trigger, wait, query_name=query_name)
+    writer = _table_writer(table, batch_delta, after_write, compact)
+    table.stream = for_each_batch(lines, root, writer, "append", trigger, wait, query_name=query_name)
     return table
 
 
+def fold_and_compare(table: BatchTable) -> DataFrame:
+    """Fold a table of per-batch rollups and show each customer's totals before and after.
+
+    ``agree`` is false where folding changed a total. ``batches_folded`` counts
+    the batches with a row for the customer, and ``folded_through`` is the last
+    batch that the fold covers.
+    """
+    measures = {"orders": "orders_placed", "lines": "products_purchased", "amount": "amount_spent"}
+
+    def totals(when: str) -> DataFrame:
+        return table.accumulated("customer_id").select(
+            "customer_id", *[F.col(column).alias(f"{name}_{when}") for name, column in measures.items()])
+
+    before = totals("before")
+    batches = table.history().where("batch_id >= 0").groupBy("customer_id").agg(F.count("*").alias("batches_folded"))
+    through = table.compact(ACCUMULATED, "customer_id")
+    parts = before.unionByName(totals("after"), allowMissingColumns=True).unionByName(batches, allowMissingColumns=True)
+    # Each column has one value per customer, in one of the three parts.
+    columns = [c for c in parts.columns if c != "customer_id"]
+    found = parts.groupBy("customer_id").agg(*[F.max(c).alias(c) for c in columns])
+    same = [F.col(f"{name}_before").eqNullSafe(F.col(f"{name}_after")) for name in measures]
+    return found.select(
+        "customer_id", *columns[:-1], (same[0] & same[1] & same[2]).alias("agree"),
+        F.coalesce("batches_folded", F.lit(0)).cast("bigint").alias("batches_folded"),
+        F.lit(through).cast("bigint").alias("folded_through"))
+
+
 def record_batch_deltas(
     lines: DataFrame,
     root: str,
@@ -247,7 +289,7 @@ def record_batch_deltas(
     wait: bool = True,
 ) -> BatchTable:
     """Store each batch's own customer rollup under its batch id, holding no state."""
-    return maintain_accumulate(lines, root, trigger=trigger, wait=wait)
+    return maintain_accumulate(lines, root, trigger=trigger, wait=wait, compact_every=None)
 
 
 def append_parsed_orders(
@@ -317,5 +359,5 @@ def record_line_counts(
             F.coalesce(F.sum("n_items"), F.lit(0)).alias("line_rows"),
         )
 
-    for_each_batch(raw_lines, root, _table_writer(table, count), "append", trigger, wait)
+    table.stream = for_each_batch(raw_lines, root, _table_writer(table, count), "append", trigger, wait)
     return table

@@ -161,3 +161,28 @@ def test_tables_are_read_under_their_declared_layout(spark, scratch):
     df = read_table(spark, scratch, "customer_totals")
     assert df.columns == ["customer_id", "orders_placed", "products_purchased", "amount_spent"]
     assert tuple(df.first()) == (7, 2, 3, 1.5)
+
+
+def test_reads_open_only_what_follows_the_last_fold(spark, scratch, source):
+    table = BatchTable(spark, f"{scratch}/t", ROLLUP_LAYOUT).create()
+    opened = []
+    for batch in range(9):
+        if batch % 3 == 0:
+            table.compact("accumulated", "customer_id")
+        table.write(source, batch)
+        opened.append(len(table.batch_ids()))
+    assert max(opened) == 3
+    assert rows(table.accumulated("customer_id"))[1] == (18, 27, 36.0)
+    table.write(source, 2)  # a rerun of a folded batch
+    assert rows(table.accumulated("customer_id"))[1] == (18, 27, 36.0)
+
+
+def test_a_rerun_wins_whatever_the_clock_says(spark, scratch, source, monkeypatch):
+    import time
+
+    table = BatchTable(spark, f"{scratch}/t", ROLLUP_LAYOUT).create()
+    table.write(source, 0)
+    monkeypatch.setattr(time, "time_ns", lambda: 0)
+    for _ in range(10):
+        table.write(source.where("customer_id = 3"), 0)
+    assert set(rows(table.latest())) == {3}

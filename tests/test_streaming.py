@@ -224,7 +224,7 @@ def test_caller_sql_over_a_streaming_view(spark, scratch, landing):
     maintain.for_each_batch(stream_lines, f"{scratch}/job", per_batch)
     assert [b for b, _ in seen] == [0, 1, 2]
     assert seen[1][1] == [(7, 2, 2, 9.0)]
-    streaming_sql = sql_over_views("SELECT customer_id, item_id FROM feed_stream", {"feed_stream": stream_lines})
+    streaming_sql = sql_over_views("SELECT customer_id, item_id FROM {feed_stream}", {"feed_stream": stream_lines})
     assert streaming_sql.isStreaming
 
 
@@ -272,3 +272,33 @@ def test_running_stream_picks_up_files_as_they_land(spark, scratch):
     finally:
         query.stop()
     assert {r.customer_id: tuple(r)[1:] for r in table.upserted("customer_id").collect()} == batch_rollup(spark, FILES)
+
+
+def test_a_file_with_an_old_date_is_not_skipped(spark, scratch):
+    folder, root = f"{scratch}/landing", f"{scratch}/job"
+    land(folder, FILES[1:], start=10_000_000)
+    maintain.maintain_upsert(line_stream(spark, folder), root)
+    # Dated 115 days before the files already taken.
+    land(folder, FILES[:1])
+    table = maintain.maintain_upsert(line_stream(spark, folder), root)
+    assert {r.customer_id: tuple(r)[1:] for r in table.upserted("customer_id").collect()} == batch_rollup(spark, FILES)
+
+
+def test_the_table_hands_over_its_stream_and_is_read_by_name(spark, scratch, landing):
+    def fail(batch_id):
+        raise RuntimeError("made-up failure")
+
+    table = maintain.maintain_accumulate(line_stream(spark, landing), f"{scratch}/failing", after_write=fail, wait=False)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        table.stream.awaitTermination()
+    table = maintain.maintain_upsert(line_stream(spark, landing), f"{scratch}/job")
+    table.publish("customers_by_name", "upserted", "customer_id")
+    assert {r.customer_id: tuple(r)[1:] for r in spark.sql("SELECT * FROM customers_by_name").collect()} == batch_rollup(spark, FILES)
+
+
+def test_accumulated_money_is_exact(spark, scratch):
+    # Made-up amounts whose sum as doubles is 0.30000000000000004.
+    folder = f"{scratch}/landing"
+    land(folder, [[order(1, 7, (10, 0.1))], [order(2, 7, (11, 0.2))]])
+    table = maintain.maintain_accumulate(line_stream(spark, folder), f"{scratch}/job")
+    assert table.accumulated("customer_id").first().amount_spent == 0.3
