@@ -169,3 +169,25 @@ def repeated_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that orders hold together, and how far that exceeds chance.
+
+    An order's products are the distinct product ids over all rows with its
+    id, so repeated and amended documents count once. ``lift`` compares the
+    orders with both products to what independent choices would give; above
+    1 they sell together. Lines without an order or product id are left out.
+    """
+    held = nested.flatten_items(order_docs(spark, tables_dir), header=("order_id",), fields=("product_id",)).where(
+        "order_id IS NOT NULL AND product_id IS NOT NULL").distinct()
+    pairs = (
+        held.withColumnRenamed("product_id", "product_a").join(held.withColumnRenamed("product_id", "product_b"), "order_id")
+        .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
+    orders = held.groupBy("product_id").agg(F.count("*").alias("orders"))
+    all_orders = held.agg(F.count_distinct("order_id")).scalar()
+    return (
+        pairs.join(orders.toDF("product_a", "orders_a"), "product_a").join(orders.toDF("product_b", "orders_b"), "product_b")
+        .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                (F.col("orders_together").cast("double") * all_orders
+                 / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))

@@ -179,3 +179,19 @@ SELECT order_id, count(*) AS copies,
 FROM order_docs WHERE order_id IS NOT NULL
 GROUP BY order_id HAVING count(*) >= 2
 """
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH held AS (
+  SELECT DISTINCT order_id, item.order_item_product_id AS product_id
+  FROM (SELECT order_id, unnest(line_items) AS item FROM order_docs)
+  WHERE order_id IS NOT NULL AND item.order_item_product_id IS NOT NULL
+), orders AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  GROUP BY ALL
+)
+SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM held) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN orders a ON a.product_id = product_a JOIN orders b ON b.product_id = product_b
+"""

@@ -15,7 +15,7 @@ JOBS = [
         "product_rollup", "state_city_rollup", "itemless_orders", "line_items_explode",
         "line_items_flatten", "line_items_explode_with_fields", "line_items_lateral_view",
         "line_subtotal_mismatch", "order_projection", "totals_table_read", "customer_moves",
-        "repeated_orders",
+        "repeated_orders", "products_bought_together",
     ]
 ] + [
     (totals, order_docs_duckdb, name)
