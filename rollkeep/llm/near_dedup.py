@@ -192,22 +192,24 @@ def left_apart(banded: DataFrame, nodes: DataFrame, groups: DataFrame, percent:
 
     One side of each pair is outside the bucket's main component, so a bucket
     that is all one component costs nothing. Sizes and signature bits are
-    compared within the join, which gives only pairs that may be links.
+    compared within the join, which gives only pairs that may be links. A pair
+    comes once, from the first band that it shares, not once for each of them.
     """
     placed = banded.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     main = parts.groupBy("band").agg(
         F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("n_parts")).where("n_parts > 1")
-    bits = nodes.select("node", "n_shingles", F.arrow_udf(low_bits, "array<bigint>")("signature").alias("bits"))
+    bits = nodes.select("node", "n_shingles", "bands", F.arrow_udf(low_bits, "array<bigint>")("signature").alias("bits"))
     split = stored(
         placed.join(main.select("band", F.col("main.component").alias("main")), "band").join(bits, "node"), "near-bands")
-    others = split.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles", "bits")))
+    others = split.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles", "bits", "bands")))
     differing = sum((F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other_bits")[k])) for k in range(4)), F.lit(0))
     # Unequal minima still share their lowest bit half the time.
     most = HASHES * (1 - percent / 100 + BIT_MARGIN) / 2
     near = (
         (F.col("component") != F.col("other_component")) & (differing <= most)
-        & (100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles")))
+        & (100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles"))
+        & (F.array_intersect("bands", "other_bands")[0] == F.col("band")))
     return (
         split.where("component != main").join(others, "band").where(near)
         .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
