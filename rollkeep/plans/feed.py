@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollkeep.operators import nested, review
+from rollkeep.operators.history import ARRIVAL, address_history
 from rollkeep.operators import rollups
 from rollkeep.plans.order_docs import rollup_lines
 from rollkeep.sources import json_lines
 from rollkeep.sources.batch_table import BatchTable
 from rollkeep.sources.layout import ORDER_LAYOUT_ITEMS_AS_STRUCT, ROLLUP_LAYOUT
 from rollkeep.sources.tables import read_table
-from rollkeep.workdir import new_work_dir
+from rollkeep.workdir import in_ranges, new_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -288,11 +289,7 @@ def feed_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     of names: the earliest later landing comes from the file's own range or
     from the ranges after it, which have one row each.
     """
-    # Stored, so that every file keeps its range if a task runs again.
-    ranges = f"{new_work_dir(spark, 'file-ranges')}/files"
-    (file_batches(feed_lines(spark, tables_dir)).repartitionByRange("file_name")
-        .withColumn("__range", F.spark_partition_id()).write.parquet(ranges))
-    files = spark.read.parquet(ranges)
+    files = in_ranges(file_batches(feed_lines(spark, tables_dir)), "file-ranges", "file_name")
     in_range = Window.partitionBy("__range").orderBy("file_name").rowsBetween(1, Window.unboundedFollowing)
     later_ranges = Window.orderBy("__range").rowsBetween(1, Window.unboundedFollowing)
     beyond = files.groupBy("__range").agg(F.min("landed_at").alias("__first")).select(
@@ -304,3 +301,8 @@ def feed_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         first_after.where(F.col("__first_after") < F.col("landed_at"))
         .select("file_name", "landed_at", "batch_id", late_by.alias("late_by_seconds"))
     )
+
+
+def customer_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each customer lived when an order arrived, as dated versions of the address."""
+    return address_history(json_lines.parse_order_lines(feed_lines(spark, tables_dir), keep=ARRIVAL))

@@ -334,3 +334,30 @@ SELECT file_name, landed_at, batch_id,
        CAST(epoch(landed_at) - epoch(first_after) AS BIGINT) AS late_by_seconds
 FROM ordered WHERE first_after < landed_at
 """
+
+CUSTOMER_ADDRESS_HISTORY = f"""
+WITH {FEED_ORDERS}, firsts AS (
+  SELECT customer_id, landed_at, file_name, line_no, city, state, pincode,
+         struct_pack(city := city, state := translate(state, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'),
+                     pincode := pincode) AS address
+  FROM feed_orders
+  WHERE customer_id IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL AND pincode IS NOT NULL
+  QUALIFY order_id IS NULL
+    OR row_number() OVER (PARTITION BY customer_id, order_id ORDER BY landed_at, file_name, line_no) = 1
+), marked AS (
+  SELECT *, lag(address) OVER arrival IS DISTINCT FROM address AS starts FROM firsts
+  WINDOW arrival AS (PARTITION BY customer_id ORDER BY landed_at, file_name, line_no)
+), numbered AS (
+  SELECT *, CAST(sum(CAST(starts AS INT)) OVER (
+    PARTITION BY customer_id ORDER BY landed_at, file_name, line_no) AS BIGINT) AS version FROM marked
+), runs AS (
+  SELECT customer_id, version, first(city ORDER BY landed_at, file_name, line_no) AS city,
+         first(state ORDER BY landed_at, file_name, line_no) AS state,
+         first(pincode ORDER BY landed_at, file_name, line_no) AS pincode,
+         min(landed_at) AS valid_from, count(*) AS orders
+  FROM numbered GROUP BY customer_id, version
+)
+SELECT customer_id, version, city, state, pincode, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to, orders
+FROM runs
+"""

@@ -7,13 +7,14 @@ DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollkeep.operators import nested, review
 from rollkeep.operators import rollups
 from rollkeep.operators.rollups import GROUP_MEASURES
 from rollkeep.sources.tables import read_table
+from rollkeep.workdir import in_ranges
 
 
 def order_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,3 +192,29 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
                 (F.col("orders_together").cast("double") * all_orders
                  / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
+def customer_spend_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by money spent, with each one's share and that of all down to them.
+
+    Equal amounts rank by customer id. Amounts are exact decimals until the
+    result. Each range of amounts is ranked on its own, on top of the count
+    and sum of the ranges before it, so no task sees every customer.
+    """
+    spent = rollup_lines(spark, tables_dir).groupBy("customer_id").agg(F.sum("subtotal").alias("amount")).where(
+        "customer_id IS NOT NULL AND amount IS NOT NULL")
+    order = (F.desc("amount"), F.asc("customer_id"))
+    rows = in_ranges(spent, "spend-ranking", *order)
+    down_to = Window.partitionBy("__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    through = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = rows.groupBy("__range").agg(F.count("*").alias("n"), F.sum("amount").alias("sum")).select(
+        "__range", (F.sum("n").over(through) - F.col("n")).alias("n_before"),
+        (F.sum("sum").over(through) - F.col("sum")).alias("sum_before"), F.sum("sum").over(everything).alias("total"))
+    total = F.nullif(F.col("total").cast("double"), F.lit(0.0))
+    return (
+        rows.withColumn("place", F.count("*").over(down_to)).withColumn("running", F.sum("amount").over(down_to))
+        .join(ranges, "__range").select(
+            "customer_id", (F.col("n_before") + F.col("place")).alias("spend_rank"),
+            F.col("amount").cast("double").alias("amount_spent"), (F.col("amount").cast("double") / total).alias("share"),
+            ((F.col("sum_before") + F.col("running")).cast("double") / total).alias("running_share")))

@@ -195,3 +195,14 @@ SELECT product_a, product_b, orders_together, a.n AS orders_a, b.n AS orders_b,
        CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM held) / (CAST(a.n AS DOUBLE) * b.n) AS lift
 FROM pairs JOIN orders a ON a.product_id = product_a JOIN orders b ON b.product_id = product_b
 """
+
+CUSTOMER_SPEND_RANKING = f"""
+WITH {DOC_LINES}, spent AS (
+  SELECT customer_id, sum(subtotal) AS amount FROM doc_lines
+  WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING sum(subtotal) IS NOT NULL
+)
+SELECT customer_id, row_number() OVER best AS spend_rank, CAST(amount AS DOUBLE) AS amount_spent,
+       CAST(amount AS DOUBLE) / nullif(CAST(sum(amount) OVER () AS DOUBLE), 0) AS share,
+       CAST(sum(amount) OVER best AS DOUBLE) / nullif(CAST(sum(amount) OVER () AS DOUBLE), 0) AS running_share
+FROM spent WINDOW best AS (ORDER BY amount DESC, customer_id)
+"""

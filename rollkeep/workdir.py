@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,3 +30,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/rollkeep/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def in_ranges(df: DataFrame, name: str, *order) -> DataFrame:
+    """``df`` split into ranges of ``order``, numbered in that order in column ``__range``.
+
+    Work that follows the order of all rows can then go range by range and pass
+    one summary row of each range on. Stored, so that every row keeps its range if a task runs again.
+    """
+    path = f"{new_work_dir(df.sparkSession, name)}/rows"
+    df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
