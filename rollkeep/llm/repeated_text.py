@@ -8,9 +8,12 @@ at the same place, so only places with the same anchor need comparing.
    few segments, each with the hashes of its anchor and of its content.
 2. Segments whose anchor occurs once are done. Segments with equal content
    are repeated as a whole.
-3. What is left are edges of repeated passages: one segment of each distinct
-   content goes on window by window, and equal windows are found by hash.
-4. The bytes of all repeated windows are cut out of their documents.
+3. What is left are edges of repeated passages. One segment of each distinct
+   content is cut into blocks of a few windows, whose longer common part serves
+   as their anchor, and step 2 is done again.
+4. One block of each distinct content that is left goes on window by window,
+   and equal windows are found by hash.
+5. The bytes of all repeated windows are cut out of their documents.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from rollkeep.llm.stored import stored
 
 WINDOW = 200
 ANCHOR = 100
+BLOCK = 16
 _NO_ID = -(1 << 63)
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
@@ -59,10 +63,10 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Text number, anchor hash, content hash, first window and number of windows of every segment."""
+    """Text number, anchor hash, content hash, first window, number of windows and distance to the anchor of every segment."""
     data = b"".join(texts)
     if len(data) < WINDOW:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     hashes = Hashes(data)
     anchors = hashes.of(np.arange(len(data) - ANCHOR + 1), ANCHOR)
     # The low bits hold the place, so that the first of equal anchors wins in every copy.
@@ -74,29 +78,53 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     doc = np.repeat(np.arange(len(texts)), lengths)
     starts = np.flatnonzero(doc[: len(anchor_at)] == doc[WINDOW - 1 :])
     if not len(starts):
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     new = np.ones(len(starts), bool)
     new[1:] = (anchor_at[starts[1:]] != anchor_at[starts[:-1]]) | (doc[starts[1:]] != doc[starts[:-1]])
     first = np.flatnonzero(new)
     n, start = np.diff(np.append(first, len(starts))), starts[first]
     at = anchor_at[start]
     content = hashes.of(start, n + WINDOW - 1) + (at - start).astype(np.uint64) * np.uint64(_FACTOR)
-    return doc[start], anchors[at].view(np.int64), content.view(np.int64), start - begins[doc[start]], n
+    return doc[start], anchors[at].view(np.int64), content.view(np.int64), start - begins[doc[start]], n, at - start
 
 
-SEGMENTS = "array<struct<anchor:bigint,content:bigint,start:int,n:int>>"
+PARTS = "array<struct<anchor:bigint,content:bigint,start:int,n:int,lead:int>>"
+
+
+def _part_lists(offsets: np.ndarray, anchor, content, start, n, lead) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), struct_array({
+        "anchor": pa.array(anchor, pa.int64()), "content": pa.array(content, pa.int64()),
+        "start": pa.array(start, pa.int32()), "n": pa.array(n, pa.int32()), "lead": pa.array(lead, pa.int32())}))
 
 
 def text_segments(texts: pa.Array) -> pa.Array:
-    parts = []
+    parts = [_part_lists(np.zeros(1), *([] for _ in range(5)))]
     for part in text_slices(texts, 4 << 20):
-        doc, anchor, content, start, n = segments(part)
-        offsets = pa.array(np.searchsorted(doc, np.arange(len(part) + 1)), pa.int32())
-        parts.append(pa.ListArray.from_arrays(offsets, struct_array({
-            "anchor": pa.array(anchor, pa.int64()), "content": pa.array(content, pa.int64()),
-            "start": pa.array(start, pa.int32()), "n": pa.array(n, pa.int32())})))
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct(
-        [("anchor", pa.int64()), ("content", pa.int64()), ("start", pa.int32()), ("n", pa.int32())])))
+        doc, *columns = segments(part)
+        parts.append(_part_lists(np.searchsorted(doc, np.arange(len(part) + 1)), *columns))
+    return pa.concat_arrays(parts)
+
+
+def segment_blocks(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """The wanted segments in blocks of up to ``BLOCK`` windows, at fixed distances from the segment's anchor.
+
+    A block's anchor is what all windows at these distances have in common.
+    """
+    parts = [_part_lists(np.zeros(1), *([] for _ in range(5)))]
+    for text, own in zip((t for part in text_slices(texts) for t in part), wanted.to_pylist(), strict=True):
+        hashes = Hashes(text)
+        begin, count, lead = (np.array([s[c] for s in own], np.int64) for c in ("start", "n", "lead"))
+        segment = np.repeat(np.arange(len(own)), count)
+        window = np.arange(len(segment)) - np.repeat(np.cumsum(count) - count, count) + begin[segment]
+        anchor_at = (begin + lead)[segment]
+        block = (anchor_at - window) // BLOCK
+        first = np.flatnonzero(np.append(True, (block[1:] != block[:-1]) | (segment[1:] != segment[:-1])))
+        n, start = np.diff(np.append(first, len(segment))), window[first]
+        common = anchor_at[first] - block[first] * BLOCK
+        content = hashes.of(start, n + WINDOW - 1) + (common - start).astype(np.uint64) * np.uint64(_FACTOR)
+        parts.append(_part_lists(
+            np.array([0, len(first)]), hashes.of(common, WINDOW - BLOCK + 1).view(np.int64), content.view(np.int64), start, n, common - start))
+    return pa.concat_arrays(parts)
 
 
 def window_hashes(texts: pa.Array, wanted: pa.Array) -> pa.Array:
@@ -133,6 +161,28 @@ def cut_spans(texts: pa.Array, ranges: pa.Array) -> pa.Array:
         ("spans", pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))]))
 
 
+# A row's doc_id and text name it; equal rows lose the same bytes.
+KEY = ["row_id", "text_id"]
+
+
+def repeated_parts(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The byte ranges of parts that are repeated as a whole, and by text the parts to look into.
+
+    Those are one part of each distinct content, where an anchor has several.
+    """
+    shared = found.groupBy("anchor").agg(F.count("*").alias("n_anchor")).where("n_anchor > 1").select("anchor")
+    found = stored(found.join(shared, "anchor"), "parts")
+    contents = stored(found.groupBy("anchor", "content").agg(
+        F.count("*").alias("n_copies"), F.min(F.struct(*KEY, "start", "n", "lead")).alias("one")), "parts")
+    whole = (
+        found.join(contents.where("n_copies > 1").select("anchor", "content"), ["anchor", "content"])
+        .select(*KEY, F.col("start").alias("begin"), (F.col("start") + F.col("n") + WINDOW - 1).alias("end")))
+    mixed = contents.groupBy("anchor").agg(F.count("*").alias("n_contents")).where("n_contents > 1").select("anchor")
+    wanted = contents.join(mixed, "anchor").select("one.*", (F.col("n_copies") == 1).alias("single")).groupBy(*KEY).agg(
+        F.collect_list(F.struct("start", "n", "lead", "single")).alias("wanted"))
+    return whole, wanted
+
+
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans, the kept bytes and the removed spans.
 
@@ -141,29 +191,18 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     documents. Texts are taken as UTF-8, so the kept bytes may split a
     character. A null text is empty; repeated rows are copies of each other.
     """
-    # A row's doc_id and text name it; equal rows lose the same bytes.
-    key = ["row_id", "text_id"]
     named = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(_NO_ID)).alias("row_id"), F.xxhash64("text").alias("text_id"))
-    found = stored(named.where(F.octet_length("text") >= WINDOW).select(
-        *key, F.explode(F.arrow_udf(text_segments, SEGMENTS)("text")).alias("s")).select(*key, "s.*"), "segments")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n_anchor")).where("n_anchor > 1").select("anchor")
-    found = stored(found.join(shared, "anchor"), "segments")
-    contents = stored(found.groupBy("anchor", "content").agg(
-        F.count("*").alias("n_copies"), F.min(F.struct(*key, "start", "n")).alias("one")), "segments")
-    whole = (
-        found.join(contents.where("n_copies > 1").select("anchor", "content"), ["anchor", "content"])
-        .select(*key, F.col("start").alias("begin"), (F.col("start") + F.col("n") + WINDOW - 1).alias("end")))
-
-    mixed = contents.groupBy("anchor").agg(F.count("*").alias("n_contents")).where("n_contents > 1").select("anchor")
-    wanted = contents.join(mixed, "anchor").select("one.*", (F.col("n_copies") == 1).alias("single")).groupBy(*key).agg(
-        F.collect_list(F.struct("start", "n", "single")).alias("wanted"))
+    whole, wanted = repeated_parts(stored(named.where(F.octet_length("text") >= WINDOW).select(
+        *KEY, F.explode(F.arrow_udf(text_segments, PARTS)("text")).alias("s")).select(*KEY, "s.*"), "parts"))
+    blocks, wanted = repeated_parts(stored(named.join(wanted, KEY).select(
+        *KEY, F.explode(F.arrow_udf(segment_blocks, PARTS)("text", "wanted")).alias("s")).select(*KEY, "s.*"), "parts"))
     hashes = "array<struct<window:bigint,at:int,single:boolean>>"
-    windows = stored(named.join(wanted, key).select(
-        *key, F.explode(F.arrow_udf(window_hashes, hashes)("text", "wanted")).alias("w")).select(*key, "w.*"), "windows")
+    windows = stored(named.join(wanted, KEY).select(
+        *KEY, F.explode(F.arrow_udf(window_hashes, hashes)("text", "wanted")).alias("w")).select(*KEY, "w.*"), "windows")
     again = windows.groupBy("window").agg(F.count("*").alias("n"), F.max("single").alias("any")).where("n > 1 AND any")
     edges = windows.where("single").join(again.select("window"), "window").select(
-        *key, F.col("at").alias("begin"), (F.col("at") + WINDOW).alias("end"))
+        *KEY, F.col("at").alias("begin"), (F.col("at") + WINDOW).alias("end"))
 
-    ranges = whole.unionByName(edges).groupBy(*key).agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
-    return named.join(ranges, key, "left").select(
+    ranges = whole.unionByName(blocks).unionByName(edges).groupBy(*KEY).agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
+    return named.join(ranges, KEY, "left").select(
         "doc_id", F.arrow_udf(cut_spans, CUT)("text", "ranges").alias("c")).select("doc_id", "c.*")
