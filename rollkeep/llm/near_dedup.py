@@ -34,8 +34,8 @@ from rollkeep.llm.stored import stored
 BANDS, BAND_ROWS = 40, 6
 HASHES = BANDS * BAND_ROWS
 PIVOTS = 6
-# 240 minima estimate a similarity of 0.8 with a standard error of 0.026, and so do their
-# lowest bits with one of 0.04. Pairs pass either test up to four standard errors below.
+# 240 minima estimate a similarity of 0.8 with a standard error of 0.026, and so does one
+# bit of each one's hash with one of 0.04. Pairs pass either test up to four standard errors below.
 BYTE_MARGIN, BIT_MARGIN = 0.105, 0.16
 
 
@@ -86,13 +86,22 @@ def signatures(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def hashed_bytes(minima: np.ndarray) -> np.ndarray:
+    """One byte of each minimum's hash.
+
+    The multipliers are odd, so a minimum's own low bits depend only on those
+    of its shingle and would agree or differ in all functions alike.
+    """
+    return ((minima ^ (minima >> np.uint32(15))) * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
+
+
 SKETCH = "struct<n_shingles:bigint,set_id:binary,bands:array<bigint>,signature:binary>"
 
 
 def sketched(text: Column, width: int) -> Column:
     """A text's number of shingles, a digest of its shingle set, its band keys and its signature.
 
-    The signature keeps the low byte of each minimum. All but the number are
+    The signature keeps a byte of each minimum's hash. All but the number are
     null for a text without words.
     """
 
@@ -109,13 +118,13 @@ def sketched(text: Column, width: int) -> Column:
             keys = np.full((len(minima), BANDS), 0, np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for k in range(BAND_ROWS):
                 keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + minima[:, k::BAND_ROWS]
-            keys, low = keys.view(np.int64), minima.astype(np.uint8)
+            keys, kept_bytes = keys.view(np.int64), hashed_bytes(minima)
             ends, row = np.cumsum(counts), 0
             for count, end in zip(counts, ends, strict=True):
                 if count:
                     ids.append(xxhash.xxh3_128_digest(shingles[end - count : end].tobytes()))
                     bands.append(keys[row])
-                    kept.append(low[row].tobytes())
+                    kept.append(kept_bytes[row].tobytes())
                     row += 1
                 else:
                     ids, bands, kept = [*ids, None], [*bands, None], [*kept, None]
@@ -181,7 +190,7 @@ def closest_between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def low_bits(signature: pa.Array) -> pa.Array:
-    """The lowest bit of each minimum, as four 64-bit integers."""
+    """The lowest bit of each byte of a signature, as four 64-bit integers."""
     rows = np.frombuffer(b"".join(signature.to_pylist()), np.uint8).reshape(len(signature), HASHES) & 1
     packed = np.packbits(np.pad(rows, ((0, 0), (0, 256 - HASHES))), axis=1)
     return pa.array(list(packed.view(np.int64)), pa.list_(pa.int64()))

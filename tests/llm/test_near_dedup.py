@@ -46,6 +46,14 @@ def test_groups_equal_comparing_all_pairs(spark, rows, width):
     assert all(r.kept == (i == r.component_id) for i, r in got.items())
 
 
+def test_short_text_with_many_one_word_variants(spark):
+    # Each variant is exactly 80 % similar to the first text, and the variants are only 67 % similar to each other.
+    base = "old garden wall number 3"
+    texts = [(7, base), *((i, f"{base} x{i}") for i in range(1000, 1600))]
+    got = group_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), width=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict.fromkeys((i for i, _ in texts), 7)
+
+
 def test_signatures_estimate_similarity():
     rng = random.Random(8)
     base = [f"w{i}" for i in range(400)]
