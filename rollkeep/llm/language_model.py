@@ -1,17 +1,17 @@
 """Scores of texts under a hierarchical Pitman-Yor language model.
 
-Words are dishes, and the word before sets the restaurant: each frequent word
-has one of its own, all rarer words share one, and so do text starts. All
-restaurants share one parent, whose customers are their tables, above a
-uniform base. Training counts (word, context) pairs over all training texts,
-then resamples the seating of every dish (Gibbs sampling) given the rest. A
-word's rows stay together, so a sweep needs no shuffle; only the restaurants'
-totals pass between sweeps. Predictive probabilities are averaged over the
-last sweeps.
-
-Scoring looks words that make up at least 1/200,000 of the training tokens
-up in arrays sent to every task (there can be no more than 200,000 of them),
-and joins the rarer words.
+Words are dishes, and the word before sets the restaurant: every word that
+anything follows has one of its own, and so do text starts. All restaurants
+share one parent, whose customers are their tables, above a uniform base.
+Training counts (context, word) pairs over all training texts, then resamples
+the seating of every dish (Gibbs sampling) given the rest. Pairs, words and
+contexts are rows of stored tables, as all three grow with the texts.
+Predictive probabilities are averaged over the last seatings.
+
+Scoring first finds the probability of each distinct pair. Pairs that make up
+at least 1/1,000,000 of the tokens of training and the scored texts are looked up in arrays
+sent to every task (there can be no more than 1,000,000 of them), and the rarer
+ones are joined, so no join has a pair that many tokens share.
 """
 
 from __future__ import annotations
@@ -30,8 +30,7 @@ from rollkeep.llm.batches import text_slices
 from rollkeep.llm.stored import stored
 
 END = xxhash.xxh3_64_intdigest(b"\n")  # no word holds a line break
-START_CONTEXT, RARE_CONTEXT = 0, 1
-CONTEXT_SHARE, SENT_SHARE = 1 / 200, 1 / 200_000
+SENT_SHARE = 1 / 1_000_000
 SWEEPS, AVERAGED = 3, 2
 DISCOUNT, STRENGTH = 0.7, 5.0
 
@@ -52,56 +51,36 @@ def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return out.view(np.int64), counts
 
 
-def contexts_of(tokens: np.ndarray, counts: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Each token's restaurant; ``frequent`` has the sorted hashes of the words with their own."""
-    own = np.full(len(tokens), RARE_CONTEXT, np.int32)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-        own = np.where(frequent[at] == tokens, at + 2, RARE_CONTEXT).astype(np.int32)
-    before = np.empty_like(own)
-    before[1:] = own[:-1]
-    before[np.cumsum(counts) - counts] = START_CONTEXT
-    return before
+def contexts_of(tokens: np.ndarray) -> np.ndarray:
+    """The word before each token; a text's first word follows the END of the text before."""
+    return np.append(np.array([END], np.uint64).view(np.int64), tokens[:-1])[: len(tokens)]
 
 
-def _distinct(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct rows of some columns, and how often each occurs."""
-    order = np.lexsort(columns[::-1])
-    ordered = [c[order] for c in columns]
-    new = np.ones(len(order), bool)
-    new[1:] = np.any([c[1:] != c[:-1] for c in ordered], axis=0)
-    starts = np.flatnonzero(new)
-    return [c[starts] for c in ordered], np.diff(np.append(starts, len(order)))
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One hash for each pair of hashes, the same as ``pair_key`` gives."""
+    c = contexts.view(np.uint64)
+    return ((c << np.uint64(1)) ^ (c >> np.uint64(63)) ^ words.view(np.uint64)).view(np.int64)
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n) over all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch.column("text"), 16 << 20):
-                words, n = np.unique(token_hashes(part)[0], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"word": words, "n": n})
-
-    return texts.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+def pair_key() -> Column:
+    context = F.col("context")
+    return F.shiftleft(context, 1).bitwiseXOR(F.shiftrightunsigned(context, 63)).bitwiseXOR(F.col("word"))
 
 
-def pair_counts(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(word, contexts, ns): how often each word follows each context, one row a word."""
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """(context, word, n): how often each word follows each other one, counted in parts that are still to be added up."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text"), 16 << 20):
-                tokens, counts = token_hashes(part)
-                (words, contexts), n = _distinct(tokens, contexts_of(tokens, counts, frequent))
-                yield pa.RecordBatch.from_pydict({"word": words, "context": contexts, "n": n})
+                words = token_hashes(part)[0]
+                contexts = contexts_of(words)
+                _, first, n = np.unique(pair_keys(contexts, words), return_index=True, return_counts=True)
+                order = np.argsort(contexts[first])  # neighbours with one context compress well
+                first, n = first[order], n[order]
+                yield pa.RecordBatch.from_pydict({"context": contexts[first], "word": words[first], "n": n})
 
-    pairs = texts.select("text").mapInArrow(count, "word bigint, context int, n bigint")
-    # A word has at most one entry for each of the few hundred restaurants.
-    return (
-        pairs.groupBy("word", "context").agg(F.sum("n").alias("n"))
-        .groupBy("word").agg(F.sort_array(F.collect_list(F.struct("context", "n"))).alias("s"))
-        .select("word", F.col("s.context").alias("contexts"), F.col("s.n").alias("ns")))
+    return texts.select("text").mapInArrow(count, "context bigint, word bigint, n bigint")
 
 
 def seat(n: np.ndarray, openness: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -123,177 +102,160 @@ def seat(n: np.ndarray, openness: np.ndarray, discount: float, rng: np.random.Ge
     return tables
 
 
+def seated(number: int, word: Column, n: Column, openness: Column) -> Column:
+    """A new number of tables for each dish."""
+
+    def draw(word: pa.Array, n: pa.Array, openness: pa.Array) -> pa.Array:
+        if not len(word):
+            return pa.array([], pa.int64())
+        # The same rows give the same draws if a lost task runs again.
+        rng = np.random.default_rng([number, word[0].as_py() & 0xFFFFFFFF, len(word)])
+        return pa.array(seat(n.to_numpy(), openness.to_numpy(), DISCOUNT, rng), pa.int64())
+
+    return F.arrow_udf(draw, "bigint").asNondeterministic()(word, n, openness)
+
+
 @dataclass
-class Totals:
-    """Customers and tables of every restaurant and of their parent, and the number of distinct words."""
+class Sample:
+    """What one seating says: the parent's probability of each word and of an unseen one, and each restaurant's tables."""
 
-    customers: np.ndarray
-    tables: np.ndarray
+    parents: DataFrame
+    unseen: float
+    contexts: DataFrame
     parent_tables: int
-    words: int
-
-    def backoff(self) -> np.ndarray:
-        """By restaurant, the probability of asking the parent."""
-        return (STRENGTH + DISCOUNT * self.tables) / (STRENGTH + np.maximum(self.customers, self.tables))
 
-    def parent(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """The parent's probability of words with so many customers and tables there."""
-        total = STRENGTH + self.tables.sum()
-        return (customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * self.parent_tables) / (self.words + 1)) / total
 
+def sample_of(seating: DataFrame, words: DataFrame, contexts: DataFrame, n_words: int, parent_tables: int, number: int) -> Sample:
+    """Total the tables of a seating by word and by context, and seat the parent's customers."""
 
-def sweep(words: DataFrame, totals: Totals, number: int) -> DataFrame:
-    """Add the present seating's probabilities, once the first sweeps are over, and resample it."""
-    keep = number >= SWEEPS - AVERAGED
+    def tables_by(key: str, lone: DataFrame) -> DataFrame:
+        both = lone.select(key, F.col("lone").alias("tables")).unionByName(seating.select(key, "tables"))
+        return both.groupBy(key).agg(F.sum("tables").alias("tables"))
 
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("contexts")
-            contexts = lists.flatten().to_numpy()
-            n = batch.column("ns").flatten().to_numpy()
-            lengths = np.diff(lists.offsets.to_numpy())
-            starts = np.cumsum(lengths) - lengths
-            word = batch.column("word").to_numpy()
-            # The same words give the same draws if a lost task runs again.
-            rng = np.random.default_rng([number, int(word[0]) & 0xFFFFFFFF, len(word)]) if len(word) else None
-            if not len(word):
-                continue
-            parent = totals.parent(batch.column("customers").to_numpy(), batch.column("tables").to_numpy())
-            each = np.repeat(parent, lengths)
-            t = seat(n, (STRENGTH + DISCOUNT * totals.tables[contexts]) * each, DISCOUNT, rng)
-            customers = np.add.reduceat(t, starts)
-            base = (STRENGTH + DISCOUNT * totals.parent_tables) / (totals.words + 1)
-            tables = seat(customers, np.full(len(customers), base), DISCOUNT, rng)
-            # Probabilities belong to the seating that the totals describe, the one before this sweep.
-            p = (n - DISCOUNT * batch.column("ts").flatten().to_numpy()) / (STRENGTH + totals.customers[contexts]) + totals.backoff()[contexts] * each
-            summed = batch.column("ps").flatten().to_numpy() + p * keep
-            offsets = pa.array(np.append(starts, len(n)), pa.int32())
-            yield pa.RecordBatch.from_pydict({
-                "word": word, "contexts": pa.ListArray.from_arrays(offsets, pa.array(contexts)),
-                "ns": pa.ListArray.from_arrays(offsets, pa.array(n)), "ts": pa.ListArray.from_arrays(offsets, pa.array(t)),
-                "ps": pa.ListArray.from_arrays(offsets, pa.array(summed)), "customers": customers, "tables": tables,
-                "parents": pa.array([a + [b] * keep for a, b in zip(batch.column("parents").to_pylist(), parent.tolist(), strict=True)],
-                                    pa.list_(pa.float64())),
-            })
-
-    kind = ("word bigint, contexts array<int>, ns array<bigint>, ts array<bigint>, ps array<double>, "
-            "customers bigint, tables bigint, parents array<double>")
-    return stored(words.mapInArrow(resample, kind), "seating")
-
-
-def totals_of(words: DataFrame, n_contexts: int, n_words: int) -> Totals:
-    customers, tables = np.zeros(n_contexts), np.zeros(n_contexts)
-    for r in (words.select(F.explode(F.arrays_zip("contexts", "ns", "ts")).alias("s")).groupBy("s.contexts")
-              .agg(F.sum("s.ns").alias("n"), F.sum("s.ts").alias("t")).collect()):
-        customers[r.contexts], tables[r.contexts] = r.n, r.t
-    return Totals(customers, tables, words.agg(F.coalesce(F.sum("tables"), F.lit(0))).first()[0], n_words)
+    openness = F.lit((STRENGTH + DISCOUNT * parent_tables) / (n_words + 1))
+    parent = tables_by("word", words).withColumnRenamed("tables", "customers")
+    parent = stored(parent.withColumn("tables", seated(number, F.col("word"), F.col("customers"), openness)), "parent")
+    customers, tables = parent.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0))).first()
+    base, total = (STRENGTH + DISCOUNT * tables) / (n_words + 1), STRENGTH + customers
+    return Sample(
+        parent.select("word", ((F.col("customers") - DISCOUNT * F.col("tables") + base) / total).alias("parent")),
+        base / total, stored(tables_by("context", contexts), "contexts"), tables)
 
 
 @dataclass
 class Model:
-    """A trained model: one row a word with its count and probabilities, and each kept sample's backoff."""
+    """A trained model.
+
+    ``pairs`` has each pair's count and mean number of tables, ``words`` each
+    word's count and the parent's probability of it in each kept sample, and
+    ``contexts`` each restaurant's customers and probability of asking the parent.
+    """
 
+    pairs: DataFrame
     words: DataFrame
-    frequent: np.ndarray
-    backoff: np.ndarray
-    unseen: np.ndarray
+    contexts: DataFrame
+    unseen: list[float]
     n_tokens: int
     n_words: int
 
 
 def train(texts: DataFrame) -> Model:
     """Fit the model to all rows of ``texts``."""
-    counts = stored(word_counts(texts), "words")
-    n_words, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    # Shares of the total bound how many words pass.
-    frequent = np.sort(np.array(
-        [r.word for r in counts.where(F.col("n") >= max(2, n_tokens * CONTEXT_SHARE)).select("word").collect()], np.int64))
-    words = stored(pair_counts(texts, frequent).withColumns({
-        "ts": F.transform("ns", lambda n: F.lit(1).cast("bigint")),
-        "ps": F.transform("ns", lambda n: F.lit(0.0)),
-        "customers": F.size("ns").cast("bigint"), "tables": F.lit(1).cast("bigint"),
-        "parents": F.expr("cast(array() AS array<double>)")}), "seating")
-    backoff, unseen = [], []
-    for number in range(SWEEPS):
-        totals = totals_of(words, len(frequent) + 2, n_words)
-        if number >= SWEEPS - AVERAGED:
-            backoff.append(totals.backoff())
-            unseen.append(float(totals.parent(np.zeros(1), np.zeros(1))[0]))
-        words = sweep(words, totals, number)
-    words = words.select("word", F.aggregate("ns", F.lit(0).cast("bigint"), lambda a, n: a + n).alias("n"), "contexts",
-                         F.transform("ps", lambda p: p / AVERAGED).alias("ps"), "parents")
-    return Model(words, frequent, np.array(backoff), np.array(unseen), n_tokens, n_words)
-
-
-def score_texts(docs: DataFrame, model: Model) -> DataFrame:
+    pairs = stored(pair_counts(texts).groupBy("context", "word").agg(F.sum("n").alias("n")), "pairs")
+    lone = F.sum((F.col("n") == 1).cast("bigint")).alias("lone")
+    words = stored(pairs.groupBy("word").agg(F.sum("n").alias("n"), lone), "words")
+    contexts = stored(pairs.groupBy("context").agg(F.sum("n").alias("customers"), lone), "contexts")
+    n_words, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    # A single customer always has one table, so only the other pairs are seated again.
+    one = F.lit(1).cast("bigint")
+    seating = pairs.where("n > 1").select("context", "word", "n", one.alias("tables"), (one - one).alias("summed"))
+    sample = sample_of(seating, words, contexts, n_words, n_words, 0)
+    samples = []
+    for number in range(1, SWEEPS + 1):
+        openness = (STRENGTH + DISCOUNT * F.col("all_tables")) * F.col("parent")
+        seating = stored(
+            seating.join(sample.parents, "word").join(sample.contexts.withColumnRenamed("tables", "all_tables"), "context")
+            .select("context", "word", "n", seated(number, F.col("word"), F.col("n"), openness).alias("tables"),
+                    (F.col("summed") + F.col("tables") * int(bool(samples))).alias("summed")), "seating")
+        sample = sample_of(seating, words, contexts, n_words, sample.parent_tables, number)
+        if number > SWEEPS - AVERAGED:
+            samples.append(sample)
+    backoff = []
+    for k, kept in enumerate(samples):
+        words = words.join(kept.parents.withColumnRenamed("parent", f"p{k}"), "word")
+        contexts = contexts.join(kept.contexts.withColumnRenamed("tables", f"t{k}"), "context")
+        backoff.append((STRENGTH + DISCOUNT * F.col(f"t{k}")) / (STRENGTH + F.col("customers")))
+    mean_tables = (F.col("summed") + F.col("tables")) / AVERAGED
+    return Model(
+        pairs.where("n = 1").select("context", "word", "n", F.lit(1.0).alias("tables")).unionByName(
+            seating.select("context", "word", "n", mean_tables.alias("tables"))),
+        words.select("word", F.col("n").alias("count"), F.array(*(f"p{k}" for k in range(AVERAGED))).alias("parents")),
+        contexts.select("context", "customers", F.array(*backoff).alias("backoff")),
+        [kept.unseen for kept in samples], n_tokens, n_words)
+
+
+def with_probabilities(pairs: DataFrame, model: Model) -> DataFrame:
+    """Each pair of the training texts or of ``pairs`` once: context, word, n, count and p.
+
+    n is the pair's count in both, count the word's in training, and p its
+    probability after the context.
+    """
+    own = F.col("n") - DISCOUNT * F.col("tables")
+    both = (
+        model.pairs.select("context", "word", "n", own.alias("own"))
+        .unionByName(pairs.select("context", "word", "n", F.lit(0.0).alias("own")))
+        .groupBy("context", "word").agg(F.sum("n").alias("n"), F.sum("own").alias("own")))
+    # An empty restaurant always asks the parent.
+    above = sum((F.coalesce(F.col("backoff")[k], F.lit(1.0)) * F.coalesce(F.col("parents")[k], F.lit(unseen))
+                 for k, unseen in enumerate(model.unseen)), F.lit(0.0)) / AVERAGED
+    p = F.col("own") / (STRENGTH + F.coalesce("customers", F.lit(0))) + above
+    return both.join(model.words, "word", "left").join(model.contexts, "context", "left").select(
+        "context", "word", "n", F.coalesce("count", F.lit(0)).alias("count"), p.alias("p"))
+
+
+def score_texts(docs: DataFrame, model: Model, new: DataFrame | None = None) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_tokens, n_known, base_score and score.
 
     score is the model's log10 probability of the text with its end;
     base_score is that of a unigram model with 0.1 added to every count. A null
-    or empty text consists of its end.
+    or empty text consists of its end. ``new`` has all rows of ``docs`` that the
+    model was not trained on; without it, every row counts as one.
     """
-    sent_words = model.words.where(F.col("n") >= model.n_tokens * SENT_SHARE).toArrow().sort_by("word").combine_chunks()
-    lists = sent_words["contexts"].combine_chunks() if sent_words.num_rows else pa.array([], pa.list_(pa.int32()))
-    table = {
-        "word": sent_words["word"].to_numpy(), "n": sent_words["n"].to_numpy(),
-        "parents": np.array(sent_words["parents"].to_pylist(), float).reshape(-1, AVERAGED),
-        "row": np.repeat(np.arange(sent_words.num_rows), np.diff(lists.offsets.to_numpy()) if len(lists) else 0),
-        "context": lists.flatten().to_numpy() if len(lists) else np.zeros(0, np.int32),
-        "p": sent_words["ps"].combine_chunks().flatten().to_numpy() if len(lists) else np.zeros(0),
-    }
-    width, frequent, backoff = len(model.frequent) + 2, model.frequent, model.backoff
+    pairs = stored(with_probabilities(pair_counts(docs if new is None else new), model).select(pair_key().alias("pair"), "n", "count", "p"), "pairs")
+    least = (pairs.agg(F.sum("n")).first()[0] or 0) * SENT_SHARE
+    frequent = pairs.where(F.col("n") >= least).select("pair", "count", "p").toArrow().sort_by("pair")
+    sent = docs.sparkSession.sparkContext.broadcast({c: frequent[c].to_numpy() for c in frequent.column_names})
     floor, smooth = 0.1, model.n_tokens + 0.1 * (model.n_words + 1)
-    sent = docs.sparkSession.sparkContext.broadcast(table)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        t = sent.value
-        keys = t["row"] * width + t["context"]  # ascending, as rows and their contexts are sorted
+        table = sent.value
+        known, base, p = table["count"] > 0, np.log10((table["count"] + floor) / smooth), np.log10(table["p"])
         for batch in batches:
             done = 0
             for part in text_slices(batch.column("text")):
                 tokens, counts = token_hashes(part)
-                contexts = contexts_of(tokens, counts, frequent)
+                pair = pair_keys(contexts_of(tokens), tokens)
                 doc = np.repeat(np.arange(len(part)), counts)
-                row = np.minimum(np.searchsorted(t["word"], tokens), max(0, len(t["word"]) - 1))
-                held = t["word"][row] == tokens if len(t["word"]) else np.zeros(len(tokens), bool)
-                row, own, context = row[held], doc[held], contexts[held]
-                if len(row):
-                    at = np.minimum(np.searchsorted(keys, row * width + context), len(keys) - 1)
-                    seen = keys[at] == row * width + context
-                    p = np.where(seen, t["p"][at], (t["parents"][row] * backoff.T[context]).mean(axis=1))
-                    base = np.log10((t["n"][row] + floor) / smooth)
-                else:
-                    p = base = np.zeros(0)
-                rare_doc, rare = doc[~held], {"word": tokens[~held], "context": contexts[~held]}
-                offsets = pa.array(np.searchsorted(rare_doc, np.arange(len(part) + 1)), pa.int32())
+                at = np.minimum(np.searchsorted(table["pair"], pair), max(0, len(known) - 1))
+                held = table["pair"][at] == pair if len(known) else np.zeros(len(pair), bool)
+                at, own = at[held], doc[held]
+                offsets = pa.array(np.searchsorted(doc[~held], np.arange(len(part) + 1)), pa.int32())
                 yield pa.RecordBatch.from_pydict({
                     "row": batch.column("row").slice(done, len(part)), "doc_id": batch.column("doc_id").slice(done, len(part)),
-                    "n_tokens": counts, "known": np.bincount(own, minlength=len(part)),
-                    "base": np.bincount(own, base, len(part)).astype(float), "model": np.bincount(own, np.log10(p), len(part)).astype(float),
-                    "rare": pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(
-                        [pa.array(v) for v in rare.values()], names=list(rare))),
+                    "n_tokens": counts, "known": np.bincount(own[known[at]], minlength=len(part)),
+                    "base": np.bincount(own, base[at], len(part)).astype(float), "model": np.bincount(own, p[at], len(part)).astype(float),
+                    "rare": pa.ListArray.from_arrays(offsets, pa.array(pair[~held])),
                 })
                 done += len(part)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        score, f"row bigint, doc_id {id_type}, n_tokens bigint, known bigint, base double, model double, "
-               "rare array<struct<word:bigint,context:int>>"), "scores")
-
-    def constants(values) -> Column:
-        return F.array(*(F.lit(float(v)) for v in values))
-
-    by_parent = sum((constants(b)[F.col("context")] * F.coalesce(F.col("parents")[k], F.lit(float(u)))
-                     for k, (b, u) in enumerate(zip(model.backoff, model.unseen, strict=True))), F.lit(0.0)) / AVERAGED
-    place = F.array_position("contexts", F.col("context"))
+        score, f"row bigint, doc_id {id_type}, n_tokens bigint, known bigint, base double, model double, rare array<bigint>"), "scores")
     rare = (
-        scored.select("row", F.explode("rare").alias("t")).select("row", "t.*").join(
-            model.words.where(F.col("n") < model.n_tokens * SENT_SHARE), "word", "left")
-        .select("row", F.coalesce("n", F.lit(0)).alias("n"),
-                F.when(place > 0, F.get("ps", (place - 1).cast("int"))).otherwise(by_parent).alias("p"))
+        scored.select("row", F.explode("rare").alias("pair")).join(pairs.where(F.col("n") < least), "pair")
         .groupBy("row").agg(
-            F.sum((F.col("n") > 0).cast("bigint")).alias("rare_known"),
-            F.sum(F.log10((F.col("n") + floor) / smooth)).alias("rare_base"), F.sum(F.log10("p")).alias("rare_model")))
+            F.sum((F.col("count") > 0).cast("bigint")).alias("rare_known"),
+            F.sum(F.log10((F.col("count") + floor) / smooth)).alias("rare_base"), F.sum(F.log10("p")).alias("rare_model")))
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),

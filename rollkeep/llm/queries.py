@@ -87,8 +87,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log probability under a model of nine tenths of the documents."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = docs.where(language_model.held_out())
     model = language_model.train(docs.where(~language_model.held_out()))
-    return language_model.score_texts(docs, model).select(
+    return language_model.score_texts(docs, model, held_out).select(
         "doc_id", language_model.held_out().alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 

@@ -33,7 +33,7 @@ def test_base_scores_and_gain_over_them(spark, rows, monkeypatch):
     docs = spark.createDataFrame([(*r, "clash") for r in texts], "doc_id long, text string, n string").repartition(3)
     trained = [t for i, t in texts if zlib.crc32(str(i).encode()) % 10]
     model = lm.train(docs.where(~lm.held_out()))
-    got = {r.doc_id: r for r in lm.score_texts(docs, model).collect()}
+    got = {r.doc_id: r for r in lm.score_texts(docs, model, docs.where(lm.held_out())).collect()}
     counts = Counter(w for t in trained for w in tokens(t))
     total = sum(counts.values())
     assert (model.n_tokens, model.n_words, len(got)) == (total, len(counts), len(texts))
@@ -52,11 +52,21 @@ def test_base_scores_and_gain_over_them(spark, rows, monkeypatch):
 def test_probabilities_of_all_words_sum_to_one(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(made_texts(80, seed=2), 1)], "doc_id long, text string")
     model = lm.train(docs)
-    words = model.words.collect()
-    for context in range(len(model.frequent) + 2):
-        p = sum(r.ps[r.contexts.index(context)] if context in r.contexts else np.mean(np.array(r.parents) * model.backoff[:, context]) for r in words)
-        p += np.mean(model.unseen * model.backoff[:, context])
-        assert abs(p - 1) < 1e-6, (context, p)
+    words = model.words.select("word").union(spark.createDataFrame([(1,)], "word long"))  # and an unseen one
+    contexts = model.contexts.select("context").union(spark.createDataFrame([(2,)], "context long"))
+    sums = lm.with_probabilities(contexts.crossJoin(words).selectExpr("*", "1L AS n"), model).groupBy("context").agg({"p": "sum"}).collect()
+    assert len(sums) == model.n_words + 1  # every word but END, the start of a text (known as END), and an unseen one
+    assert all(abs(total - 1) < 1e-6 for _, total in sums), sums
+
+
+def test_rare_words_set_what_follows(spark):
+    # 600 invented words, each a few thousandths of the tokens at most and always followed by its own partner.
+    rng = random.Random(5)
+    texts = [" ".join(f"a{k} b{k}" for k in rng.choices(range(600), k=40)) for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts, 1), (1001, "a7 b7"), (1002, "a7 b8")], "doc_id long, text string")
+    model = lm.train(docs.where("doc_id < 1000"))
+    score = {r.doc_id: r.score for r in lm.score_texts(docs.where("doc_id > 1000"), model).collect()}
+    assert score[1001] > score[1002] + 2
 
 
 def test_empty_training_and_empty_table(spark, no_docs):
