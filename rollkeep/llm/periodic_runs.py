@@ -96,10 +96,13 @@ def runs_of_texts(texts: list[list[bytes]]) -> dict[int, np.ndarray]:
     parts = np.split(codes, bounds[:-1])
     starts = np.concatenate([[0], bounds[:-1]]) + np.arange(1, len(order) + 1)
     places, periods = _grid(joined(parts), starts + lengths, lengths)
+    text = np.searchsorted(starts, places, side="right") - 1
+    # The same words one period later may already stand in the next text.
+    within = places + periods < (starts + lengths)[text]
+    places, periods, text = places[within], periods[within], text[within]
     if not len(places):
         return {}
     # Only the texts with a candidate need a grammar.
-    text = np.searchsorted(starts, places, side="right") - 1
     texts_left, text = np.unique(text, return_inverse=True)
     new_starts = np.concatenate([[0], np.cumsum(lengths[texts_left])[:-1]]) + np.arange(1, len(texts_left) + 1)
     places = places - starts[texts_left][text] + new_starts[text]

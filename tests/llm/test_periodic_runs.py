@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from rollkeep.llm.grammar import Grammar
-from rollkeep.llm.periodic_runs import find_periodic_runs, strongest_run
+from rollkeep.llm.periodic_runs import find_periodic_runs, runs_of_texts, strongest_run
 
 
 def plain_runs(words):
@@ -58,6 +58,14 @@ def test_runs_and_collapsed_text_equal_a_plain_search(spark, rows):
     assert several > 10
 
 
+def test_no_run_goes_on_in_the_next_text():
+    # Made-up texts of equal length, each of which begins with the words that the others end with.
+    shared = [b"w%d" % i for i in range(24)]
+    texts = [[*shared, *(b"own%d-%d" % (k, i) for i in range(80 + k)), *shared] for k in range(6)]
+    assert runs_of_texts(texts) == {}
+    assert list(runs_of_texts([*texts, texts[0] + shared * 3])) == [6]
+
+
 def test_common_extensions_equal_a_plain_comparison():
     rng = np.random.default_rng(1)
     for n in (2, 3, 10, 40, 90):
