@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from rollkeep.operators import nested, review
 from rollkeep.operators.history import ARRIVAL, address_history
+from rollkeep.operators.key_profile import key_profile
 from rollkeep.operators import rollups
 from rollkeep.plans.order_docs import rollup_lines
 from rollkeep.sources import json_lines
 from rollkeep.sources.batch_table import BatchTable
-from rollkeep.sources.layout import ORDER_LAYOUT_ITEMS_AS_STRUCT, ROLLUP_LAYOUT
+from rollkeep.sources.layout import ORDER_LAYOUT, ORDER_LAYOUT_ITEMS_AS_STRUCT, ROLLUP_LAYOUT
 from rollkeep.sources.tables import read_table
 from rollkeep.workdir import in_ranges, new_work_dir
 
@@ -306,3 +307,8 @@ def feed_late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each customer lived when an order arrived, as dated versions of the address."""
     return address_history(json_lines.parse_order_lines(feed_lines(spark, tables_dir), keep=ARRIVAL))
+
+
+def feed_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key and value type that the landed lines carry, against the declared orders layout."""
+    return key_profile(feed_lines(spark, tables_dir), ORDER_LAYOUT)
