@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from rollkeep.operators import nested, review
 from rollkeep.operators.history import ARRIVAL, address_history
 from rollkeep.operators.key_profile import key_profile
+from rollkeep.operators.withdrawal import FileRollup
 from rollkeep.operators import rollups
 from rollkeep.plans.order_docs import rollup_lines
-from rollkeep.sources import json_lines
+from rollkeep.sources import json_lines, line_repair
 from rollkeep.sources.batch_table import BatchTable
 from rollkeep.sources.layout import ORDER_LAYOUT, ORDER_LAYOUT_ITEMS_AS_STRUCT, ROLLUP_LAYOUT
 from rollkeep.sources.tables import read_table
@@ -108,6 +109,28 @@ def order_scan_corrupt_capture(spark: SparkSession, tables_dir: str, root: str |
         "file_name", "line_no", "landed_at", "raw", "reason")
 
 
+def feed_line_repair(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Mend the feed's bad lines and put the mended orders into the orders table.
+
+    ``<root>/orders`` first gets every order as it was read, those of bad lines in
+    a folder of their own. The mended orders then replace that folder. Lines
+    beyond repair go with raw text and reason to ``<root>/quarantine``. Returns
+    the mended orders.
+    """
+    root = root or new_work_dir(spark, "repair")
+    read = json_lines.classify_lines(feed_lines(spark, tables_dir), legacy_alias=True)
+    read.withColumns({
+        "raw": F.when(F.col("reason").isNotNull(), F.col("raw")), "part": F.when(F.col("reason").isNull(), "sound").otherwise("bad"),
+    }).write.partitionBy("part").parquet(f"{root}/orders")
+    bad = spark.read.schema(f"{read.schema.toDDL()}, part string").parquet(f"{root}/orders").where("part = 'bad'")
+    line_repair.mend_lines(bad, ["file_name", "line_no"]).write.parquet(f"{root}/mended")
+    mended = spark.read.schema(read.schema).parquet(f"{root}/mended")
+    mended.where("reason IS NOT NULL").select("file_name", "line_no", "raw", "reason").write.parquet(f"{root}/quarantine")
+    repaired = mended.where("reason IS NULL").select("file_name", "line_no", *ORDER_LAYOUT.fieldNames())
+    repaired.write.mode("overwrite").parquet(f"{root}/orders/part=bad")
+    return repaired
+
+
 def feed_customer_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer rollup recomputed over every landed line."""
     return rollups.customer_rollup(feed_line_rows(spark, tables_dir))
@@ -312,3 +335,15 @@ def customer_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every key and value type that the landed lines carry, against the declared orders layout."""
     return key_profile(feed_lines(spark, tables_dir), ORDER_LAYOUT)
+
+
+def feed_file_withdrawal(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Withdraw the file with the most line rows from the feed's rollup; returns what changes for its customers.
+
+    Of several such files, the first by name.
+    """
+    table = FileRollup(spark, root or new_work_dir(spark, "by-file"))
+    lines = file_line_rows(spark, tables_dir)
+    table.deliver(lines)
+    largest = lines.groupBy("file_name").count().orderBy(F.desc("count"), "file_name").first()
+    return table.withdraw(largest.file_name if largest else "")

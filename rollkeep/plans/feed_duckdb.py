@@ -361,3 +361,60 @@ SELECT customer_id, version, city, state, pincode, valid_from,
        lead(valid_from) OVER (PARTITION BY customer_id ORDER BY version) AS valid_to, orders
 FROM runs
 """
+
+ROLLUP_EXACT_STATELESS = FEED_CUSTOMER_ROLLUP
+
+# Only the last version of an order to arrive counts; orders without an id all count.
+ROLLUP_LATEST_VERSIONS = f"""
+WITH {FEED_ORDERS}, versions AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS age
+  FROM feed_orders WHERE line_items_alias IS NOT NULL
+)
+SELECT {_ROLLUP_SELECT}
+FROM (
+  SELECT order_id, customer_id, u.item.order_item_id AS item_id, u.item.order_item_subtotal AS subtotal
+  FROM versions v, unnest(v.line_items_alias) AS u(item) WHERE order_id IS NULL OR age = 1
+) GROUP BY customer_id
+"""
+
+STREAM_QUARANTINE = f"""
+WITH {FEED_ORDERS}, {FEED_FILES}, bad AS ({ORDER_SCAN_CORRUPT_CAPTURE})
+SELECT o.file_name, o.line_no, ff.batch_id, CASE WHEN b.raw IS NULL THEN 'orders' ELSE 'quarantine' END AS stored_in,
+       CASE WHEN b.raw IS NULL THEN o.order_id END AS order_id, b.reason, b.raw
+FROM feed_orders o JOIN feed_files ff USING (file_name) LEFT JOIN bad b USING (file_name, line_no)
+"""
+
+# Exact totals over each day and the two before it.
+RECENT_TOTALS = f"""
+WITH {FEED_ORDERS}, {FEED_LINES}, dated AS (
+  SELECT l.*, CAST(f.landed_at AS DATE) AS landed
+  FROM feed_lines l JOIN (SELECT DISTINCT file_name, line_no, landed_at FROM order_feed) f USING (file_name, line_no)
+),
+days AS (
+  SELECT CAST(unnest(generate_series(min(landed_at)::DATE, max(landed_at)::DATE, INTERVAL 1 DAY)) AS DATE) AS day FROM order_feed
+)
+SELECT day, {_ROLLUP_SELECT} FROM days JOIN dated ON landed BETWEEN day - 2 AND day GROUP BY day, customer_id
+"""
+
+ROLLUP_AS_OF = f"""
+WITH states AS ({STREAM_COMPLETE_SNAPSHOTS}),
+marked AS (
+  SELECT *, lag(batch_id) OVER w IS NULL OR (orders_placed, products_purchased, amount_spent) IS DISTINCT FROM
+    lag((orders_placed, products_purchased, amount_spent)) OVER w AS starts
+  FROM states WINDOW w AS (PARTITION BY customer_id ORDER BY batch_id)
+)
+SELECT customer_id, batch_id AS from_batch, lead(batch_id) OVER (PARTITION BY customer_id ORDER BY batch_id) - 1 AS to_batch,
+       orders_placed, products_purchased, amount_spent
+FROM marked WHERE starts
+"""
+
+# The largest file's customers, with and without that file.
+FEED_FILE_WITHDRAWAL = f"""
+WITH {FEED_ORDERS}, {FEED_LINES},
+largest AS (SELECT file_name FROM feed_lines GROUP BY file_name ORDER BY count(*) DESC, file_name LIMIT 1),
+marked AS (SELECT l.*, l.file_name = g.file_name AS gone FROM feed_lines l, largest g)
+SELECT customer_id, count(DISTINCT order_id) AS orders_before, count(item_id) AS lines_before, CAST(sum(subtotal) AS DOUBLE) AS amount_before,
+       count(DISTINCT order_id) FILTER (NOT gone) AS orders_after, count(item_id) FILTER (NOT gone) AS lines_after,
+       CAST(sum(subtotal) FILTER (NOT gone) AS DOUBLE) AS amount_after
+FROM marked GROUP BY customer_id HAVING bool_or(gone)
+"""

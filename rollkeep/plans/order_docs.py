@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rollkeep.operators import nested, review
 from rollkeep.operators import rollups
+from rollkeep.operators.heavy_keys import heavy_keys
 from rollkeep.operators.rollups import GROUP_MEASURES
 from rollkeep.sources.tables import read_table
 from rollkeep.workdir import in_ranges
@@ -218,3 +219,8 @@ def customer_spend_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
             "customer_id", (F.col("n_before") + F.col("place")).alias("spend_rank"),
             F.col("amount").cast("double").alias("amount_spent"), (F.col("amount").cast("double") / total).alias("share"),
             ((F.col("sum_before") + F.col("running")).cast("double") / total).alias("running_share")))
+
+
+def heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with more than a thousandth of all order lines, found in one pass and fixed memory."""
+    return heavy_keys(rollup_lines(spark, tables_dir), "customer_id")

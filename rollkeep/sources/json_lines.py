@@ -2,8 +2,8 @@
 
 Two entry points share one parser:
 
-* :func:`read_json_orders` reads a directory of JSON Lines files with
-  Spark's JSON reader (batch or streaming).
+* :func:`read_json_orders` reads a directory of JSON Lines files (batch or
+  streaming).
 * :func:`parse_order_lines` parses a column of raw lines, such as the
   landed feed table, keeping each line's provenance columns.
 
@@ -15,12 +15,15 @@ of NULLs, and undeclared keys are ignored. Blank lines give no row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollkeep.sources.layout import (
+    HEADER_FIELDS,
+    ITEM_FIELDS,
     ITEMS_TYPE,
     LEGACY_ITEMS_KEY,
     ORDER_LAYOUT,
@@ -46,17 +49,20 @@ def read_json_orders(
 ) -> DataFrame:
     """Read a directory of JSON Lines orders under a declared layout.
 
+    Files are read as text and parsed like any other lines, since Spark's JSON
+    reader takes numbers in quotes and text after an object.
     ``layout`` is a ``StructType`` or a DDL string; it is never inferred.
     With ``streaming=True`` the directory is watched and each new file is
     read once; ``files_per_batch`` caps the files taken per micro-batch.
     """
     reader = spark.readStream if streaming else spark.read
-    reader = reader.schema(layout).option("mode", "PERMISSIVE")
+    if isinstance(layout, str):
+        layout = T.StructType.fromDDL(layout)
     if streaming:
         reader = reader.option("maxFileAge", ANY_AGE)
     if streaming and files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(path)
+    return parse_order_lines(reader.text(path), line_col="value", keep=(), layout=layout)
 
 
 def is_blank(line: Column) -> Column:
@@ -78,6 +84,32 @@ def _typed(line: Column) -> Column:
     return F.regexp_replace(line, F.lit(_WRONG_TYPE), F.lit('"-"'))
 
 
+def _json_type(doc: Column, path: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
+
+
+def _mistyped_at_its_place(line: Column) -> Column:
+    """Whether a declared text or money field holds another type, for a line that :data:`_WRONG_TYPE` found a match in.
+
+    The pattern finds the field's name anywhere, also under undeclared keys.
+    """
+    doc = F.try_parse_json(line)
+    texts = [F.coalesce(~_json_type(doc, f"$.{name}").isin("STRING", "VOID"), F.lit(False))
+             for name, kind in HEADER_FIELDS if isinstance(kind, T.StringType)]
+    money = [name for name, kind in ITEM_FIELDS if isinstance(kind, T.DecimalType)]
+    quoted = F.exists(
+        F.coalesce(F.try_variant_get(doc, "$.line_items", "array<variant>"), F.array()),
+        lambda item: reduce(Column.__or__, [F.coalesce(_json_type(item, f"$.{name}") == "STRING", F.lit(False)) for name in money]))
+    # No document: a key stands twice in the line, and either value may count.
+    return doc.isNull() | reduce(Column.__or__, texts) | quoted
+
+
+def with_legacy_items(line: Column) -> Column:
+    """The line with its legacy ``line_iems`` key named ``line_items``, unless it has that key too."""
+    legacy = line.contains(f'"{LEGACY_ITEMS_KEY}"') & ~F.array_contains(F.json_object_keys(line), "line_items")
+    return F.when(legacy, F.regexp_replace(line, rf'"{LEGACY_ITEMS_KEY}"(\s*:)', '"line_items"$1')).otherwise(line)
+
+
 def _parse(line: Column, layout: T.StructType) -> Column:
     """Parse a line inside a frame that only one whole JSON object fits.
 
@@ -154,6 +186,7 @@ def classify_lines(
     line_col: str = "line",
     keep: Sequence[str] = PROVENANCE,
     layout: T.StructType = ORDER_LAYOUT,
+    legacy_alias: bool = False,
 ) -> DataFrame:
     """Parse non-blank lines and label each one good or bad.
 
@@ -162,14 +195,19 @@ def classify_lines(
     one JSON object, ``type_mismatch`` for a well-formed object in which
     some declared field, item fields included, holds a value of the wrong
     JSON type. Absent keys, undeclared keys and JSON null are not bad.
-    One parse serves both the values and the label.
+    One parse serves both the values and the label. With ``legacy_alias=True``
+    the legacy key stands for an absent ``line_items`` in both.
     """
     line = F.col(line_col)
+    read = with_legacy_items(line) if legacy_alias else line
+    renamed = F.col("__typed") != F.col("__line")
     parsed = (
-        lines.where(~is_blank(line)).select(*keep, line.alias("raw"), _typed(line).alias("__typed"))
-        .select(*keep, "raw", "__typed", _parse(F.col("__typed"), layout).alias("__p"))
+        lines.where(~is_blank(line)).select(*keep, line.alias("raw"), read.alias("__line"))
+        .select("*", _typed(F.col("__line")).alias("__typed"))
+        .select("*", _parse(F.col("__typed"), layout).alias("__p"))
         .select(*keep, "raw", _order("__p").alias("__o"),
-                (F.col(f"__p.{CORRUPT_COLUMN}").isNotNull() | (F.col("__typed") != F.col("raw"))).alias("__mistyped")))
+                F.when(F.col(f"__p.{CORRUPT_COLUMN}").isNotNull(), True)
+                .when(renamed, _mistyped_at_its_place(F.col("__line"))).otherwise(False).alias("__mistyped")))
     reason = F.when(F.col("__o").isNull(), REASON_MALFORMED).when(F.col("__mistyped"), REASON_TYPE_MISMATCH)
     return parsed.select(*keep, *[F.col(f"__o.{f.name}").alias(f.name) for f in layout.fields], "raw", reason.alias("reason"))
 

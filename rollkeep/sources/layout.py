@@ -10,6 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+
+
+def record(**fields: T.DataType) -> T.StructType:
+    """A layout of the named fields, all of which may be NULL."""
+    return T.StructType([T.StructField(name, kind, True) for name, kind in fields.items()])
+
+
 # Fields of one line item, in the declared order.
 ITEM_FIELDS = [
     ("order_item_id", T.LongType()),

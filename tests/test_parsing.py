@@ -213,6 +213,14 @@ def test_read_json_orders_binds_by_name(spark, scratch):
     assert rows[4].line_items is None and rows[4].customer_id == 8
 
 
+def test_files_are_read_as_strictly_as_lines(spark, scratch):
+    # Invented lines with faults that Spark's own JSON reader lets through.
+    lines = ['{"order_id":1,"line_items":[{"order_item_subtotal":"5.00"}]}', '{"order_id":2} trailing', '{"order_id":3,"city":7}', ' ', '{"order_id":4']
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{scratch}/orders")
+    got = [tuple(r)[:1] + (r.city, r.line_items) for r in json_lines.read_json_orders(spark, f"{scratch}/orders").collect()]
+    assert got == [(1, None, [(None,) * 5]), (None, None, None), (3, None, None), (None, None, None)]
+
+
 # Random made-up order lines: every field may be absent, null, of the
 # wrong JSON type, or written with odd spacing, key order and extra keys;
 # some lines are cut short or left blank.
