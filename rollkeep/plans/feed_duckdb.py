@@ -418,3 +418,15 @@ SELECT customer_id, count(DISTINCT order_id) AS orders_before, count(item_id) AS
        CAST(sum(subtotal) FILTER (NOT gone) AS DOUBLE) AS amount_after
 FROM marked GROUP BY customer_id HAVING bool_or(gone)
 """
+
+# The rollup now against the rollup after a quarter of the files.
+STREAM_STATE_AUDIT = f"""
+WITH now AS ({FEED_CUSTOMER_ROLLUP}),
+old AS (SELECT * FROM ({STREAM_COMPLETE_SNAPSHOTS}) WHERE batch_id = (SELECT count(DISTINCT file_name) // 4 FROM order_feed))
+SELECT n.customer_id, n.orders_placed AS state_orders, n.products_purchased AS state_lines, n.amount_spent AS state_amount,
+       o.orders_placed AS table_orders, o.products_purchased AS table_lines, o.amount_spent AS table_amount,
+       CASE WHEN o.batch_id IS NULL THEN 'missing' ELSE 'stale' END AS status
+FROM now n LEFT JOIN old o ON n.customer_id IS NOT DISTINCT FROM o.customer_id
+WHERE o.batch_id IS NULL OR (n.orders_placed, n.products_purchased, n.amount_spent)
+      IS DISTINCT FROM (o.orders_placed, o.products_purchased, o.amount_spent)
+"""

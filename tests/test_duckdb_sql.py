@@ -27,6 +27,7 @@ JOBS = [
         "feed_customer_rollup", "feed_rollup_with_alias", "archive_and_feed_rollup", "money_precision_drift",
         "feed_ingest_audit", "batch_emission_profile", "cross_batch_order_ids", "feed_quarantine_rollup",
         "batch_deltas", "feed_late_files", "customer_address_history",
+        "feed_file_withdrawal",
     ]
 ] + [(views, feed_duckdb, "sql_view_rollup")]
 
