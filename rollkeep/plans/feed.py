@@ -153,9 +153,8 @@ def archive_and_feed_rollup(spark: SparkSession, tables_dir: str, root: str | No
     """
     docs = rollup_lines(spark, tables_dir)
     lines = docs.unionByName(feed_line_rows(spark, tables_dir).select(*docs.columns))
-    table = BatchTable(spark, root or new_work_dir(spark, "customer-rollup"), ROLLUP_LAYOUT)
-    last = table.last_batch()
-    table.write(rollups.customer_rollup(lines), batch_id=0 if last is None else last + 1)
+    table = BatchTable(spark, root or new_work_dir(spark, "customer-rollup"), ROLLUP_LAYOUT, slots=2).create()
+    table.write(rollups.customer_rollup(lines), table.last_batch() + 1)
     return table.latest()
 
 

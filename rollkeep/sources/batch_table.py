@@ -1,20 +1,12 @@
-"""A result table kept as one Parquet folder per batch id.
+"""A result table written by Spark one batch at a time.
 
-Parquet has no transactions and no ``MERGE``, and a micro-batch may run
-again under the same id after a failure. Keying every write by its batch
-id makes that safe:
+    <root>/batches/slot=N             the rows of batch N
+    <root>/folded/kind=KIND/upto=N    all batches up to N, read as KIND and stored
 
-    <root>/after=F/batch_id=N/attempt=A   the rows of batch N
-    <root>/after=F/fold=KIND/attempt=A    all batches up to F, folded
-
-An attempt counts once Spark has marked it complete, and for a table fed by
-a stream only once the stream's checkpoint has committed the batch
-(``commit_log``). Of several complete attempts readers take the one with
-the highest number. Attempts are numbered from what is stored, not by a
-clock, so a rerun always supersedes what came before it. Nothing is ever
-deleted. Batch ``-1`` holds the starting contents.
-
-The current table is derived from the folders at read time:
+A batch that runs again after a failure overwrites its own partition, so it is
+applied once. Every write has a row that marks the batch, which tells an empty
+batch from none. Batch ``-1`` holds the starting contents. The current table is a
+plain query over the partitions:
 
 * :meth:`BatchTable.latest` - the newest batch, for tables rewritten
   whole on every batch;
@@ -23,17 +15,12 @@ The current table is derived from the folders at read time:
 * :meth:`BatchTable.accumulated` - per key, the sum over all batches, for
   tables that receive per-batch deltas.
 
-:meth:`BatchTable.compact` stores such a read as a fold and starts a new
-``after=F`` folder. Later batches go there, and readers open only the newest
-such folder, so what they list and read stays as small as the batches since
-the last fold, however long the table has been kept. One job at a time may
-write to a table.
+:meth:`BatchTable.compact` stores such a read, and later reads of that kind open only
+the newest one and the batches after it. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,187 +29,120 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 SEED_BATCH = -1
-# Stands for the end of the last fold while there is none.
-UNFOLDED = SEED_BATCH - 1
 
 # The three ways to read the table, which are also the kinds of fold.
 LATEST, UPSERTED, ACCUMULATED = "latest", "upserted", "accumulated"
 
-# Spark leaves this file in a folder once all of its rows are written.
-COMPLETE = "_SUCCESS"
-
-
-def paths_like(spark: SparkSession, pattern: str) -> list[str]:
-    """Files and folders that fit a pattern with ``*``, in any store that Spark reads."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    store = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [found.getPath().toString() for found in store.globStatus(path) or ()]
-
-
-def committed_batches(spark: SparkSession, commit_log: str) -> list[int]:
-    """Ids of the batches whose commits a stream's checkpoint still keeps."""
-    names = (path.rsplit("/", 1)[1] for path in paths_like(spark, f"{commit_log}/*"))
-    return [int(name) for name in names if name.isdigit()]
-
-
-def _level(path: str, name: str) -> str:
-    return re.findall(f"/{name}=([^/]+)", path)[-1]
-
-
-def _attempt(path: str) -> int:
-    return int(_level(path, "attempt").split("-")[0])
-
 
 class BatchTable:
     """A table at ``root`` whose rows are written per batch id.
 
     ``stored_layout`` keeps columns in another type than readers get, such as
     exact decimals for money that is added up over batches and read as double.
-    ``stream`` is the streaming query that feeds the table, if one does.
+    With ``slots``, only that many of the newest batches stay stored, which is enough for
+    a table rewritten whole on every batch. ``stream`` is the streaming query that feeds
+    the table, if one does.
     """
 
     stream: StreamingQuery | None = None
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        layout: T.StructType,
-        commit_log: str | None = None,
-        stored_layout: T.StructType | None = None,
-    ):
+    def __init__(self, spark: SparkSession, root: str, layout: T.StructType, stored_layout: T.StructType | None = None, slots: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
         self.stored_layout = stored_layout or layout
-        self.commit_log = commit_log.rstrip("/") if commit_log else None
+        self.slots = slots
 
     # ------------------------------------------------------------ writing
 
     def create(self, seed: DataFrame | None = None) -> BatchTable:
-        """Create the table with ``seed`` rows (or empty) unless it exists."""
-        if not self.written_batch_ids():
-            self.write(seed if seed is not None else self.spark.createDataFrame([], self.layout), SEED_BATCH)
+        """Create the table with ``seed`` rows (or empty) unless it has any batch."""
+        nothing = self.spark.createDataFrame([], self.stored_layout)
+        # Only markers, so that both folders exist and have their columns.
+        self._marked(nothing, kind=F.lit(""), upto=F.lit(SEED_BATCH - 1)).write.mode("ignore").partitionBy("kind", "upto").parquet(f"{self.root}/folded")
+        self._marked(nothing, batch_id=F.lit(None), slot=F.lit(SEED_BATCH - 1)).write.mode("ignore").partitionBy("slot").parquet(f"{self.root}/batches")
+        if self.last_batch() is None:
+            self.write(seed if seed is not None else nothing, SEED_BATCH)
         return self
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the rows of ``batch_id``; a later write of the same id supersedes this one.
-
-        A batch that a fold already covers stays as it was folded.
-        """
-        through, _ = self._newest_fold()
-        self._put(f"{self.root}/after={through}/batch_id={batch_id}", _as(rows, self.stored_layout))
-
-    def compact(self, kind: str, key: str | Sequence[str] | None = None) -> int | None:
-        """Fold all batches so far into one stored ``kind`` read; returns the last batch id it covers.
-
-        From then on the table is read as that kind only. Folding again
-        without new batches changes nothing.
-        """
-        last = self.last_batch()
-        if last is not None and last > self._newest_fold()[0]:
-            self._put(f"{self.root}/after={last}/fold={kind}", self._read(kind, key))
+        """Write the rows of ``batch_id``, in place of any that an earlier run of it wrote."""
+        slot = batch_id % self.slots if self.slots else batch_id
+        self._put(self._marked(_as(rows, self.stored_layout), batch_id=F.lit(batch_id), slot=F.lit(slot)), "batches", "slot")
+
+    def compact(self, kind: str, key: str | Sequence[str] | None = None, upto: int | None = None) -> int | None:
+        """Store a ``kind`` read of the batches so far (or up to ``upto``); returns the last batch id it covers."""
+        last = self.last_batch() if upto is None else upto
+        if last is not None:
+            rows = self.spark.sql(self._query(kind, key, self.stored_layout, last))
+            self._put(self._marked(rows, kind=F.lit(kind), upto=F.lit(last)), "folded", "kind", "upto")
         return last
 
-    def _put(self, folder: str, rows: DataFrame) -> None:
-        number = 1 + max(map(_attempt, paths_like(self.spark, f"{folder}/attempt=*")), default=0)
-        writer = rows.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{folder}/attempt={number}-{uuid.uuid4().hex[:8]}")
+    def _marked(self, rows: DataFrame, **others) -> DataFrame:
+        """The rows and one that only marks the batch, with the same values in ``others``."""
+        mark = self.spark.range(1, numPartitions=1).select(F.lit(True).alias("mark"))
+        marked = rows.withColumn("mark", F.lit(False)).unionByName(mark, allowMissingColumns=True)
+        return marked.withColumns({name: value if name == "kind" else value.cast("bigint") for name, value in others.items()})
+
+    def _put(self, rows: DataFrame, folder: str, *partition: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(f"{self.root}/{folder}")
 
     # ------------------------------------------------------------ reading
 
     def history(self) -> DataFrame:
-        """Every committed batch row since the last fold, with the batch id that wrote it."""
-        through, _ = self._newest_fold()
-        return _as(self._rows_of(self._batches(through)), self.layout, "batch_id")
+        """Every stored batch's rows, with the batch id that wrote them."""
+        return _as(self._batches().where("NOT mark"), self.layout, "batch_id")
 
     def batch_ids(self) -> list[int]:
-        """Ids of the batches committed since the last fold, empty ones included."""
-        return sorted(self._batches(self._newest_fold()[0]))
-
-    def written_batch_ids(self) -> list[int]:
-        """The last folded batch and every batch written since, committed or not."""
-        through, fold = self._newest_fold()
-        return sorted(({through} if fold else set()) | set(self._complete(through)))
+        """Ids of the batches stored since the last fold, empty ones included."""
+        last = self.spark.read.parquet(f"{self.root}/folded").agg(F.max("upto")).first()[0]
+        return sorted(r.batch_id for r in self._batches().where(F.col("mark") & (F.col("batch_id") > last)).select("batch_id").collect())
 
     def last_batch(self) -> int | None:
-        """The highest committed batch id, folded or not."""
-        through, fold = self._newest_fold()
-        return max(self._batches(through), default=through if fold else None)
+        """The highest batch id written."""
+        return self._batches().agg(F.max("batch_id")).first()[0]
 
     def latest(self) -> DataFrame:
         """The rows of the newest batch."""
-        return _as(self._read(LATEST), self.layout)
+        return self.spark.sql(self._query(LATEST))
 
     def upserted(self, key: str | Sequence[str]) -> DataFrame:
         """Per key, the values written by the highest batch id."""
-        return _as(self._read(UPSERTED, key), self.layout)
+        return self.spark.sql(self._query(UPSERTED, key))
 
     def accumulated(self, key: str | Sequence[str]) -> DataFrame:
         """Per key, each value summed over all batches (NULL only if all are NULL)."""
-        return _as(self._read(ACCUMULATED, key), self.layout)
+        return self.spark.sql(self._query(ACCUMULATED, key))
 
     def publish(self, name: str, kind: str, key: str | Sequence[str] | None = None) -> None:
-        """Make the table as it now stands readable in SQL under ``name``, as a temporary view.
-
-        The view shows whole batches only; publish again to show newer ones.
-        """
-        _as(self._read(kind, key), self.layout).createOrReplaceTempView(name)
-
-    def _read(self, kind: str, key: str | Sequence[str] | None = None) -> DataFrame:
-        through, fold = self._newest_fold()
-        if fold and _level(fold, "fold") != kind:
-            raise ValueError(f"{self.root} was folded as {_level(fold, 'fold')}, so it can't be read as {kind}")
-        batches = self._batches(through)
-        if kind == LATEST and batches:
-            newest = max(batches)
-            return self._rows_of({newest: batches[newest]}).drop("batch_id")
-        rows = self._rows_of(batches)
-        if fold:
-            folded = self.spark.read.schema(self.stored_layout).parquet(fold)
-            rows = rows.unionByName(folded.withColumn("batch_id", F.lit(through).cast("bigint")))
-        if kind == LATEST:
-            return rows.drop("batch_id")
-        keys = [key] if isinstance(key, str) else list(key)
-        values = [f for f in self.stored_layout.fields if f.name not in keys]
-        if kind == UPSERTED:
-            return rows.groupBy(*keys).agg(*[F.max_by(f.name, "batch_id").alias(f.name) for f in values])
-        if kind == ACCUMULATED:
-            return rows.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in values])
-        raise ValueError(f"unknown kind {kind!r}")
-
-    def _newest_fold(self) -> tuple[int, str | None]:
-        """The last batch id that a complete fold covers, and the fold's folder."""
-        folds = paths_like(self.spark, f"{self.root}/after=*/fold=*/attempt=*/{COMPLETE}")
-        if not folds:
-            return UNFOLDED, None
-        newest = max(folds, key=lambda path: (int(_level(path, "after")), _attempt(path)))
-        return int(_level(newest, "after")), newest.rsplit("/", 1)[0]
-
-    def _complete(self, through: int) -> dict[int, str]:
-        """Batch id -> folder of its newest complete attempt, for the batches after ``through``."""
-        found = paths_like(self.spark, f"{self.root}/after={through}/batch_id=*/attempt=*/{COMPLETE}")
-        newest = {int(_level(path, "batch_id")): path.rsplit("/", 1)[0] for path in sorted(found, key=_attempt)}
-        return {batch: folder for batch, folder in newest.items() if batch > through}
-
-    def _batches(self, through: int) -> dict[int, str]:
-        """The complete batches after ``through`` that also count as committed."""
-        complete = self._complete(through)
-        if self.commit_log is None:
-            return complete
-        # A stream commits its batches in order and keeps only its most recent
-        # commit files, so every batch up to the newest commit is committed.
-        last = max(committed_batches(self.spark, self.commit_log), default=SEED_BATCH)
-        return {batch: folder for batch, folder in complete.items() if batch <= last}
-
-    def _rows_of(self, batches: dict[int, str]) -> DataFrame:
-        """Rows of the given folders, each with its batch id."""
-        layout = T.StructType([*self.stored_layout.fields, T.StructField("batch_id", T.LongType())])
-        if not batches:
-            return self.spark.createDataFrame([], layout)
-        base = next(iter(batches.values())).rsplit("/", 2)[0]
-        layout = T.StructType([*layout.fields, T.StructField("attempt", T.StringType())])
-        return self.spark.read.schema(layout).option("basePath", base).parquet(*batches.values()).drop("attempt")
+        """Make the table readable in SQL under ``name``, as a temporary view that always shows its newest state."""
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {self._query(kind, key)}")
+
+    def _batches(self) -> DataFrame:
+        extra = [T.StructField("batch_id", T.LongType()), T.StructField("mark", T.BooleanType()), T.StructField("slot", T.LongType())]
+        return self.spark.read.schema(T.StructType([*self.stored_layout.fields, *extra])).parquet(f"{self.root}/batches")
+
+    def _query(self, kind: str, key: str | Sequence[str] | None = None, layout: T.StructType | None = None, upto: int | None = None) -> str:
+        """SQL of a read: the newest fold of its kind, and the batches after it."""
+        columns = [f.name for f in self.stored_layout.fields]
+        keys = [key] if isinstance(key, str) else list(key or ())
+        measure = {LATEST: "{0}", UPSERTED: "max_by({0}, batch_id)", ACCUMULATED: "sum({0})"}[kind]
+        stored_types = {f.name: f.dataType.simpleString() for f in self.stored_layout.fields}
+        values = ", ".join(
+            f"CAST({f'`{f.name}`' if f.name in keys else 'CAST(' + measure.format(f'`{f.name}`') + f' AS {stored_types[f.name]})'}"
+            f" AS {f.dataType.simpleString()}) AS `{f.name}`" for f in (layout or self.layout).fields)
+        named, until = ", ".join(f"`{c}`" for c in columns), f"<= {upto}" if upto is not None else "IS NOT NULL"
+        after = "true" if self.slots else "slot > (SELECT last FROM fold)"
+        chosen = "AND batch_id = (SELECT max(batch_id) FROM stored)" if kind == LATEST else f"GROUP BY {', '.join(f'`{k}`' for k in keys)}"
+        return f"""
+            WITH fold AS (
+              SELECT coalesce(max(upto), {SEED_BATCH - 1}) AS last FROM parquet.`{self.root}/folded` WHERE kind = '{kind}' AND upto {until}
+            ), stored AS (
+              SELECT {named}, mark, batch_id FROM parquet.`{self.root}/batches` WHERE batch_id {until} AND {after}
+              UNION ALL
+              SELECT {named}, mark, upto FROM parquet.`{self.root}/folded` WHERE kind = '{kind}' AND upto = (SELECT last FROM fold)
+            )
+            SELECT {values} FROM stored WHERE NOT mark {chosen}"""
 
 
 def _as(rows: DataFrame, layout: T.StructType, *others: str) -> DataFrame:

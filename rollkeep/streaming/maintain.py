@@ -27,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollkeep.functions.measures import lines_count, orders_exact
 from rollkeep.sources import json_lines
-from rollkeep.sources.batch_table import ACCUMULATED, UPSERTED, BatchTable, committed_batches
+from rollkeep.sources.batch_table import ACCUMULATED, SEED_BATCH, UPSERTED, BatchTable
 from rollkeep.sources.layout import EXACT_ROLLUP_LAYOUT, ROLLUP_LAYOUT
 from rollkeep.streaming import sources
 from rollkeep.streaming.running import running_rollup
@@ -44,6 +45,9 @@ AVAILABLE_NOW = {"availableNow": True}
 # Batches between two folds of a table, which bounds what its readers list.
 COMPACT_EVERY = 100
 
+# Snapshots kept in complete mode: readers of one finish while the next is written.
+KEPT_SNAPSHOTS = 2
+
 # State store settings for the stateful jobs: RocksDB keeps state on local
 # disk instead of the JVM heap, and changelog checkpointing uploads only
 # each batch's changes. Exact order counts keep every (customer, order)
@@ -145,8 +149,8 @@ def _table_writer(
 ):
     def write(batch: DataFrame, batch_id: int) -> None:
         if compact is not None and batch_id > 0 and batch_id % compact[1] == 0:
-            # Before the write: the fold covers the committed batches, and this one follows it.
-            table.compact(compact[0], "customer_id")
+            # Only the batches before this one, which may run again.
+            table.compact(compact[0], "customer_id", upto=batch_id - 1)
         table.write(transform(batch) if transform else batch, batch_id)
         if after_write is not None:
             after_write(batch_id)
@@ -160,6 +164,7 @@ def rollup_table(
     seed: DataFrame | None = None,
     layout: T.StructType = ROLLUP_LAYOUT,
     stored_layout: T.StructType | None = None,
+    slots: int | None = None,
 ) -> BatchTable:
     """The batch-keyed result table of a job rooted at ``root``, created if absent.
 
@@ -168,13 +173,19 @@ def rollup_table(
     with the stored ones.
     """
     paths = StreamRoot(root)
-    commit_log = f"{paths.checkpoint}/commits"
-    table = BatchTable(spark, paths.table_path, layout, commit_log, stored_layout).create(seed)
-    if max(table.written_batch_ids()) >= 0 and not committed_batches(spark, commit_log):
+    table = BatchTable(spark, paths.table_path, layout, stored_layout, slots).create(seed)
+    if table.last_batch() > SEED_BATCH and not _has_files(spark, f"{paths.checkpoint}/commits"):
         raise RuntimeError(f"{table.root} holds batches but {paths.checkpoint} has no commits")
     return table
 
 
+def _has_files(spark, path: str) -> bool:
+    try:
+        return not spark.read.text(path).isEmpty()
+    except AnalysisException:
+        return False
+
+
 def maintain_snapshot(
     lines: DataFrame,
     root: str,
@@ -183,13 +194,15 @@ def maintain_snapshot(
     wait: bool = True,
     state_confs: dict | None = ROCKSDB_STATE,
     query_name: str | None = None,
+    slots: int | None = KEPT_SNAPSHOTS,
 ) -> BatchTable:
     """Rewrite the whole rollup after every batch; read it with ``latest()``.
 
     The order count defaults to the fixed-size estimate, since complete
-    mode re-emits every customer on every batch anyway.
+    mode re-emits every customer on every batch anyway. Only the newest snapshots
+    stay on disk, as many as ``slots``; ``None`` keeps them all readable through ``history()``.
     """
-    table = rollup_table(lines.sparkSession, root)
+    table = rollup_table(lines.sparkSession, root, slots=slots)
     query = running_rollup(lines, order_count)
     table.stream = for_each_batch(query, root, _table_writer(table), "complete", trigger, wait, state_confs, query_name)
     return table

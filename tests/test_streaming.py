@@ -78,7 +78,7 @@ def line_stream(spark, folder):
 
 
 def test_complete_mode_emits_every_customer_each_batch(spark, scratch, landing):
-    table = maintain.maintain_snapshot(line_stream(spark, landing), f"{scratch}/job", order_count="exact")
+    table = maintain.maintain_snapshot(line_stream(spark, landing), f"{scratch}/job", order_count="exact", slots=None)
     emitted = by_batch(table)
     assert {b: set(rows) for b, rows in emitted.items()} == {0: {7, 8}, 1: {7, 8}, 2: {7, 8, None}}
     assert emitted[1][7] == (2, 4, 16.5)
@@ -120,9 +120,9 @@ def test_failed_batch_after_write_is_applied_once(spark, scratch, landing):
     root = f"{scratch}/job"
     with pytest.raises(StreamingQueryException):
         maintain.maintain_accumulate(line_stream(spark, landing), root, after_write=fail_batch_one_once)
-    # Until the rerun, readers see only the batches the stream committed.
+    # The failed batch is stored whole; its rerun overwrites it.
     crashed = maintain.rollup_table(spark, root)
-    assert crashed.batch_ids() == [-1, 0] and crashed.written_batch_ids() == [-1, 0, 1]
+    assert crashed.batch_ids() == [-1, 0, 1]
     table = maintain.maintain_accumulate(line_stream(spark, landing), root, after_write=fail_batch_one_once)
     assert calls == [0, 1, 1, 2]
     assert sorted(map(tuple, table.accumulated("customer_id").collect()), key=str) == sorted(
@@ -296,6 +296,29 @@ def test_the_table_hands_over_its_stream_and_is_read_by_name(spark, scratch, lan
     assert {r.customer_id: tuple(r)[1:] for r in spark.sql("SELECT * FROM customers_by_name").collect()} == batch_rollup(spark, FILES)
 
 
+def test_a_published_table_shows_newer_batches_and_folds(spark, scratch):
+    folder, root = f"{scratch}/landing", f"{scratch}/job"
+    land(folder, FILES[:1])
+    maintain.maintain_upsert(line_stream(spark, folder), root).publish("growing_rollup", "upserted", "customer_id")
+    land(folder, FILES[1:], start=1)
+    table = maintain.maintain_upsert(line_stream(spark, folder), root)
+
+    def published():
+        return {r.customer_id: tuple(r)[1:] for r in spark.sql("SELECT * FROM growing_rollup").collect()}
+
+    assert published() == batch_rollup(spark, FILES)
+    table.compact("upserted", "customer_id")
+    assert published() == batch_rollup(spark, FILES)
+
+
+def test_complete_mode_keeps_only_the_newest_snapshots(spark, scratch):
+    files = [[order(100 + k, k % 3, (1000 + k, 1.5))] for k in range(5)]
+    land(f"{scratch}/landing", files)
+    table = maintain.maintain_snapshot(line_stream(spark, f"{scratch}/landing"), f"{scratch}/job", order_count="exact")
+    assert {r.customer_id: tuple(r)[1:] for r in table.latest().collect()} == batch_rollup(spark, files)
+    assert {r.batch_id for r in table.history().collect()} == {3, 4}
+
+
 def test_accumulated_money_is_exact(spark, scratch):
     # Made-up amounts whose sum as doubles is 0.30000000000000004.
     folder = f"{scratch}/landing"
