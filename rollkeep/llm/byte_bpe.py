@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -37,6 +38,28 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class PreTokens(dict):
+    """Packed ids of pre-tokens met lately, by pre-token; others are merged when they are looked up.
+
+    When the table fills, the common ones move on to a new table as they come up, so
+    that they are never merged again.
+    """
+
+    def __init__(self, merge: Callable[[bytes], list[int]], earlier: dict[str, bytes] | None = None):
+        super().__init__()
+        self.merge, self.earlier = merge, earlier or {}
+
+    def __missing__(self, pre_token: str) -> bytes:
+        ids = self.earlier.get(pre_token) or array("I", self.merge(pre_token.encode())).tobytes()
+        if len(pre_token) <= 64:
+            self[pre_token] = ids
+        return ids
+
+    def renewed(self) -> PreTokens:
+        self.earlier = {}
+        return PreTokens(self.merge, self)
+
+
 class BytePairCodec:
     """Encodes and decodes texts with the vocabulary of a tokenizer file."""
 
@@ -57,10 +80,7 @@ class BytePairCodec:
         self.strings = [b""] * (1 + max([*vocab.values(), *self.special.values()]))
         for piece, i in [*vocab.items(), *((s.encode(), i) for s, i in self.special.items())]:
             self.strings[i] = piece
-        # Ids of pre-tokens met lately, and of those met before them. Common ones move
-        # on to the newer table, so a full table never costs them a second encoding.
-        self.known: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
+        self.known = PreTokens(self.merge)
 
     def merge(self, pre_token: bytes) -> list[int]:
         """Ids of one pre-token."""
@@ -97,20 +117,14 @@ class BytePairCodec:
 
         Special tokens' strings inside the text become their ids.
         """
-        known, parts = self.known, []
+        ids_of, parts = self.known.__getitem__, []
         for i, part in enumerate(self.special_split.split(text) if self.special else [text]):
             if i % 2:
                 parts.append(self.special[part].to_bytes(4, "little"))
-                continue
-            for pre_token in PRE_TOKEN.findall(part):
-                ids = known.get(pre_token)
-                if ids is None:
-                    ids = self.earlier.get(pre_token) or array("I", self.merge(pre_token.encode())).tobytes()
-                    if len(pre_token) <= 64:
-                        known[pre_token] = ids
-                parts.append(ids)
-        if len(known) > KNOWN_PRE_TOKENS:
-            self.known, self.earlier = {}, known
+            else:
+                parts.extend(map(ids_of, PRE_TOKEN.findall(part)))
+        if len(self.known) > KNOWN_PRE_TOKENS:
+            self.known = self.known.renewed()
         return b"".join(parts)
 
     def decode(self, ids: bytes) -> str:
