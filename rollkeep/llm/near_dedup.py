@@ -9,9 +9,9 @@
    nearly all links with a fixed number of comparisons a node, also in a
    bucket of millions. The groups so found are tied together by the most
    similar pair between each two of them.
-4. Nodes that are not yet in the main component of their bucket are compared
-   with the bucket's nodes of other components, so that no link between
-   different components is lost.
+4. Buckets that still hold several components may hide links between them.
+   Their nodes are joined by their rarest shingles, which loses no link and
+   doesn't pair up nodes that are only somewhat similar.
 5. Connected components of the links are the groups.
 """
 
@@ -22,7 +22,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollkeep.llm.batches import struct_array, text_slices
@@ -34,9 +34,8 @@ from rollkeep.llm.stored import stored
 BANDS, BAND_ROWS = 40, 6
 HASHES = BANDS * BAND_ROWS
 PIVOTS = 6
-# 240 minima estimate a similarity of 0.8 with a standard error of 0.026, and so does one
-# bit of each one's hash with one of 0.04. Pairs pass either test up to four standard errors below.
-BYTE_MARGIN, BIT_MARGIN = 0.105, 0.16
+# 240 minima estimate a similarity of 0.8 with a standard error of 0.026. Pairs pass up to four of them below.
+BYTE_MARGIN = 0.105
 
 
 def hash_functions() -> tuple[np.ndarray, np.ndarray]:
@@ -189,39 +188,49 @@ def closest_between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("estimate", "a", "b")).alias("best")).select("best.a", "best.b"))
 
 
-def low_bits(signature: pa.Array) -> pa.Array:
-    """The lowest bit of each byte of a signature, as four 64-bit integers."""
-    rows = np.frombuffer(b"".join(signature.to_pylist()), np.uint8).reshape(len(signature), HASHES) & 1
-    packed = np.packbits(np.pad(rows, ((0, 0), (0, 256 - HASHES))), axis=1)
-    return pa.array(list(packed.view(np.int64)), pa.list_(pa.int64()))
+def in_mixed_buckets(banded: DataFrame, groups: DataFrame) -> DataFrame:
+    """The (node, component) of all nodes that share a bucket with a node of another component."""
+    placed = banded.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    # First by component, so that a bucket's largest group is reduced before it comes together.
+    parts = placed.groupBy("band", "component").agg(F.lit(1).alias("part"))
+    mixed = parts.groupBy("band").agg(F.count("*").alias("n_parts")).where("n_parts > 1")
+    return placed.join(mixed, "band").select("node", "component").distinct()
+
+
+def unpacked(shingles: pa.Array) -> pa.Array:
+    return pa.array([np.frombuffer(own, np.int64) for own in shingles.to_pylist()], pa.list_(pa.int64()))
 
 
-def left_apart(banded: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of a bucket's nodes in different components that may be similar.
+def left_apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``members`` in different components whose sets may be ``percent`` similar.
 
-    One side of each pair is outside the bucket's main component, so a bucket
-    that is all one component costs nothing. Sizes and signature bits are
-    compared within the join, which gives only pairs that may be links. A pair
-    comes once, from the first band that it shares, not once for each of them.
+    Each set's shingles are put in one order, the rarest first. Two sets that are similar
+    enough share one of the first few, and stand at places there that leave room for
+    the common shingles they need. Nodes just too unlike for a link differ in more
+    rare shingles than that, so a large bucket of them gives hardly any pairs.
     """
-    placed = banded.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("band").agg(
-        F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("n_parts")).where("n_parts > 1")
-    bits = nodes.select("node", "n_shingles", "bands", F.arrow_udf(low_bits, "array<bigint>")("signature").alias("bits"))
-    split = stored(
-        placed.join(main.select("band", F.col("main.component").alias("main")), "band").join(bits, "node"), "near-bands")
-    others = split.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles", "bits", "bands")))
-    differing = sum((F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("other_bits")[k])) for k in range(4)), F.lit(0))
-    # Unequal minima still share their lowest bit half the time.
-    most = HASHES * (1 - percent / 100 + BIT_MARGIN) / 2
+    shingle = F.explode(F.arrow_udf(unpacked, "array<bigint>")("shingles"))
+    rows = stored(
+        members.join(sets, "node").select("node", "component", (F.octet_length("shingles") / 8).cast("bigint").alias("n"), shingle.alias("shingle")),
+        "near-shingles")
+    counted = rows.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.sum("n").alias("n_sets"), F.count("*").alias("n_parts"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("n_sets", "shingle"))
+    ordered = rows.join(counted, "shingle").withColumn("place", place)
+    # Common shingles that two sets need: of these sizes, and of n and a set no smaller or no larger.
+    def needed(sizes: Column) -> Column:
+        return F.ceil(percent * sizes / (100 + percent))
+
+    first = stored(
+        ordered.where((F.col("n_parts") > 1) & (F.col("place") <= F.col("n") - F.ceil(percent * F.col("n") / 100) + 1)).drop("n_sets", "n_parts"),
+        "near-first-shingles")
+    smaller = first.where(F.col("place") <= F.col("n") - needed(2 * F.col("n")) + 1).toDF("shingle", *(f"{c}_a" for c in first.columns[1:]))
+    larger = first.toDF("shingle", *(f"{c}_b" for c in first.columns[1:]))
+    room = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     near = (
-        (F.col("component") != F.col("other_component")) & (differing <= most)
-        & (100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles"))
-        & (F.array_intersect("bands", "other_bands")[0] == F.col("band")))
-    return (
-        split.where("component != main").join(others, "band").where(near)
-        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
+        (F.col("component_a") != F.col("component_b")) & (F.struct("n_a", "node_a") < F.struct("n_b", "node_b"))
+        & (100 * F.col("n_a") >= percent * F.col("n_b")) & (room >= needed(F.col("n_a") + F.col("n_b"))))
+    return smaller.join(larger, "shingle").where(near).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -259,9 +268,9 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     first = stored(first.unionByName(confirmed(
         closest_between(pairs, connected_components(first)), sets, percent)), "near-links")
     groups = stored(connected_components(first), "near-groups")
-    apart = stored(likely(left_apart(banded.select("band", "node"), nodes, groups, percent), nodes, percent), "near-pairs")
-    more = apart.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(needed, "node", "left_anti")
-    second = confirmed(apart, sets.unionByName(sets_of(more)), percent)
+    members = stored(in_mixed_buckets(banded.select("band", "node"), groups), "near-mixed")
+    sets = sets.unionByName(sets_of(members.select("node").join(needed, "node", "left_anti")))
+    second = confirmed(left_apart(members, sets, percent), sets, percent)
     groups = connected_components(first.unionByName(second))
 
     named_sets = nodes.join(groups, "node", "left").select(
