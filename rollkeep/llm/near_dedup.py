@@ -250,9 +250,11 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
              F.first("signature").alias("signature")), "near-nodes")
     banded = nodes.select("node", F.explode("bands").alias("band"))
     drawn = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("draw"), "node")).getField("node") for k in range(PIVOTS)]
-    buckets = banded.groupBy("band").agg(F.array_distinct(F.array(*drawn)).alias("pivots"), F.count("*").alias("n"))
-    banded = stored(banded.join(buckets.where("n > 1").select("band", "pivots"), "band"), "near-bands")
-    pairs = banded.select(F.explode("pivots").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
+    # Most bands are one node's own. They go first, so that little is left to shuffle with the pivots.
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    banded = stored(banded.join(shared, "band"), "near-bands")
+    buckets = banded.groupBy("band").agg(F.array_distinct(F.array(*drawn)).alias("pivots"))
+    pairs = banded.join(buckets, "band").select(F.explode("pivots").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
     pairs = stored(likely(pairs, nodes, percent), "near-pairs")
 
     # Texts of the nodes in likely pairs, found again by doc_id.
@@ -268,7 +270,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     first = stored(first.unionByName(confirmed(
         closest_between(pairs, connected_components(first)), sets, percent)), "near-links")
     groups = stored(connected_components(first), "near-groups")
-    members = stored(in_mixed_buckets(banded.select("band", "node"), groups), "near-mixed")
+    members = stored(in_mixed_buckets(banded, groups), "near-mixed")
     sets = sets.unionByName(sets_of(members.select("node").join(needed, "node", "left_anti")))
     second = confirmed(left_apart(members, sets, percent), sets, percent)
     groups = connected_components(first.unionByName(second))
