@@ -94,46 +94,50 @@ def hashed_bytes(minima: np.ndarray) -> np.ndarray:
     return ((minima ^ (minima >> np.uint32(15))) * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
 
 
-SKETCH = "struct<n_shingles:bigint,set_id:binary,bands:array<bigint>,signature:binary>"
+SKETCH = "struct<n_shingles:bigint,set_id:binary,signature:binary>"
 
 
 def sketched(text: Column, width: int) -> Column:
-    """A text's number of shingles, a digest of its shingle set, its band keys and its signature.
+    """A text's number of shingles, a digest of its shingle set, and its signature.
 
     The signature keeps a byte of each minimum's hash. All but the number are
     null for a text without words.
     """
 
     def sketch(texts: pa.Array) -> pa.Array:
-        n, ids, bands, kept = [], [], [], []
+        n, ids, kept = [], [], []
         for part in text_slices(texts, 2 << 20):
             shingles, counts = shingle_sets(part, width)
             n += counts.tolist()
             if not len(shingles):
                 nothing = [None] * len(part)
-                ids, bands, kept = ids + nothing, bands + nothing, kept + nothing
+                ids, kept = ids + nothing, kept + nothing
                 continue
-            minima = signatures(shingles, counts)
-            keys = np.full((len(minima), BANDS), 0, np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            for k in range(BAND_ROWS):
-                keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + minima[:, k::BAND_ROWS]
-            keys, kept_bytes = keys.view(np.int64), hashed_bytes(minima)
+            kept_bytes = hashed_bytes(signatures(shingles, counts))
             ends, row = np.cumsum(counts), 0
             for count, end in zip(counts, ends, strict=True):
                 if count:
                     ids.append(xxhash.xxh3_128_digest(shingles[end - count : end].tobytes()))
-                    bands.append(keys[row])
                     kept.append(kept_bytes[row].tobytes())
                     row += 1
                 else:
-                    ids, bands, kept = [*ids, None], [*bands, None], [*kept, None]
+                    ids, kept = [*ids, None], [*kept, None]
         return struct_array({
             "n_shingles": pa.array(n, pa.int64()), "set_id": pa.array(ids, pa.binary()),
-            "bands": pa.array(bands, pa.list_(pa.int64())), "signature": pa.array(kept, pa.binary())})
+            "signature": pa.array(kept, pa.binary())})
 
     return F.arrow_udf(sketch, SKETCH)(text)
 
 
+def band_keys(signatures: pa.Array) -> pa.Array:
+    """One number for each band of a signature: the bytes of its minima after the band's own number."""
+    rows = np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(len(signatures), BANDS, BAND_ROWS).astype(np.int64)
+    keys = np.full((len(signatures), BANDS), 0) + np.arange(BANDS)
+    for k in range(BAND_ROWS):
+        keys = keys << 8 | rows[:, :, k]
+    return pa.array(list(keys), pa.list_(pa.int64()))
+
+
 def shingle_set(text: Column, width: int) -> Column:
     """A text's sorted distinct shingle hashes as packed 64-bit integers."""
 
@@ -246,9 +250,8 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     # One node for each distinct set, named by its smallest doc_id.
     nodes = stored(
         sketches.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id")
-        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
-             F.first("signature").alias("signature")), "near-nodes")
-    banded = nodes.select("node", F.explode("bands").alias("band"))
+        .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "near-nodes")
+    banded = nodes.select("node", F.explode(F.arrow_udf(band_keys, "array<bigint>")("signature")).alias("band"))
     drawn = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("draw"), "node")).getField("node") for k in range(PIVOTS)]
     # Most bands are one node's own. They go first, so that little is left to shuffle with the pivots.
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
