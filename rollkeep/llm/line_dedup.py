@@ -3,27 +3,27 @@
 The lines of all documents are counted by hash. Those found in enough
 documents go into shards, each with a minimal perfect hash: a function that
 gives every line of the shard its own slot without storing the line. The
-slots index small arrays: a fingerprint that tells other lines apart, the
-number of documents, and the document that keeps the line. Documents then
-look their lines up in these arrays, with no join and no shuffle of text.
+slots index small arrays: a fingerprint that tells other lines apart, and the
+document that keeps the line. The shards stay in storage. Documents send the
+hashes of their lines, not the lines, to the tasks that hold the shards, and
+each task looks them up in one shard after the other.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollkeep.llm.batches import struct_array, text_slices
 from rollkeep.llm.stored import stored
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
-SLOT_BYTES = 16
 NO_ID = -(1 << 63)
 
 
@@ -40,9 +40,9 @@ def key_hash(key: bytes) -> tuple[int, int]:
 
 
 class PerfectHash:
-    """A minimal perfect hash over distinct 64-bit keys, as levels of bit tables.
+    """A minimal perfect hash over distinct pairs of hash and fingerprint, as levels of bit tables.
 
-    A key takes the slot its hash names in the first level where it has that
+    A pair takes the slot it falls on in the first level where it has that
     slot to itself. Its index is the number of slots taken before it.
     """
 
@@ -52,74 +52,66 @@ class PerfectHash:
         self.starts = np.cumsum([0, *(int(level.sum()) for level in levels)])
 
     @staticmethod
-    def place(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-        x = (keys ^ np.uint64((level + 1) * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
+    def place(hashes: np.ndarray, prints: np.ndarray, level: int, size: int) -> np.ndarray:
+        # The fingerprint is mixed anew for each level, so that lines with equal hashes part as well.
+        own = (prints.astype(np.uint64) + np.uint64((level + 1) << 32)) * np.uint64(0x9E3779B97F4A7C15)
+        x = (hashes.view(np.uint64) ^ own ^ (own >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
         x = (x ^ (x >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
         return ((x ^ (x >> np.uint64(29))) % np.uint64(size)).astype(np.int64)
 
     @classmethod
-    def build(cls, keys: np.ndarray) -> PerfectHash:
+    def build(cls, hashes: np.ndarray, prints: np.ndarray) -> PerfectHash:
         levels = []
-        while len(keys):
-            size = 2 * len(keys) + 1
-            at = cls.place(keys, len(levels), size)
+        while len(hashes):
+            size = 2 * len(hashes) + 1
+            at = cls.place(hashes, prints, len(levels), size)
             alone = np.bincount(at, minlength=size) == 1
             levels.append(alone)
-            keys = keys[~alone[at]]
+            left = ~alone[at]
+            hashes, prints = hashes[left], prints[left]
         return cls(levels)
 
-    def index(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's index, or -1 if no level has its slot. Other keys may get any index."""
-        out = np.full(len(keys), -1, dtype=np.int64)
-        left = np.arange(len(keys))
+    def index(self, hashes: np.ndarray, prints: np.ndarray) -> np.ndarray:
+        """Each pair's index, or -1 if no level has its slot. Other pairs may get any index."""
+        out = np.full(len(hashes), -1, dtype=np.int64)
+        left = np.arange(len(hashes))
         for n, level in enumerate(self.levels):
-            at = self.place(keys[left], n, len(level))
+            at = self.place(hashes[left], prints[left], n, len(level))
             own = level[at]
             out[left[own]] = self.starts[n] + self.ranks[n][at[own]]
             left = left[~own]
         return out
 
 
-SHARD = "shard int, sizes array<bigint>, levels binary, prints binary, counts binary, keepers binary"
+SHARD = "shard int, sizes array<bigint>, levels binary, prints binary, keepers binary"
 
 
 def build_shard(rows: pa.Table) -> pa.Table:
     """One row with the perfect hash of a shard's lines and the arrays it indexes."""
-    keys = rows["hash"].to_numpy().view(np.uint64)
-    found = PerfectHash.build(keys)
-    order = np.argsort(found.index(keys))
+    hashes, prints = rows["hash"].to_numpy(), rows["print"].to_numpy()
+    found = PerfectHash.build(hashes, prints)
+    order = np.argsort(found.index(hashes, prints))
     return pa.table({
         "shard": pa.array([rows["shard"][0].as_py()], pa.int32()),
         "sizes": pa.array([[len(level) for level in found.levels]], pa.list_(pa.int64())),
         "levels": [np.packbits(np.concatenate(found.levels)).tobytes()],
-        "prints": [rows["print"].to_numpy()[order].astype(np.int32).tobytes()],
-        "counts": [rows["n_docs"].to_numpy()[order].astype(np.int32).tobytes()],
+        "prints": [prints[order].astype(np.int32).tobytes()],
         "keepers": [rows["keeper"].to_numpy()[order].astype(np.int64).tobytes()],
     })
 
 
-class LineIndex:
-    """The shards together: which document keeps a line, by its hash."""
+class Shard:
+    """A shard's arrays: which document keeps a line, by its hash and fingerprint."""
 
-    def __init__(self, shards: list[dict]):
-        self.shards = {}
-        for s in shards:
-            sizes = s["sizes"]
-            bits = np.unpackbits(np.frombuffer(s["levels"], np.uint8), count=sum(sizes)).view(bool)
-            self.shards[s["shard"]] = (
-                PerfectHash(np.split(bits, np.cumsum(sizes)[:-1])),
-                np.frombuffer(s["prints"], np.int32), np.frombuffer(s["keepers"], np.int64))
+    def __init__(self, sizes: list[int], levels: bytes, prints: bytes, keepers: bytes):
+        bits = np.unpackbits(np.frombuffer(levels, np.uint8), count=sum(sizes)).view(bool)
+        self.hash = PerfectHash(np.split(bits, np.cumsum(sizes)[:-1]))
+        self.prints, self.keepers = np.frombuffer(prints, np.int32), np.frombuffer(keepers, np.int64)
 
-    def keepers(self, hashes: np.ndarray, prints: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each line: whether the index holds it, and the doc_id that keeps it."""
-        held, keeper = np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
-        shard = np.mod(hashes, n_shards)
-        for n, (found, own_prints, own_keepers) in self.shards.items():
-            at = np.flatnonzero(shard == n)
-            slot = found.index(hashes[at].view(np.uint64))
-            real = (slot >= 0) & (own_prints[slot] == prints[at])
-            held[at[real]], keeper[at[real]] = True, own_keepers[slot[real]]
-        return held, keeper
+    def kept_elsewhere(self, hashes: np.ndarray, prints: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Whether another document than the own one keeps the line."""
+        slot = self.hash.index(hashes, prints)
+        return (slot >= 0) & (self.prints[slot] == prints) & (self.keepers[slot] != rows)
 
 
 def line_keys(text: Column, least_chars: int) -> Column:
@@ -148,91 +140,80 @@ def shared_lines(docs: DataFrame, least_docs: int, least_chars: int) -> DataFram
     )
 
 
-LINES = "struct<n_lines:bigint,n_dropped:bigint,kept:string>"
-
-
-def sift_lines(texts: list[bytes], least_chars: int, dropped) -> list[tuple[int, int, str]]:
-    """Each text's lines, dropped lines and remaining text.
-
-    ``dropped`` gets the text number, hash and fingerprint of every line long
-    enough to count, as arrays, and says which ones go.
+def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines that go, from rows ordered by shard, where a shard's arrays come before the lines to look up."""
+    held, shard = None, None
+    for batch in batches:
+        numbers = batch.column("shard").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
+        for start, stop in zip(edges, edges[1:]):
+            if start < stop and batch.column("levels")[start].is_valid:
+                held = numbers[start]
+                shard = Shard(*(batch.column(c)[start].as_py() for c in ("sizes", "levels", "prints", "keepers")))
+                start += 1
+            # A shard that no shared line falls into has no arrays.
+            if start < stop and numbers[start] == held:
+                lines = batch.slice(start, stop - start)
+                hashes, prints, rows = (lines.column(c).to_numpy() for c in ("hash", "print", "row_id"))
+                gone = pa.array(shard.kept_elsewhere(hashes, prints.astype(np.int32), rows))
+                yield lines.select(["row_id", "row_text", "hash"]).filter(gone)
+
+
+def lost_lines(lines: DataFrame, found: DataFrame, shard_lines: int) -> DataFrame:
+    """(row_id, row_text, hash) of the ``lines`` that another document keeps.
+
+    Every shard and its lines go to one task, but a shard whose lines stand in
+    very many documents is copied to several, which share its lines.
     """
-    lines = [t.split(b"\n") for t in texts]
-    places, hashes = [], []
-    for n, own in enumerate(lines):
-        for i, line in enumerate(own):
-            if (key := line_key(line, least_chars)) is not None:
-                places.append((n, i))
-                hashes.append(key_hash(key))
-    if places:
-        pairs = np.array(hashes, dtype=np.int64)
-        for at in np.flatnonzero(dropped(np.array(places)[:, 0], pairs[:, 0], pairs[:, 1])):
-            n, i = places[at]
-            lines[n][i] = None
-    kept = [[line for line in own if line is not None] for own in lines]
-    return [(len(a), len(a) - len(b), b"\n".join(b).decode()) for a, b in zip(lines, kept, strict=True)]
-
-
-def _as_struct(rows: list[tuple[int, int, str]]) -> pa.StructArray:
-    return struct_array({
-        "n_lines": pa.array([r[0] for r in rows], pa.int64()),
-        "n_dropped": pa.array([r[1] for r in rows], pa.int64()),
-        "kept": pa.array([r[2] for r in rows], pa.string()),
-    })
-
+    n_tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_found, n_held = found.agg(F.count("*"), F.coalesce(F.sum("n_docs"), F.lit(0))).first()
+    n_shards = max(n_tasks, math.ceil(n_found / shard_lines))
+    shard = F.pmod("hash", F.lit(n_shards)).cast("int").alias("shard")
+    placed = found.select("*", shard)
+    shards = placed.groupBy("shard").applyInArrow(build_shard, SHARD)
+    # Shards with more than twice a task's fair share of the work; there are fewer of them than tasks.
+    copies = F.ceil(F.sum("n_docs") * n_tasks / F.lit(2 * max(1, n_held))).cast("int")
+    spread = F.broadcast(placed.groupBy("shard").agg(copies.alias("copies")).where("copies > 1"))
+    n_copies = F.coalesce("copies", F.lit(1))
+    asked = lines.select("*", shard).join(spread, "shard", "left").withColumn(
+        "task", F.col("shard") + F.pmod(F.xxhash64("row_id", "row_text"), n_copies).cast("int")).drop("copies")
+    arrays = shards.join(spread, "shard", "left").withColumn(
+        "task", F.explode(F.sequence(F.col("shard"), F.col("shard") + n_copies - 1))).drop("copies")
+    both = asked.unionByName(arrays, allowMissingColumns=True)
+    dealt = both.repartitionById(n_tasks, F.pmod("task", F.lit(n_tasks)).cast("int"))
+    return dealt.sortWithinPartitions("shard", F.col("levels").isNull()).mapInArrow(
+        look_up, "row_id bigint, row_text bigint, hash bigint")
 
-def sift_by_index(doc_id: Column, text: Column, shards: list[dict], n_shards: int, least_chars: int) -> Column:
-    """Look each document's lines up in the shards' arrays."""
-    sent = SparkSession.active().sparkContext.broadcast(shards)
-    built: list[LineIndex] = []  # once per task
-
-    @F.arrow_udf(LINES)
-    def sift(ids: pa.Array, texts: pa.Array) -> pa.Array:
-        if not built:
-            built.append(LineIndex(sent.value))
-        own_ids = pc.fill_null(ids.cast(pa.int64()), NO_ID).to_numpy(zero_copy_only=False)
-        rows: list[tuple[int, int, str]] = []
-        for part in text_slices(texts):
-            part_ids = own_ids[len(rows) : len(rows) + len(part)]
-
-            def dropped(n, hashes, prints, part_ids=part_ids):
-                held, keeper = built[0].keepers(hashes, prints, n_shards)
-                return held & (keeper != part_ids[n])
-
-            rows += sift_lines(part, least_chars, dropped)
-        return _as_struct(rows)
-
-    return sift(doc_id, text)
 
+LINES = "struct<n_lines:bigint,n_dropped:bigint,kept:string>"
 
-def sift_by_join(docs: DataFrame, found: DataFrame, least_chars: int) -> DataFrame:
-    """The same result as ``sift_by_index`` for an index too large to send: join lines by hash.
 
-    What a row loses depends on its doc_id and text alone, so these two name it.
-    """
-    keys = ("row_id", "row_text")
-    named = docs.withColumns({
-        "row_id": F.coalesce(F.col("doc_id"), F.lit(NO_ID)), "row_text": F.xxhash64("text")})
-    lost = (
-        named.select(*keys, F.explode(line_keys(F.col("text"), least_chars)).alias("line"))
-        .select(*keys, "line.*").join(found, ["hash", "print"]).where("row_id != keeper")
-        .groupBy(*keys).agg(F.collect_set("hash").alias("lost_lines")))
+def sifted(text: Column, lost: Column, least_chars: int) -> Column:
+    """A text's number of lines, of those dropped, and what stays, given the hashes of the lines that go."""
 
     @F.arrow_udf(LINES)
-    def sift(texts: pa.Array, lost_lines: pa.Array) -> pa.Array:
-        rows: list[tuple[int, int, str]] = []
+    def sift(texts: pa.Array, lost: pa.Array) -> pa.Array:
+        n_lines, n_kept, kept = [], [], []
         for part in text_slices(texts):
-            own = [set(x or ()) for x in lost_lines.slice(len(rows), len(part)).to_pylist()]
-            rows += sift_lines(part, least_chars, lambda n, hashes, _, own=own: np.array(
-                [h in own[i] for i, h in zip(n, hashes.tolist(), strict=True)]))
-        return _as_struct(rows)
-
-    return named.join(lost, list(keys), "left").withColumn("lines", sift("text", "lost_lines")).drop(
-        *keys, "lost_lines")
+            for t, gone in zip(part, lost.slice(len(kept), len(part)).to_pylist(), strict=True):
+                lines = own = t.split(b"\n")
+                if gone:
+                    hashes = set(gone)
+                    own = [x for x in lines if (key := line_key(x, least_chars)) is None or key_hash(key)[0] not in hashes]
+                n_lines.append(len(lines))
+                n_kept.append(len(own))
+                kept.append(b"\n".join(own).decode())
+        return struct_array({
+            "n_lines": pa.array(n_lines, pa.int64()),
+            "n_dropped": pa.array(np.array(n_lines, np.int64) - np.array(n_kept, np.int64)),
+            "kept": pa.array(kept, pa.string()),
+        })
+
+    return sift(text, lost)
 
 
 def drop_shared_lines(docs: DataFrame, least_docs: int = 3, least_chars: int = 20,
-                      shard_lines: int = 1_000_000, most_index_bytes: int = 256 << 20) -> DataFrame:
+                      shard_lines: int = 1_000_000) -> DataFrame:
     """All columns of ``docs`` with shared lines removed from text, and a struct ``lines``.
 
     Lines are compared without white space at their ends and with A-Z in
@@ -242,20 +223,20 @@ def drop_shared_lines(docs: DataFrame, least_docs: int = 3, least_chars: int = 2
     the remaining text as kept. A null text counts as one empty line. Repeated
     rows count as documents of their own; rows that share the largest doc_id
     all keep the line, and a null doc_id is less than any other. An existing
-    column named lines is replaced.
+    column named lines is replaced; all others stay as they are.
 
-    The index is sent to every executor if it takes at most
-    ``most_index_bytes``; beyond that the lines are joined by hash.
+    ``shard_lines`` is the number of shared lines that one task holds at a time.
     """
     found = stored(shared_lines(docs, least_docs, least_chars), "shared-lines")
-    n_found = found.count()
-    if n_found * SLOT_BYTES > most_index_bytes:
-        out = sift_by_join(docs, found, least_chars)
-    else:
-        n_shards = max(1, math.ceil(n_found / shard_lines))
-        shards = (
-            found.withColumn("shard", F.pmod("hash", F.lit(n_shards)).cast("int"))
-            .groupBy("shard").applyInArrow(build_shard, SHARD).toArrow().to_pylist())
-        out = docs.withColumn("lines", sift_by_index(
-            F.col("doc_id"), F.col("text"), shards, n_shards, least_chars))
-    return out.withColumn("text", F.when(F.col("text").isNotNull(), F.col("lines.kept")))
+    # What a row loses depends on its doc_id and text alone, so these two name it.
+    named = docs.select(
+        F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(NO_ID)).alias("row_id"), F.xxhash64("text").alias("row_text"))
+    lines = named.select("row_id", "row_text", F.explode(line_keys(F.col("row.text"), least_chars)).alias("line")).select(
+        "row_id", "row_text", "line.*")
+    lost = stored(
+        lost_lines(lines, found, shard_lines).groupBy("row_id", "row_text").agg(F.collect_set("hash").alias("lost")), "lost-lines")
+    out = named.join(lost, ["row_id", "row_text"], "left").withColumn("lines", sifted(F.col("row.text"), F.col("lost"), least_chars))
+    columns = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "lines")]
+    text = F.when(F.col("row.text").isNotNull(), F.col("lines.kept")).alias("text")
+    at = [c for c in docs.columns if c != "lines"].index("text")
+    return out.select(*columns[:at], text, *columns[at:], "lines")
