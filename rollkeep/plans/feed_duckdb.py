@@ -430,3 +430,21 @@ FROM now n LEFT JOIN old o ON n.customer_id IS NOT DISTINCT FROM o.customer_id
 WHERE o.batch_id IS NULL OR (n.orders_placed, n.products_purchased, n.amount_spent)
       IS DISTINCT FROM (o.orders_placed, o.products_purchased, o.amount_spent)
 """
+
+ORDER_ALERTS = f"""
+WITH {FEED_ORDERS}, totals AS (
+  SELECT *, list_sum(list_transform(line_items_alias, lambda x: x.order_item_subtotal)) AS order_total,
+         row_number() OVER (PARTITION BY order_id, customer_id ORDER BY landed_at, file_name, line_no) AS copy
+  FROM feed_orders
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
+    AND len(list_filter(line_items_alias, lambda x: x.order_item_subtotal IS NOT NULL)) > 0
+),
+compared AS (
+  SELECT *, count(*) OVER earlier AS earlier_orders, sum(order_total) OVER earlier AS earlier_total
+  FROM totals WHERE copy = 1
+  WINDOW earlier AS (PARTITION BY customer_id ORDER BY landed_at, file_name, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT order_id, customer_id, file_name, line_no, landed_at, order_total, earlier_orders,
+       CAST(earlier_total AS DOUBLE) / earlier_orders AS usual_total
+FROM compared WHERE earlier_orders >= 5 AND earlier_total > 0 AND order_total * earlier_orders > 10 * earlier_total
+"""
