@@ -20,19 +20,23 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter or in no recognised language."""
-    found = language_id.identify_languages(docs, language_id.train_on(docs))
+    found = language_id.identify_languages(docs.select(F.struct("*").alias("row"), "text"), language_id.train_on(docs))
     return found.where((F.col("language.lang_pred") != language_id.UNKNOWN)
-                       & (F.col("language.score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+                       & (F.col("language.score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut lines that stand in three or more documents from all but one of them."""
-    cut = line_dedup.drop_shared_lines(docs)
-    return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cut = line_dedup.drop_shared_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
+    return cut.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Rows that share a doc_id stay or go together, and rows without one all stay.
+    """
     dropped = near_dedup.group_near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
@@ -40,11 +44,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
     # The verdict depends on the text alone, so the text names it, also for rows without an id.
-    named = docs.withColumn("text_id", F.xxhash64("text"))
+    named = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("text").alias("text_id"))
     found = contamination.find_contamination(
         named.select(F.col("text_id").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
     dropped = found.where("contaminated").select(F.col("doc_id").alias("text_id")).distinct()
-    return named.join(dropped, "text_id", "left_anti").select(docs.columns)
+    return named.join(dropped, "text_id", "left_anti").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
