@@ -1,4 +1,5 @@
 import corpus_pipeline
+from pyspark.sql import functions as F
 from rollkeep.llm.stored import stored
 from samples import tokenizer
 
@@ -11,7 +12,10 @@ def test_stages_take_effect(spark, scratch):
     shared = "all of these documents carry this same line"
     texts = [*clean, clean[0] + " more", clean[0], clean[5] + " " + passage, *(f"{clean[i]} own{i}x\n{shared}" for i in range(3)), None, "", "123 456", "x" * 30_000]
     rows = [(i if i != 42 else None, t, "en", "s", len(t or "")) for i, t in enumerate(texts)]
+    # The last columns are named like those that the operators add.
+    clashing = {name: "own" for name in ("language", "lines", "text_id", "row", "row_id", "kept")}
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").repartition(2)
+    docs = docs.withColumns({name: F.lit(value) for name, value in clashing.items()})
     docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
 
@@ -21,6 +25,7 @@ def test_stages_take_effect(spark, scratch):
         left[name] = {r.doc_id for r in docs.select("doc_id").collect()}
         if name != "encoding":
             assert docs.dtypes == before.dtypes
+            assert {tuple(r) for r in docs.select(*clashing).collect()} == {tuple(clashing.values())}
         if name == "line_dedup":
             assert [r.doc_id for r in docs.where(docs.text.contains(shared)).collect()] == [45]
             assert docs.where("n_chars != char_length(text)").isEmpty()

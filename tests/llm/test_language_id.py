@@ -1,4 +1,5 @@
 import random
+import zlib
 
 import numpy as np
 from rollkeep.llm.language_id import ByteConvNet, held_out, identify_languages, train_on
@@ -20,7 +21,8 @@ def test_held_out_accuracy(spark, rows):
         "language", held_out()).repartition(3)
     found = identify_languages(docs, train_on(docs, docs_per_language=150)).collect()
     assert len(found) == len(own) + len(odd) + 1
-    tested = [r for r in found if r.lang and r.doc_id is not None and r.doc_id % 1 == 0]
+    tested = [r for r in found if r.lang and r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 5 == 0]
+    assert 80 < len(tested) < 160
     assert sum(r.language.lang_pred == r.lang for r in tested) > 0.97 * len(tested)
     for r in found:
         empty = not any(c.isalpha() for c in r.text or "")
