@@ -13,6 +13,10 @@
    Their nodes are joined by their rarest shingles, which loses no link and
    doesn't pair up nodes that are only somewhat similar.
 5. Connected components of the links are the groups.
+
+Spark takes exploded rows for as small as the rows they come from. Joins of bands,
+pairs and shingles are therefore marked as merge joins, so that no such table is
+collected on the driver to be broadcast.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ from rollkeep.llm.stored import stored
 BANDS, BAND_ROWS = 40, 6
 HASHES = BANDS * BAND_ROWS
 PIVOTS = 6
+# Bits of the filter that finds the rows of wanted documents: 4 MB, however many are wanted.
+FILTER_BITS = 2**25
 # 240 minima estimate a similarity of 0.8 with a standard error of 0.026. Pairs pass up to four of them below.
 BYTE_MARGIN = 0.105
 
@@ -166,17 +172,33 @@ def common_shingles(a: pa.Array, b: pa.Array) -> pa.Array:
 
 def likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The (a, b, estimate) of ``pairs`` whose signatures agree about enough."""
-    signed = nodes.select("node", "signature")
+    signed = nodes.select("node", "signature").hint("merge")
     estimate = F.arrow_udf(agreement, "double").asNondeterministic()("signature_a", "signature_b")
     return (
         pairs.join(signed.toDF("a", "signature_a"), "a").join(signed.toDF("b", "signature_b"), "b")
         .select("a", "b", estimate.alias("estimate")).where(F.col("estimate") >= percent / 100 - BYTE_MARGIN))
 
 
+def rows_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose node is in ``wanted``, a table of distinct nodes.
+
+    A bitmap of hashed nodes drops nearly all other rows where they are read, so
+    that their texts are not shuffled. The join after it is exact.
+    """
+    hashed = 1 + F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    place = F.bitmap_bit_position(hashed)
+    bits = wanted.groupBy(F.bitmap_bucket_number(hashed).alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    maybe = docs.withColumn("bucket", F.bitmap_bucket_number(hashed)).join(F.broadcast(bits), "bucket").where(
+        F.getbit(byte, place.bitwiseAND(F.lit(7)).cast("int")) == 1)
+    return maybe.select(docs.columns).join(wanted.hint("merge"), "node")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose shingle sets are at least ``percent`` similar."""
     both = F.arrow_udf(common_shingles, "bigint").asNondeterministic()("set_a", "set_b")
     size = (F.octet_length("set_a") + F.octet_length("set_b")) / 8
+    sets = sets.hint("merge")
     return (
         pairs.select("a", "b").join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
         .select("a", "b", both.alias("common"), size.alias("size"))
@@ -185,6 +207,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def closest_between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """For each two components, the pair (a, b) with the highest estimate between them."""
+    groups = groups.hint("merge")
     sides = pairs.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
     x, y = F.coalesce("group_a", "a"), F.coalesce("group_b", "b")
     return (
@@ -194,11 +217,11 @@ def closest_between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def in_mixed_buckets(banded: DataFrame, groups: DataFrame) -> DataFrame:
     """The (node, component) of all nodes that share a bucket with a node of another component."""
-    placed = banded.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    placed = banded.join(groups.hint("merge"), "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     # First by component, so that a bucket's largest group is reduced before it comes together.
     parts = placed.groupBy("band", "component").agg(F.lit(1).alias("part"))
     mixed = parts.groupBy("band").agg(F.count("*").alias("n_parts")).where("n_parts > 1")
-    return placed.join(mixed, "band").select("node", "component").distinct()
+    return placed.join(mixed.hint("merge"), "band").select("node", "component").distinct()
 
 
 def unpacked(shingles: pa.Array) -> pa.Array:
@@ -215,12 +238,12 @@ def left_apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     shingle = F.explode(F.arrow_udf(unpacked, "array<bigint>")("shingles"))
     rows = stored(
-        members.join(sets, "node").select("node", "component", (F.octet_length("shingles") / 8).cast("bigint").alias("n"), shingle.alias("shingle")),
+        members.join(sets.hint("merge"), "node").select("node", "component", (F.octet_length("shingles") / 8).cast("bigint").alias("n"), shingle.alias("shingle")),
         "near-shingles")
     counted = rows.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
         F.sum("n").alias("n_sets"), F.count("*").alias("n_parts"))
     place = F.row_number().over(Window.partitionBy("node").orderBy("n_sets", "shingle"))
-    ordered = rows.join(counted, "shingle").withColumn("place", place)
+    ordered = rows.join(counted.hint("merge"), "shingle").withColumn("place", place)
     # Common shingles that two sets need: of these sizes, and of n and a set no smaller or no larger.
     def needed(sizes: Column) -> Column:
         return F.ceil(percent * sizes / (100 + percent))
@@ -234,7 +257,7 @@ def left_apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     near = (
         (F.col("component_a") != F.col("component_b")) & (F.struct("n_a", "node_a") < F.struct("n_b", "node_b"))
         & (100 * F.col("n_a") >= percent * F.col("n_b")) & (room >= needed(F.col("n_a") + F.col("n_b"))))
-    return smaller.join(larger, "shingle").where(near).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    return smaller.join(larger.hint("merge"), "shingle").where(near).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -255,9 +278,9 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     drawn = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("draw"), "node")).getField("node") for k in range(PIVOTS)]
     # Most bands are one node's own. They go first, so that little is left to shuffle with the pivots.
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    banded = stored(banded.join(shared, "band"), "near-bands")
+    banded = stored(banded.join(shared.hint("merge"), "band"), "near-bands")
     buckets = banded.groupBy("band").agg(F.array_distinct(F.array(*drawn)).alias("pivots"))
-    pairs = banded.join(buckets, "band").select(F.explode("pivots").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
+    pairs = banded.join(buckets.hint("merge"), "band").select(F.explode("pivots").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
     pairs = stored(likely(pairs, nodes, percent), "near-pairs")
 
     # Texts of the nodes in likely pairs, found again by doc_id.
@@ -265,7 +288,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     named = docs.select(F.col("doc_id").alias("node"), "text")
 
     def sets_of(wanted: DataFrame) -> DataFrame:
-        return stored(named.join(wanted, "node").select("node", shingle_set(F.col("text"), width).alias("shingles")), "near-sets")
+        return stored(rows_of(named, wanted).select("node", shingle_set(F.col("text"), width).alias("shingles")), "near-sets")
 
     sets = sets_of(needed)
     closest = pairs.groupBy("b").agg(F.max(F.struct("estimate", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
@@ -278,8 +301,8 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     second = confirmed(left_apart(members, sets, percent), sets, percent)
     groups = connected_components(first.unionByName(second))
 
-    named_sets = nodes.join(groups, "node", "left").select(
+    named_sets = nodes.join(groups.hint("merge"), "node", "left").select(
         "set_id", F.coalesce("component", "node").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return sketches.select("doc_id", "n_shingles", "set_id").join(named_sets, "set_id", "left").select(
+    return sketches.select("doc_id", "n_shingles", "set_id").join(named_sets.hint("merge"), "set_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))

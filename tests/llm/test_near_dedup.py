@@ -2,8 +2,10 @@ import random
 
 import numpy as np
 import pytest
+from rollkeep.llm import near_dedup
 from rollkeep.llm.components import connected_components
 from rollkeep.llm.near_dedup import group_near_duplicates, shingle_sets, signatures
+from rollkeep.llm.stored import stored
 from samples import made_texts
 
 
@@ -78,3 +80,24 @@ def test_empty_table_and_rows_without_id(spark, no_docs):
     got = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [
         (0, 0, True), (0, 0, True), (4, 4, True), (4, 4, True), (5, 5, True)]
+
+
+def test_tables_that_grow_are_not_broadcast(spark, rows, monkeypatch, capsys):
+    plans = {}
+
+    def watched(df, name):
+        df.explain()
+        plans[name] = plans.get(name, "") + capsys.readouterr().out
+        return stored(df, name)
+
+    monkeypatch.setattr(near_dedup, "stored", watched)
+    group_near_duplicates(spark.createDataFrame([(i, t) for i, t, *_ in rows], "doc_id long, text string"))
+    assert all("Join" in plans[name] for name in ("near-bands", "near-pairs", "near-links", "near-first-shingles"))
+    assert not [name for name in ("near-bands", "near-pairs", "near-links", "near-first-shingles") if "Broadcast" in plans[name]]
+
+
+def test_rows_of_wanted_documents(spark):
+    docs = spark.range(-50, 3000).selectExpr("IF(id = 7, NULL, id) AS node", "'text' AS text")
+    wanted = spark.range(0, 9000, 3).selectExpr("id AS node")
+    got = near_dedup.rows_of(docs, wanted)
+    assert sorted(r.node for r in got.collect()) == list(range(0, 3000, 3))
