@@ -21,7 +21,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _step(links: DataFrame, large: bool) -> DataFrame:
     sides = _both_ways(links) if large else links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     least = stored(sides.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "components")
-    joined = sides.join(least, "a")
+    joined = sides.join(least.hint("merge"), "a")
     moved = joined.where("b > a" if large else "b < a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not large:
         moved = moved.unionByName(least.select("a", F.col("least").alias("b")))
@@ -32,7 +32,7 @@ def _only_stars(links: DataFrame) -> bool:
     """Whether every node is either a centre or linked to one smaller centre."""
     seen = links.groupBy("a").agg(F.count("*").alias("n"), F.min("b").alias("b"))
     centres = links.select(F.col("b").alias("a")).distinct()
-    return seen.where("n > 1 OR b > a").isEmpty() and seen.join(centres, "a", "left_semi").isEmpty()
+    return seen.where("n > 1 OR b > a").isEmpty() and seen.join(centres.hint("merge"), "a", "left_semi").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
