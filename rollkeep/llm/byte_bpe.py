@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from rollkeep.llm.batches import text_slices
 
-# Contractions, words, numbers and other runs with one leading space, then white space.
-PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Words, contractions, numbers and other runs with one leading space, then white space.
+PRE_TOKEN = regex.compile(r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 KNOWN_PRE_TOKENS = 300_000
+# Low bits of a queue entry, for a symbol's place. Small entries are much faster; longer pre-tokens take more bits.
+PLACE_BITS, LONG_PLACE_BITS = 14, 40
 
 
 def byte_letters() -> dict[str, int]:
@@ -68,32 +70,37 @@ class BytePairCodec:
         letters = byte_letters()
         vocab = {bytes(letters[c] for c in piece): i for piece, i in spec["model"]["vocab"].items()}
         self.byte_ids = [vocab[bytes([b])] for b in range(256)]
-        # Rank by pair of ids, packed into one number, and the merged id by rank.
-        self.ranks, self.merged = {}, []
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.strings = [b""] * (1 + max([*vocab.values(), *self.special.values()]))
+        # Merge ranks by left id and then right id, and the merged id by rank.
+        self.ranks, self.merged = [{} for _ in self.strings], []
         for rank, pair in enumerate(spec["model"]["merges"]):
             left, right = (bytes(letters[c] for c in s) for s in (pair.split(" ") if isinstance(pair, str) else pair))
-            self.ranks[vocab[left] << 32 | vocab[right]] = rank
+            self.ranks[vocab[left]][vocab[right]] = rank
             self.merged.append(vocab[left + right])
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        # The rank of every pair of bytes, or -1.
+        self.byte_ranks = {(a, b): self.ranks[i].get(j, -1) for a, i in enumerate(self.byte_ids) for b, j in enumerate(self.byte_ids)}
         self.special_split = regex.compile(
             "(" + "|".join(regex.escape(s) for s in sorted(self.special, key=len, reverse=True)) + ")")
-        self.strings = [b""] * (1 + max([*vocab.values(), *self.special.values()]))
         for piece, i in [*vocab.items(), *((s.encode(), i) for s, i in self.special.items())]:
             self.strings[i] = piece
         self.known = PreTokens(self.merge)
 
     def merge(self, pre_token: bytes) -> list[int]:
         """Ids of one pre-token."""
-        ids = [self.byte_ids[b] for b in pre_token]
+        ids = list(map(self.byte_ids.__getitem__, pre_token))
         end, ranks, merged = len(ids), self.ranks, self.merged
         before, after = list(range(-1, end - 1)), list(range(1, end + 1))
         # The present rank of the pair that starts at each symbol, or -1.
-        rank_at = [ranks.get(a << 32 | b, -1) for a, b in zip(ids, ids[1:])] + [-1]
-        queue = [rank << 32 | i for i, rank in enumerate(rank_at) if rank >= 0]
+        rank_at = [*map(self.byte_ranks.__getitem__, zip(pre_token, pre_token[1:])), -1]
+        bits = PLACE_BITS if end < 1 << PLACE_BITS else LONG_PLACE_BITS
+        place = (1 << bits) - 1
+        queue = [rank << bits | i for i, rank in enumerate(rank_at) if rank >= 0]
         heapq.heapify(queue)
+        push, pop = heapq.heappush, heapq.heappop
         while queue:
-            entry = heapq.heappop(queue)
-            left, rank = entry & 0xFFFFFFFF, entry >> 32
+            entry = pop(queue)
+            left, rank = entry & place, entry >> bits
             if rank_at[left] != rank:
                 continue  # stale: one side has merged since
             right = after[left]
@@ -102,14 +109,18 @@ class BytePairCodec:
             after[left] = following = after[right]
             if following < end:
                 before[following] = left
-                rank_at[left] = new = ranks.get(symbol << 32 | ids[following], -1)
-                if new >= 0:
-                    heapq.heappush(queue, new << 32 | left)
+                new = ranks[symbol].get(ids[following])
+                if new is not None:
+                    rank_at[left] = new
+                    push(queue, new << bits | left)
             previous = before[left]
             if previous >= 0:
-                rank_at[previous] = new = ranks.get(ids[previous] << 32 | symbol, -1)
-                if new >= 0:
-                    heapq.heappush(queue, new << 32 | previous)
+                new = ranks[ids[previous]].get(symbol)
+                if new is None:
+                    rank_at[previous] = -1
+                else:
+                    rank_at[previous] = new
+                    push(queue, new << bits | previous)
         return [i for i in ids if i >= 0]
 
     def encode(self, text: str) -> bytes:
@@ -167,10 +178,26 @@ def decoded(ids: Column, tokenizer_file: str) -> Column:
     return decode(ids)
 
 
+def encoded_and_decoded(text: Column, tokenizer_file: str) -> Column:
+    """The text's packed token ids as ``ids`` and the text decoded from them as ``decoded``.
+
+    ``decoded(encoded(text))`` next to ``encoded(text)`` would make Spark encode every text twice.
+    """
+    definition = _definition(tokenizer_file)
+
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
+    def code(texts: pa.Array) -> pa.Array:
+        bpe = codec(definition)
+        ids = [bpe.encode(t.decode()) for part in text_slices(texts) for t in part]
+        return pa.StructArray.from_arrays(
+            [pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], names=["ids", "decoded"])
+
+    return code(text)
+
+
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row per row of ``docs``: doc_id, the packed ids of its text and the text decoded from them.
 
     A null or empty text gives no ids and an empty decoded text.
     """
-    return docs.select("doc_id", encoded(F.col("text"), tokenizer_file).alias("ids")).withColumn(
-        "decoded", decoded(F.col("ids"), tokenizer_file))
+    return docs.select("doc_id", encoded_and_decoded(F.col("text"), tokenizer_file).alias("coded")).select("doc_id", "coded.*")

@@ -30,5 +30,23 @@ def test_random_characters():
         assert bpe.decode(bpe.encode(text)) == text
 
 
+def test_pre_tokens_of_many_bytes():
+    path = tokenizer("byte_bpe_50k.json")
+    library = tokenizers.Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        bpe = BytePairCodec(f.read())
+    rng = random.Random(6)
+    for length in (16382, 16383, 16384, 16385, 40_000):
+        text = "".join(rng.choice("etaoinshr") for _ in range(length))
+        assert bpe.encode(text) == b"".join(i.to_bytes(4, "little") for i in library.encode(text, add_special_tokens=False).ids)
+
+
+def test_texts_are_encoded_once(docs, capsys):
+    round_trip(docs, tokenizer("byte_bpe_50k.json")).explain()
+    plan = capsys.readouterr().out
+    calls = next(line for line in plan.splitlines() if "ArrowEvalPython" in line)
+    assert plan.count("ArrowEvalPython") == 1 and calls.count("(text#") == 1
+
+
 def test_empty_table(no_docs):
     assert round_trip(no_docs, tokenizer("byte_bpe_50k.json")).collect() == []
