@@ -129,6 +129,33 @@ def test_failed_batch_after_write_is_applied_once(spark, scratch, landing):
         map(tuple, clean.collect()), key=str)
 
 
+def test_files_of_one_micro_batch_are_rolled_up_one_by_one(spark, scratch):
+    folder, root = f"{scratch}/landing", f"{scratch}/job"
+    # The fourth and last of these made-up files have no line rows, but are batches too.
+    land(folder, [*FILES, [""], *FILES, ["no order"]])
+    calls = []
+
+    def fail_once(batch_id):
+        calls.append(batch_id)
+        if calls == [2, 5]:
+            raise RuntimeError("made-up failure after the write of files 3 to 5")
+
+    def run():
+        return maintain.maintain_accumulate(
+            sources.landed_lines(spark, folder, 3), root, after_write=fail_once, compact_every=2, rows_of=sources.line_rows)
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    table = run()
+    assert calls == [2, 5, 5, 7]
+    alone = maintain.maintain_accumulate(line_stream(spark, folder), f"{scratch}/alone", compact_every=None)
+    assert by_batch(table) == by_batch(alone)
+    assert table.last_batch() == alone.last_batch() == 7
+    assert table.batch_ids() == [6, 7]
+    assert sorted(map(tuple, table.accumulated("customer_id").collect()), key=str) == sorted(
+        map(tuple, alone.accumulated("customer_id").collect()), key=str)
+
+
 def test_restart_resumes_and_idle_restart_changes_nothing(spark, scratch):
     folder, root = f"{scratch}/landing", f"{scratch}/job"
     land(folder, FILES[:2])
