@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +22,11 @@ from pyspark.sql import types as T
 FOLD_EVERY = 100
 
 
-def write_partition(rows: DataFrame, path: str, **partition: int) -> None:
-    """Write ``rows`` as one partition of the table at ``path``, in place of what it held."""
+def write_partition(rows: DataFrame, path: str, **partition: int | Column) -> None:
+    """Write ``rows`` as one partition of the table at ``path``, in place of what it held.
+
+    A column in place of a number spreads them over a partition for each of its values.
+    """
     for name, value in partition.items():
         rows = rows.withColumn(name, F.lit(value).cast("bigint"))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition).parquet(path)

@@ -177,6 +177,20 @@ def test_lines_stand_in_one_of_two_tables_after_a_failure_between_them(spark, sc
         assert (r.stored_in, r.raw) == (("quarantine", line) if line in ("cut {", '{"order_id": "5"}') else ("orders", None))
 
 
+def test_lines_keep_the_batch_of_their_file_when_files_share_a_micro_batch(spark, scratch):
+    files = made_up_files(seed=6)
+    files[2] = [""]
+    land(f"{scratch}/in", files)
+    feed, fail_once = sources.landed_lines(spark, f"{scratch}/in", 3), FailOnce(5)
+    with pytest.raises(StreamingQueryException):
+        quarantine.split_orders(feed, f"{scratch}/job", fail_once, file_by_file=True)
+    quarantine.split_orders(feed, f"{scratch}/job", fail_once, file_by_file=True)
+    got = quarantine.stored_lines(spark, f"{scratch}/job").collect()
+    want = [(f"landing/f{k:03d}.json", i + 1, k) for k, lines in enumerate(files) for i, line in enumerate(lines) if line.strip()]
+    assert sorted((r.file_name, r.line_no, r.batch_id) for r in got) == want
+    assert {r.stored_in for r in got} == {"orders", "quarantine"}
+
+
 def test_files_can_be_withdrawn_and_come_back(spark, scratch):
     files = made_up_files(seed=5)
     rows = [(f"f{k}", o["order_id"], o.get("customer_id"), i["order_item_id"], i["order_item_subtotal"])
