@@ -9,14 +9,10 @@ the alerts don't depend on where batches begin.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rollkeep.sources import json_lines
 from rollkeep.sources.layout import record
@@ -28,31 +24,28 @@ ALERTS = record(
     order_id=T.LongType(), customer_id=T.LongType(), file_name=T.StringType(), line_no=T.LongType(), landed_at=T.TimestampType(),
     order_total=MONEY, earlier_orders=T.LongType(), usual_total=T.DoubleType())
 SPENT = record(customer_id=T.LongType(), orders=T.LongType(), total=MONEY)
-# Pandas has no whole numbers with gaps and shifts time zones, so the line's place passes through it as text.
-PLACED = record(order_id=T.LongType(), customer_id=T.LongType(), landed=T.StringType(), file_name=T.StringType(), line=T.StringType(), order_total=MONEY)
-SEEN = record(seen=T.BooleanType())
 
 
 def order_totals(feed: DataFrame) -> DataFrame:
-    """One row per order of raw feed lines that has an id, a customer and an amount, laid out as :data:`PLACED`."""
+    """One row per order of raw feed lines that has an id, a customer and an amount, with its place and total."""
     orders = json_lines.parse_order_lines(feed, keep=("file_name", "line_no", "landed_at"), legacy_alias=True)
     paid = F.filter(F.transform("line_items", lambda item: item["order_item_subtotal"]), lambda amount: amount.isNotNull())
     total = F.aggregate(paid, F.lit(0).cast(MONEY), lambda so_far, amount: (so_far + amount).cast(MONEY))
-    return orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull() & (F.size(paid) > 0)).select(
-        "order_id", "customer_id", F.lpad(F.unix_micros("landed_at").cast("string"), 20, "0").alias("landed"), "file_name",
-        F.lpad(F.col("line_no").cast("string"), 20, "0").alias("line"), total.alias("order_total"))
+    return json_lines.rows_where(
+        orders, F.col("order_id").isNotNull() & F.col("customer_id").isNotNull() & (F.size(paid) > 0),
+        "order_id", "customer_id", "file_name", "line_no", "landed_at", total.alias("order_total"))
+
 
+def first_sightings(orders: DataFrame) -> DataFrame:
+    """The first line of every order in a stream of :func:`order_totals`, given out in the batch that brings it.
 
-def _first_sighting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The first line of an order that hasn't come before."""
-    if state.exists:
-        return
-    state.update((True,))
-    first = None
-    for batch in batches:
-        batch = pd.concat([first, batch]) if first is not None else batch
-        first = batch.sort_values(["landed", "file_name", "line"], na_position="first").head(1)
-    yield first[PLACED.fieldNames()]
+    All lines of a batch have the same current time, so an order that has come
+    at one time only hasn't come in an earlier batch.
+    """
+    line = F.struct("landed_at", "file_name", "line_no", "order_total")
+    seen = orders.withColumn("taken", F.current_timestamp()).groupBy("order_id", "customer_id").agg(
+        F.min(line).alias("line"), F.min("taken").alias("first_taken"), F.max("taken").alias("last_taken"))
+    return seen.where("first_taken = last_taken").select("order_id", "customer_id", "line.*")
 
 
 def unusual_orders(orders: DataFrame, spent: DataFrame, times: int, least_earlier: int) -> DataFrame:
@@ -81,14 +74,10 @@ def alert_on_unusual_orders(
     spent = Summaries(
         feed.sparkSession, f"{root}/spent", SPENT,
         lambda rows: rows.groupBy("customer_id").agg(F.sum("orders").alias("orders"), F.sum("total").alias("total")), fold_every)
-    new_orders = order_totals(feed).groupBy("order_id", "customer_id").applyInPandasWithState(
-        _first_sighting, PLACED, SEEN, "update", GroupStateTimeout.NoTimeout)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Kept for the two writes, as the stream's state should be asked once.
-        orders = batch.select(
-            "order_id", "customer_id", "file_name", F.col("line").cast("bigint").alias("line_no"),
-            F.timestamp_micros(F.col("landed").cast("bigint")).alias("landed_at"), "order_total").persist()
+        orders = batch.persist()
         try:
             found = unusual_orders(orders, spent.read(before=batch_id), times, least_earlier)
             write_partition(found.select(*ALERTS.fieldNames()), f"{root}/alerts", batch_id=batch_id)
@@ -98,7 +87,7 @@ def alert_on_unusual_orders(
         if after_write is not None:
             after_write(batch_id)
 
-    return for_each_batch(new_orders, root, store, "update", trigger, wait, ROCKSDB_STATE)
+    return for_each_batch(first_sightings(order_totals(feed)), root, store, "update", trigger, wait, ROCKSDB_STATE)
 
 
 def alerts(spark, root: str) -> DataFrame:

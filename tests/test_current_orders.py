@@ -118,3 +118,9 @@ def test_alerts_do_not_depend_on_batches(spark, scratch, files_per_batch):
     want = plain_alerts(files)
     assert len(rows) == len(got) and got == want
     assert (201, 1) in want and (200, 1) not in want and len(want) > 2
+
+
+def test_order_totals_parse_each_line_once(spark):
+    lines = spark.createDataFrame([], "file_name string, line_no long, landed_at timestamp, line string")
+    plan = alerts.order_totals(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
