@@ -228,3 +228,9 @@ def test_heavy_keys_keep_their_bounds_however_rows_are_split(spark):
         for k, r in got.items():
             assert abs(r.lines - counts[k]) <= 0.0002 * n and r.share == r.lines / n
     assert heavy_keys(spark.createDataFrame([], "k long"), "k").collect() == []
+
+
+def test_order_shares_parse_each_line_once(spark):
+    lines = spark.createDataFrame([], "file_name string, line_no long, landed_at timestamp, line string")
+    plan = versions.order_shares(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
