@@ -54,8 +54,9 @@ def keep_current_orders(
     def store(batch: DataFrame, batch_id: int) -> None:
         # Kept for the two writes, which would otherwise each parse the batch.
         lines = classify_lines(batch, keep=PLACE, legacy_alias=True).persist()
+        # Kept too: a filter on mended lines would otherwise mend and parse them anew for each time it names one.
+        mended = mend_lines(lines.where("reason IS NOT NULL").select(*PLACE, "raw"), PLACE).persist()
         try:
-            mended = mend_lines(lines.where("reason IS NOT NULL").select(*PLACE, "raw"), PLACE)
             write_partition(mended.where("reason IS NOT NULL").select(*QUARANTINED.fieldNames()[:-1]), f"{root}/quarantine", batch_id=batch_id)
             read = lines.where("reason IS NULL").select(*VERSION).unionByName(mended.where("reason IS NULL").select(*VERSION))
             landed = F.col("landed_at")
@@ -63,6 +64,7 @@ def keep_current_orders(
                 "*", F.lit(1).alias("versions"), landed.alias("first_landed"), landed.alias("last_landed"))
             orders.add(standing_orders(versions), batch_id)
         finally:
+            mended.unpersist()
             lines.unpersist()
         if after_write is not None:
             after_write(batch_id)

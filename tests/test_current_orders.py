@@ -124,3 +124,17 @@ def test_order_totals_parse_each_line_once(spark):
     lines = spark.createDataFrame([], "file_name string, line_no long, landed_at timestamp, line string")
     plan = alerts.order_totals(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_broken_lines_are_mended_once_for_both_tables(spark, scratch, monkeypatch):
+    above_kept_rows, write = [], current_orders.write_partition
+
+    def noted(rows, path, **partition):
+        above_kept_rows.append(rows._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0])
+        write(rows, path, **partition)
+
+    monkeypatch.setattr(current_orders, "write_partition", noted)
+    land(f"{scratch}/in", [[order(1, 7, (1, 5.0)), '{"order_id": "5"}', "cut {"]])
+    table, _ = current_orders.keep_current_orders(sources.landed_lines(spark, f"{scratch}/in"), f"{scratch}/job")
+    assert {r.order_id for r in table.read().collect()} == {1, 5}
+    assert len(above_kept_rows) == 1 and "from_json" not in above_kept_rows[0]
